@@ -28,14 +28,15 @@ BOOLEAN_LIKE_TOKENS = ["true", "false", "yes", "no", "y", "n", "1", "0"]
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Date layouts tried by the type step, in order: (name, regex, group of year, month, day).
+# Date layouts tried by the type step, in order: (name, whole-value shape, Spark pattern).
+# The shape pins the digit counts (four-digit years); the pattern checks the calendar.
 DATE_LAYOUTS = [
-    ("yyyy-M-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3)),
-    ("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 2, 1)),
-    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2)),
-    ("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})$", (1, 2, 3)),
-    ("d-M-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1)),
-    ("yyyy.M.d", r"^([0-9]{4})\.([0-9]{1,2})\.([0-9]{1,2})$", (1, 2, 3)),
+    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    ("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    ("yyyyMMdd", r"^[0-9]{8}$", "yyyyMMdd"),
+    ("d-M-yyyy", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
+    ("yyyy.M.d", r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$", "yyyy.M.d"),
 ]
 
 # English month names, as accepted in full dates such as '5 March 2024'.
@@ -58,38 +59,22 @@ def is_integer_literal(c: Column) -> Column:
     return unicode_trim(c).rlike(INTEGER_PATTERN)
 
 
-def _valid_date(y: Column, m: Column, d: Column) -> Column:
-    month_ok = (m >= 1) & (m <= 12) & (y >= 1)
-    last = F.dayofmonth(F.last_day(F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))))
-    return month_ok & (d >= 1) & (d <= last)
-
-
-def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    """Midnight of y-m-d as timestamp_ntz, or null when not a calendar date."""
-    ok = _valid_date(y, m, d)
-    return F.when(ok, F.make_date(y, m, d).cast("timestamp_ntz"))
-
-
 def parse_layout(c: Column, layout: str) -> Column:
-    """Parse the whole text in one of ``DATE_LAYOUTS`` into midnight timestamp_ntz."""
-    for name, pattern, (yi, mi, di) in DATE_LAYOUTS:
+    """Parse the whole text in one of ``DATE_LAYOUTS`` into midnight timestamp_ntz.
+
+    ``try_to_date`` resolves strictly, so 31/02/2020 gives null.
+    """
+    for name, shape, pattern in DATE_LAYOUTS:
         if name == layout:
-            matched = c.rlike(pattern)
-            y = F.regexp_extract(c, pattern, yi).try_cast("int")
-            m = F.regexp_extract(c, pattern, mi).try_cast("int")
-            d = F.regexp_extract(c, pattern, di).try_cast("int")
-            return F.when(matched, _date_from_parts(y, m, d))
+            return F.when(c.rlike(shape), F.try_to_date(c, pattern)).cast("timestamp_ntz")
     raise ValueError(f"unknown date layout {layout!r}")
 
 
 _MONTHS = "|".join(MONTH_NAMES)
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-_DAY_MONTH_YEAR = rf"(?i)^([0-9]{{1,2}}) ({_MONTHS}) ([0-9]{{4}})$"
-_MONTH_DAY_YEAR = rf"(?i)^({_MONTHS}) ([0-9]{{1,2}}),? ([0-9]{{4}})$"
-
-
-def _month_number(name: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(name)).cast("int")
+_ISO_T = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+_ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+_DAY_MONTH_YEAR = rf"(?i)^[0-9]{{1,2}} ({_MONTHS}) [0-9]{{4}}$"
+_MONTH_DAY_YEAR = rf"(?i)^({_MONTHS}) [0-9]{{1,2}},? [0-9]{{4}}$"
 
 
 def is_date_like(c: Column) -> Column:
@@ -97,27 +82,14 @@ def is_date_like(c: Column) -> Column:
 
     Layouts: the type step's six layouts, an ISO date-time
     (``yyyy-MM-dd`` then ``T`` or a space and ``HH:mm[:ss]``), and full dates
-    with an English month name ('5 March 2024', 'March 5, 2024').
+    with an English month name ('5 March 2024', 'March 5, 2024'), any case.
     """
-    checks = [parse_layout(c, name).isNotNull() for name, _, _ in DATE_LAYOUTS]
-
-    def g(pattern: str, i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
-
-    iso_time_ok = ((g(_ISO_DATETIME, 4) <= 23) & (g(_ISO_DATETIME, 5) <= 59)
-                   & F.coalesce(g(_ISO_DATETIME, 7) <= 59, F.lit(True)))
-    checks.append(c.rlike(_ISO_DATETIME)
-                  & _valid_date(g(_ISO_DATETIME, 1), g(_ISO_DATETIME, 2), g(_ISO_DATETIME, 3))
-                  & iso_time_ok)
-
-    dmy_month = _month_number(F.regexp_extract(c, _DAY_MONTH_YEAR, 2))
-    checks.append(c.rlike(_DAY_MONTH_YEAR)
-                  & _valid_date(g(_DAY_MONTH_YEAR, 3), dmy_month, g(_DAY_MONTH_YEAR, 1)))
-    mdy_month = _month_number(F.regexp_extract(c, _MONTH_DAY_YEAR, 1))
-    checks.append(c.rlike(_MONTH_DAY_YEAR)
-                  & _valid_date(g(_MONTH_DAY_YEAR, 3), mdy_month, g(_MONTH_DAY_YEAR, 2)))
-
-    out = checks[0]
-    for chk in checks[1:]:
-        out = out | F.coalesce(chk, F.lit(False))
-    return F.coalesce(out, F.lit(False))
+    checks = [F.when(c.rlike(shape), F.try_to_date(c, pattern)) for _, shape, pattern in DATE_LAYOUTS]
+    checks.append(F.when(c.rlike(_ISO_T), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm[:ss]")).cast("date")))
+    checks.append(F.when(c.rlike(_ISO_SPACE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("date")))
+    checks.append(F.when(c.rlike(_DAY_MONTH_YEAR), F.try_to_date(c, "d MMMM yyyy")))
+    checks.append(F.when(c.rlike(_MONTH_DAY_YEAR),
+                         F.try_to_date(F.regexp_replace(c, ",", ""), "MMMM d yyyy")))
+    # Most free text fails this cheap shape test and skips the layout checks.
+    plausible = c.rlike(r"^[0-9A-Za-z ,./:-]{6,25}$") & c.rlike("[0-9]")
+    return F.when(plausible, F.coalesce(*checks).isNotNull()).otherwise(F.lit(False))

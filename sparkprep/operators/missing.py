@@ -229,3 +229,18 @@ def impute_missing(df: DataFrame, preset: str = "live", order_by: str = ORDER_CO
         fills[c] = F.coalesce(F.col(c), F.lit(modes[c] if modes[c] is not None else UNKNOWN))
     out = df.withColumns(fills) if fills else df
     return fill_forward_backward(out, order_by, stamps) if stamps else out
+
+
+def approx_median_fills(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Per numeric column with gaps: the exact gap count and a sketched median
+    (rank error about 1/accuracy) to fill them with."""
+    cols = [f.name for f in df.schema.fields if f.name != order_by and is_numeric(f.dataType)]
+    aggs = {}
+    for c in cols:
+        aggs[f"m_{c}"] = F.count_if(is_missing(df, c))
+        aggs[f"q_{c}"] = F.percentile_approx(stats.clean_number(df, c), 0.5, accuracy)
+    got = stats.one_row(df, aggs)
+    rows = [(c, got[f"m_{c}"], float(got[f"q_{c}"]) if got[f"q_{c}"] is not None else None)
+            for c in cols if got[f"m_{c}"] > 0]
+    return spark.createDataFrame(rows, "column string, missing_count bigint, fill_value double")

@@ -46,10 +46,10 @@ def one_row(df: DataFrame, exprs: dict[str, Column]) -> dict:
     return {k: row[f"_a{i}"] for i, k in enumerate(names)}
 
 
-def _long(df: DataFrame, parts: list[Column]) -> DataFrame:
+def long_form(df: DataFrame, parts: list[Column]) -> DataFrame:
     """Rows of (t, v) from a list of nullable struct(t, v) expressions."""
-    arr = F.filter(F.array(*parts), lambda x: x.isNotNull())
-    return df.select(F.inline(arr))
+    wrapped = [F.struct(p.alias("x")) for p in parts]
+    return df.select(F.inline(F.array(*wrapped))).where(F.col("x").isNotNull()).select("x.*")
 
 
 def exact_quantiles(df: DataFrame, probs: dict[str, list[float]],
@@ -124,7 +124,7 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]],
                              F.lit(HISTOGRAM_BUCKETS - 1)).cast("int")
             parts.append(F.when((v >= F.lit(t["a"])) & (v <= F.lit(t["b"])),
                                 F.struct(F.lit(t_id).alias("t"), bucket.alias("k"), v.alias("v"))))
-        hist = (_long(df, parts).groupBy("t", "k")
+        hist = (long_form(df, parts).groupBy("t", "k")
                 .agg(F.count("*").alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
                 .collect())
         by_t: dict[int, list] = {}
@@ -155,7 +155,7 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]],
                             F.struct(F.lit(t_id).alias("t"), v.alias("v"))))
     pairs: dict[int, list] = {}
     if parts:
-        grouped = _long(df, parts).groupBy("t", "v").count()
+        grouped = long_form(df, parts).groupBy("t", "v").count()
         bound = max_candidates * len(parts)
         rows_inside = sum(t["upto"] - t["below"] for t in targets if t["a"] != t["b"])
         if rows_inside > bound and grouped.count() > bound:
@@ -194,7 +194,7 @@ def most_frequent(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
         return {}
     parts = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.col(c).alias("v")))
              for i, c in enumerate(cols)]
-    counted = _long(df, parts).groupBy("k", "v").count()
+    counted = long_form(df, parts).groupBy("k", "v").count()
     best = counted.groupBy("k").agg(F.min_by("v", F.struct(-F.col("count"), F.col("v"))).alias("v"))
     found = {r["k"]: r["v"] for r in best.collect()}
     return {c: found.get(i) for i, c in enumerate(cols)}
@@ -207,6 +207,6 @@ def distinct_counts(df: DataFrame, exprs: dict[str, Column]) -> dict[str, int]:
     names = list(exprs)
     parts = [F.when(exprs[k].isNotNull(), F.struct(F.lit(i).alias("k"), exprs[k].cast("string").alias("v")))
              for i, k in enumerate(names)]
-    counts = _long(df, parts).distinct().groupBy("k").count().collect()
+    counts = long_form(df, parts).distinct().groupBy("k").count().collect()
     found = {r["k"]: r["count"] for r in counts}
     return {k: found.get(i, 0) for i, k in enumerate(names)}
