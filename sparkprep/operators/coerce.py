@@ -124,7 +124,7 @@ def coerce_boolean(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
     return df.withColumns(out) if out else df
 
 
-def _date_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, str | None]:
+def date_layout_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, str | None]:
     aggs = {}
     for c in cols:
         aggs[f"nn_{c}"] = F.count(F.col(c))
@@ -148,7 +148,7 @@ def coerce_dates(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     """Text columns where the first layout to parse at least ``min_ratio`` of
     values wins; the column becomes midnight timestamps in that layout."""
     cols = _text_cols(df, order_by, cols)
-    choice = _date_choice(df, cols, min_ratio)
+    choice = date_layout_choice(df, cols, min_ratio)
     out = {c: parse_layout(F.col(c), layout) for c, layout in choice.items() if layout}
     return df.withColumns(out) if out else df
 
@@ -179,7 +179,7 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     for c in rest:
         if boolean[c]:
             decisions[c] = {"column": c, "to": "boolean", "expr": to_boolean(F.col(c))}
-    choice = _date_choice(df, dates_for, min_ratio) if dates_for else {}
+    choice = date_layout_choice(df, dates_for, min_ratio) if dates_for else {}
     for c, layout in choice.items():
         if layout:
             decisions[c] = {"column": c, "to": "timestamp", "expr": parse_layout(F.col(c), layout),
