@@ -37,11 +37,13 @@ def with_position(df: DataFrame, group_cols: list[str], order: list[tuple[str, b
     key_type = df.schema[lead].dataType.simpleString()
     # Edges travel as text so that no time zone can shift timestamp keys.
     edges_text = df.agg(F.percentile_approx(F.col(lead), probs, 10_000).cast("array<string>")).first()[0]
-    edges = F.array(*[F.lit(e).cast(key_type) for e in sorted(set(edges_text))])
+    # Sketch quantiles come back ascending; repeats are dropped keeping that order.
+    edge_values = list(dict.fromkeys(edges_text))
+    edges = F.array(*[F.lit(e).cast(key_type) for e in edge_values])
     key = F.col(lead)
     rng = F.size(F.filter(edges, lambda e: e < key))
     if lead_desc:
-        rng = F.lit(len(edges)) - rng
+        rng = F.lit(len(edge_values)) - rng
     work = df.withColumn("_range", rng)
     counts = work.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group_cols).orderBy("_range") if group_cols else Window.orderBy("_range"))
