@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.jobs import read_table
-from sparkprep.plans import pipeline
+from sparkprep.jobs.landing import ingest_folder
+from sparkprep.plans import batch, pipeline
 from sparkprep.session import new_work_dir
 from sparkprep.sources import export
 
@@ -46,3 +47,20 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.text(out)
     return lines.select(F.get_json_object("value", "$.row_id").cast("bigint").alias("row_id"),
                         F.col("value").alias("json"))
+
+
+def clean_all_pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register accepted uploads, clean every pending dataset whose upload is
+    available, write cleaned files, versions and new catalog snapshots; returns
+    the new version rows."""
+    out = new_work_dir(spark, "clean-pending")
+    ingest_folder(spark, read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "datasets"),
+                  f"{out}/ingest")
+    catalog = spark.read.parquet(f"{out}/ingest/catalog")
+    cells = spark.read.parquet(f"{out}/ingest/cells")
+    cleaned = read_table(spark, data_dir, "cleaned_datasets")
+    versions = batch.clean_pending(spark, catalog, cells, cleaned, out)
+    versions.write.parquet(f"{out}/new_versions")
+    versions = spark.read.parquet(f"{out}/new_versions")
+    batch.write_snapshots(catalog, cleaned, versions, out)
+    return versions

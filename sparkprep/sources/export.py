@@ -14,10 +14,10 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, path: str, order_by: str | None = ORDER_COLUMN) -> None:
+def write_csv(df: DataFrame, path: str, order_by: str | None = ORDER_COLUMN, mode: str = "error") -> None:
     """UTF-8 CSV folder with a header, no row index and no order column; null is an empty field."""
     out = df.drop(order_by) if order_by and order_by in df.columns else df
-    out.write.mode("error").options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
