@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import ORDER_COLUMN
 from sparkprep.operators import stats
+from sparkprep.session import shared_dir
 
 KEY_HINTS = ("id", "code", "key", "number")
 
@@ -48,19 +49,55 @@ def removed_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
             .select(*df.columns))
 
 
+def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10,
+                       start: int = 1_024) -> list:
+    """The ``n`` smallest keys among rows that de-duplication removes.
+
+    Only the first K rows in key order are checked against the first row of
+    their set (a broadcast of K rows, never a join of the whole table); K
+    grows fourfold until ``n`` removed rows are found or the table is exhausted.
+    """
+    cols = _value_columns(df, order_by)
+    sets = firsts.where(F.col("_copies") > 1).select(*cols, F.col(order_by).alias("_first"))
+    total = None
+    k = start
+    while True:
+        head = df.orderBy(order_by).limit(k)
+        left = head.select(*[F.col(c).alias(f"_h{i}") for i, c in enumerate(cols)], F.col(order_by).alias("_key"))
+        cond = reduce(lambda a, b: a & b, [F.col(f"_h{i}").eqNullSafe(F.col(c)) for i, c in enumerate(cols)])
+        # k rows at most: bounded by construction, so broadcasting is safe.
+        hits = (sets.join(F.broadcast(left), cond).where(F.col("_key") != F.col("_first"))
+                .select("_key").orderBy("_key").limit(n).collect())
+        if len(hits) >= n:
+            return [r[0] for r in hits]
+        total = df.count() if total is None else total
+        if k >= total:
+            return [r[0] for r in hits]
+        k *= 4
+
+
 def duplicate_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,
                      n: int = 10) -> DataFrame:
     """One row: surplus copies, rows left after de-duplication, and the keys
     of the first ``n`` rows that would be removed, ascending."""
-    total = df.count()
-    distinct_rows = first_rows(df, order_by).count()
-    first_removed = [r[0] for r in removed_rows(df, order_by).select(order_by)
-                     .orderBy(order_by).limit(n).collect()]
+    firsts = first_rows(df, order_by).checkpoint(eager=True) if _has_checkpoint_dir(spark) \
+        else first_rows(df, order_by).cache()
+    got = stats.one_row(firsts, {"rows": F.sum("_copies"), "sets": F.count(F.lit(1))})
+    total, distinct_rows = got["rows"] or 0, got["sets"]
+    first_removed = first_removed_keys(df, firsts, order_by, n)
     return spark.createDataFrame(
         [(total - distinct_rows, distinct_rows, first_removed)],
         "full_row_duplicates bigint, rows_after_dedup bigint, first_removed array<bigint>")
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        shared_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
 def key_columns(columns: list[str], order_by: str = ORDER_COLUMN) -> list[str]:
     """Columns whose (tidy) name contains an identifier hint as a substring."""
     return [c for c in columns if c != order_by and any(h in c for h in KEY_HINTS)]
