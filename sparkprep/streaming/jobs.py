@@ -72,10 +72,10 @@ def request_outcomes(spark: SparkSession, requests_path: str, datasets: DataFram
     stream = (with_event_time(file_stream(spark, requests_path), "requested_at")
               .dropDuplicates(["request_id", "_event"]))
     owners = datasets.select(F.col("id").alias("dataset_id"), F.col("user_id").alias("_owner"))
-    judged = stream.join(owners, "dataset_id", "left").select(
+    classified = stream.join(owners, "dataset_id", "left").select(
         "action", F.when(F.col("_owner") == F.col("user_id"), F.lit("ok")).otherwise(F.lit("rejected"))
         .alias("outcome"))
-    counts = judged.groupBy("action", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+    counts = classified.groupBy("action", "outcome").agg(F.count(F.lit(1)).alias("requests"))
     result = os.path.join(work, "result")
     _run(counts, work, "outcomes", _overwrite(result), mode="complete")
     return spark.read.parquet(result)
@@ -150,9 +150,9 @@ def missing_counts_stream(spark: SparkSession, path: str, work: str, order_by: s
 
 def landing_ingest_stream(spark: SparkSession, landing_path: str, datasets: DataFrame, work: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Judge and register uploads as they land (see ``jobs.landing.ingest_folder``).
+    """Check and register uploads as they land (see ``jobs.landing.ingest_folder``).
 
-    Batch N skips paths already judged by earlier batches, then writes its
+    Batch N skips paths already checked by earlier batches, then writes its
     verdicts and catalog rows under ``batch_id=N``; ids continue after the
     largest id in the catalog and in earlier batches' registrations.
     """
@@ -164,9 +164,9 @@ def landing_ingest_stream(spark: SparkSession, landing_path: str, datasets: Data
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         files = batch.dropDuplicates(["path"])
-        judged = _read_batches(spark, verdict_dir, before=batch_id)
-        if judged is not None:
-            files = files.join(judged.select("path"), "path", "left_anti")
+        classified = _read_batches(spark, verdict_dir, before=batch_id)
+        if classified is not None:
+            files = files.join(classified.select("path"), "path", "left_anti")
         verdicts = lf.file_verdicts(files)
         verdicts.write.mode("overwrite").parquet(os.path.join(verdict_dir, f"batch_id={batch_id}"))
         accepted = spark.read.parquet(os.path.join(verdict_dir, f"batch_id={batch_id}")) \

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources import export
 from sparkprep.sources import landing as lf
-from sparkprep.sources.uploads import decode_csv, decode_xlsx, judge
+from sparkprep.sources.uploads import check_upload, decode_csv, decode_xlsx
 from sparkprep.streaming import jobs as sj
 from sparkprep.operators import duplicates
 
@@ -49,8 +49,8 @@ def test_csv_rules():
     assert up.rows == [['x, "y"', None, None], ["1", None, None]]
     assert decode_csv(b"").verdict == "unreadable"
     assert decode_csv(b"a,b\n").verdict == "empty"
-    assert judge("u/user_1/x.CSV", b"a\n1\n").verdict == "bad_extension"
-    assert judge("u/user_1/x.xlsx", b"a,b\n1,2\n").verdict == "unreadable"
+    assert check_upload("u/user_1/x.CSV", b"a\n1\n").verdict == "bad_extension"
+    assert check_upload("u/user_1/x.xlsx", b"a,b\n1,2\n").verdict == "unreadable"
 
 
 def test_workbook_first_sheet():
