@@ -107,3 +107,27 @@ def test_stream_dedup_equals_batch(spark):
     again = sj.drop_duplicate_rows_stream(spark, folder, work, files_per_batch=1)
     assert again.count() == want.count()
     assert got.where(F.col("row_id").isNull()).count() == 0
+
+
+def test_stream_ingest_matches_batch_and_survives_rerun(spark, data_root):
+    from sparkprep.jobs.landing import ingest_folder
+    src = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(src, "landing_files.parquet"))
+    folder = tempfile.mkdtemp(prefix="landing-in-")
+    step = max(1, table.num_rows // 3)
+    for k, start in enumerate(range(0, table.num_rows, step)):
+        pq.write_table(table.slice(start, step), os.path.join(folder, f"part-{k}.parquet"))
+    datasets = spark.read.parquet(os.path.join(src, "datasets.parquet"))
+    work = tempfile.mkdtemp(prefix="landing-work-")
+    streamed = sj.landing_ingest_stream(spark, folder, datasets, work, files_per_batch=1)
+    again = sj.landing_ingest_stream(spark, folder, datasets, work, files_per_batch=1)
+    batch = ingest_folder(spark, spark.read.parquet(folder), datasets, tempfile.mkdtemp(prefix="landing-batch-"))
+
+    def verdicts(df):
+        return sorted((r["path"], r["verdict"], r["row_count"], r["column_count"], r["registered"])
+                      for r in df.collect())
+    assert verdicts(streamed) == verdicts(batch) == verdicts(again)
+    ids = [r["dataset_id"] for r in streamed.collect() if r["registered"]]
+    top = datasets.agg(F.max("id")).first()[0]
+    assert len(ids) == len(set(ids)) and all(i > top for i in ids)
+    assert sorted(ids) == sorted(r["dataset_id"] for r in again.collect() if r["registered"])
