@@ -166,6 +166,14 @@ UNION ALL SELECT 'email_case_collision', (SELECT count(*) FROM accounts
   WHERE lower(email) IN (SELECT lower(email) FROM accounts GROUP BY 1 HAVING count(*) > 1))
 """
 
+STREAM_REQUEST_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT request_id, dataset_id, user_id, action FROM dataset_requests)
+SELECT r.action, CASE WHEN d.user_id = r.user_id THEN 'ok' ELSE 'rejected' END AS outcome,
+       count(*) AS requests
+FROM r LEFT JOIN datasets d ON d.id = r.dataset_id
+GROUP BY 1, 2
+"""
+
 CATALOG_SQL = {
     "owner_activity": OWNER_ACTIVITY_SQL,
     "list_owner_datasets": LIST_OWNER_DATASETS_SQL,
@@ -182,4 +190,6 @@ CATALOG_SQL = {
     "dataset_lineage_roots": DATASET_LINEAGE_ROOTS_SQL,
     "version_family_sizes": VERSION_FAMILY_SIZES_SQL,
     "catalog_integrity_audit": CATALOG_INTEGRITY_AUDIT_SQL,
+    "stream_owner_activity": OWNER_ACTIVITY_SQL,
+    "stream_request_outcomes": STREAM_REQUEST_OUTCOMES_SQL,
 }

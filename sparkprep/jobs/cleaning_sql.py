@@ -109,6 +109,31 @@ SELECT count(*) AS row_count, 17 AS column_count, count(*) * 17 AS total_cells,
 FROM case_filings
 """
 
+STREAM_MISSING_COUNTS_SQL = """
+UNPIVOT (
+  SELECT count(*) AS rows_seen,
+         count_if(case_id IS NULL) AS case_id, count_if(term IS NULL) AS term,
+         count_if(case_name IS NULL) AS case_name, count_if(petitioner IS NULL) AS petitioner,
+         count_if(hearing_date IS NULL) AS hearing_date, count_if(issue_area IS NULL) AS issue_area,
+         count_if(decision_type IS NULL) AS decision_type, count_if(direction IS NULL) AS direction,
+         count_if(majority_votes IS NULL) AS majority_votes, count_if(minority_votes IS NULL) AS minority_votes,
+         count_if(chief_justice IS NULL) AS chief_justice, count_if(case_status IS NULL) AS case_status,
+         count_if(courtroom IS NULL OR isnan(courtroom)) AS courtroom,
+         count_if(duration_days IS NULL OR isnan(duration_days)) AS duration_days,
+         count_if(victim_count IS NULL OR isnan(victim_count)) AS victim_count,
+         count_if(state IS NULL) AS state, count_if(district IS NULL) AS district
+  FROM case_filings)
+ON case_id, term, case_name, petitioner, hearing_date, issue_area, decision_type, direction, majority_votes,
+   minority_votes, chief_justice, case_status, courtroom, duration_days, victim_count, state, district
+INTO NAME "column" VALUE missing_count
+"""
+
+STREAM_MISSING_COUNTS_SQL = f"""
+SELECT "column", rows_seen, missing_count,
+       round_even(100.0 * missing_count / rows_seen, 2) AS missing_percentage
+FROM ({STREAM_MISSING_COUNTS_SQL})
+"""
+
 CLEANING_SQL = {
     "drop_duplicate_rows": DROP_DUPLICATE_ROWS_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
@@ -121,4 +146,6 @@ CLEANING_SQL = {
     "outlier_report": OUTLIER_REPORT_SQL,
     "key_duplicate_audit": KEY_DUPLICATE_AUDIT_SQL,
     "profile_table": PROFILE_TABLE_SQL,
+    "stream_drop_duplicate_rows": DROP_DUPLICATE_ROWS_SQL,
+    "stream_missing_counts": STREAM_MISSING_COUNTS_SQL,
 }

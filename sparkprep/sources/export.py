@@ -21,8 +21,15 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = ORDER_COLUMN, mod
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` with the given schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read a folder written by ``write_csv`` with the given schema.
+
+    CSV cannot tell an empty text from a missing one, so empty texts come
+    back as null.
+    """
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    texts = {f.name: F.when(F.col(f.name) != "", F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts) if texts else df
 
 
 def json_safe(df: DataFrame) -> DataFrame:

@@ -131,3 +131,23 @@ def test_stream_ingest_matches_batch_and_survives_rerun(spark, data_root):
     top = datasets.agg(F.max("id")).first()[0]
     assert len(ids) == len(set(ids)) and all(i > top for i in ids)
     assert sorted(ids) == sorted(r["dataset_id"] for r in again.collect() if r["registered"])
+
+
+def test_csv_decoding_agrees_with_pandas(sf001):
+    import pandas as pd
+    table = pq.read_table(os.path.join(sf001, "landing_files.parquet")).to_pylist()
+    for rec in table:
+        if not rec["path"].endswith(".csv"):
+            continue
+        up = decode_csv(rec["content"])
+        try:
+            pdf = pd.read_csv(io.BytesIO(rec["content"]), dtype=str)
+        except Exception:
+            assert up.verdict == "unreadable", rec["path"]
+            continue
+        if len(pdf) == 0 or len(pdf.columns) == 0:
+            assert up.verdict == "empty", rec["path"]
+            continue
+        assert up.verdict == "accepted" and up.header == list(pdf.columns), rec["path"]
+        expected = [[None if isinstance(v, float) else v for v in row] for row in pdf.itertuples(index=False)]
+        assert up.rows == expected, rec["path"]
