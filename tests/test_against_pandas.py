@@ -252,3 +252,140 @@ def test_date_parts_and_order(spark, sf001):
     violations = int(sum(1 for s, e in zip(start, end) if s is not None and not pd.isna(e) and s > e))
     rows = cleaning.date_order_audit(spark, sf001).collect()
     assert [(r[0], r[1], r[2]) for r in rows] == ([("start_date", "end_date", violations)] if violations else [])
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december"]
+
+
+def date_like(v):
+    if any(parse_date(v, k) for k in range(len(LAYOUTS))):
+        return True
+    m = re.match(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$", v)
+    if m:
+        try:
+            dt.datetime(int(m[1]), int(m[2]), int(m[3]), int(m[4]), int(m[5]), int(m[7] or 0))
+            return True
+        except ValueError:
+            return False
+    low = v.lower()
+    for pattern, (d_i, m_i, y_i) in ((r"^([0-9]{1,2}) ([a-z]+) ([0-9]{4})$", (1, 2, 3)),
+                                     (r"^([a-z]+) ([0-9]{1,2}),? ([0-9]{4})$", (2, 1, 3))):
+        m = re.match(pattern, low)
+        if m and m[m_i] in MONTHS:
+            try:
+                dt.datetime(int(m[y_i]), MONTHS.index(m[m_i]) + 1, int(m[d_i]))
+                return True
+            except ValueError:
+                return False
+    return False
+
+
+def test_date_likeness(spark, sf001):
+    df = load(sf001, "case_filings")
+    rows = {r["column"]: r for r in cleaning.date_likeness(spark, sf001).collect()}
+    for c in text_cols(df):
+        vals = df[c].dropna()
+        hits = int(vals.map(date_like).sum())
+        assert (rows[c]["non_null"], rows[c]["date_like"]) == (len(vals), hits), c
+
+
+def detect(series: pd.Series, n_rows: int) -> str:
+    vals = series.dropna()
+    if not len(vals):
+        return "empty"
+    text = vals.map(lambda v: str(int(v)) if isinstance(v, int) else str(v)).str.lower()
+    if text.isin(["true", "false", "yes", "no", "y", "n", "1", "0"]).sum() / len(text) > 0.8:
+        return "boolean"
+    if text.map(lambda v: bool(DECIMAL.match(v.strip()))).all():
+        return "numeric"
+    if text.map(date_like).sum() / len(text) > 0.8:
+        return "date"
+    if vals.nunique() / n_rows < 0.05:
+        return "categorical"
+    return "text"
+
+
+def test_detect_and_profile(spark, sf001):
+    df = pq.read_table(os.path.join(sf001, "score_sheets.parquet")).to_pandas(integer_object_nulls=True)
+    kinds = {r[0]: r[1] for r in cleaning.detect_column_types(spark, sf001).collect()}
+    expected = {c: detect(df[c], len(df)) for c in df.columns if c != "row_id"}
+    assert kinds == expected
+    prof = {r["column"]: r for r in cleaning.column_profile_report(spark, sf001).collect()}
+    for pos, c in enumerate([c for c in df.columns if c != "row_id"], start=1):
+        r = prof[c]
+        miss = int(df[c].isna().sum())
+        assert (r["position"], r["detected_type"], r["non_null"], r["missing_count"], r["distinct_values"]) == \
+            (pos, expected[c], len(df) - miss, miss, df[c].dropna().nunique()), c
+        assert r["missing_percentage"] == pytest.approx(round(100 * miss / len(df), 2))
+
+
+def test_standardization_report(spark, sf001):
+    inv = load(sf001, "invoice_ledger")
+    rep = {r["column"]: r for r in cleaning.standardization_report(spark, sf001).collect()}
+    for c in text_cols(inv):
+        raw = inv[c].dropna()
+        trimmed = raw.map(str.strip)
+        small = trimmed.nunique() <= 50
+        after = trimmed
+        if small and not any(p in v for v in trimmed for p in PROTECTED):
+            after = after.map(title)
+        if small:
+            after = after.map(lambda v: SYN.get(v.strip().lower(), v))
+        assert (rep[c]["unique_values_before"], rep[c]["unique_values_after"]) == (raw.nunique(), after.nunique()), c
+
+
+def test_bins_ranges_and_approximations(spark, sf001):
+    df = load(sf001, "case_filings")
+    ranges = cleaning.bin_ranges(spark, sf001).toPandas()
+    approx_bins = cleaning.approx_quantile_bins(spark, sf001).toPandas()
+    fences = cleaning.approx_outlier_fences(spark, sf001).toPandas().set_index("column")
+    medians = cleaning.approx_median_impute(spark, sf001).toPandas().set_index("column")
+    for c in num_cols(df):
+        s = df[c].astype(float).dropna()
+        if s.nunique() > 10:
+            e = [s.quantile(p) for p in (0, 0.2, 0.4, 0.6, 0.8, 1.0)]
+            got_e = ranges[ranges["column"] == c]
+            if len(set(e)) == 6:
+                assert got_e["min_edge"].tolist() == pytest.approx(e[:5])
+                assert got_e["range_text"].tolist()[0] == f"{e[0]:.2f} to {e[1]:.2f}"
+            rows = approx_bins[approx_bins["column"] == c]
+            if len(rows):
+                edges = rows["min_edge"].tolist() + [rows["max_edge"].tolist()[-1]]
+                assert edges[0] == s.min() and edges[-1] == s.max()
+                for k in range(1, 5):
+                    assert s.quantile(0.2 * k - 0.01) <= edges[k] <= s.quantile(0.2 * k + 0.01)
+                assert rows["value_count"].sum() == len(s)
+        if len(s) >= 10:
+            q1, q3 = fences.loc[c, "q1"], fences.loc[c, "q3"]
+            assert s.quantile(0.24) <= q1 <= s.quantile(0.26) and s.quantile(0.74) <= q3 <= s.quantile(0.76)
+            lo, hi = fences.loc[c, "lower_bound"], fences.loc[c, "upper_bound"]
+            assert fences.loc[c, "outlier_count"] == int(((s < lo) | (s > hi)).sum())
+        if df[c].isna().any():
+            assert medians.loc[c, "missing_count"] == int(df[c].isna().sum())
+            assert s.quantile(0.49) <= medians.loc[c, "fill_value"] <= s.quantile(0.51)
+
+
+def test_summary_and_exports(spark, sf001):
+    inv = load(sf001, "invoice_ledger")
+    from sparkprep.jobs import pipelines
+    summary = pipelines.cleaned_result_summary(spark, sf001).first()
+    distinct = len(inv.drop(columns="row_id").astype(str).drop_duplicates())
+    assert (summary["original_rows"], summary["original_columns"], summary["cleaned_rows"]) == \
+        (len(inv), 12, distinct)
+    assert summary["rows_removed"] == len(inv) - distinct
+    assert summary["columns_added"] == summary["cleaned_columns"] - 12
+
+    back = pipelines.export_cleaned_csv(spark, sf001).toPandas()
+    want = inv.drop(columns="row_id").map(lambda v: None if v == "" else v)
+    key = list(want.columns)
+    def norm(d):
+        return sorted(map(repr, d.astype(object).where(d.notna(), None).itertuples(index=False)))
+    assert norm(back[key]) == norm(want[key])
+
+    import json
+    cases = load(sf001, "case_filings")
+    recs = pipelines.export_json_records(spark, sf001).toPandas()
+    assert len(recs) == len(cases)
+    first = json.loads(recs.sort_values("row_id")["json"].iloc[0])
+    assert list(first) == list(cases.columns)
