@@ -57,7 +57,7 @@ def plan_text(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | Non
     cols = _text_cols(df, order_by, cols)
     protected = PROTECTED if protected is None else protected
     small = low_cardinality(df, cols, max_distinct)
-    guarded = [c for c in cols if small[c]]
+    guarded = [c for c in cols if small[c]] if protected else []
     hits = stats.one_row(df, {c: F.count_if(_contains_protected(unicode_trim(F.col(c)), protected))
                               for c in guarded})
     return {c: {"small": small[c], "title": small[c] and hits.get(c, 0) == 0} for c in cols}
@@ -91,10 +91,11 @@ def map_synonyms(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
 
 
 def standardize_expressions(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
-                            mapping: dict[str, str] | None = None) -> tuple[dict[str, Column], dict]:
+                            mapping: dict[str, str] | None = None,
+                            protected: list[str] | None = None) -> tuple[dict[str, Column], dict]:
     """The cleaner's text step as one expression per column: trim, then title
     case where allowed, then synonyms in low-cardinality columns."""
-    plan = plan_text(df, order_by, cols)
+    plan = plan_text(df, order_by, cols, protected=protected)
     exprs = {}
     for c, p in plan.items():
         e = unicode_trim(F.col(c))

@@ -102,7 +102,9 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
     for c in exprs:
         if changed.get(c):
             res.log.append(("standardization", c, "normalized_values", {"count_affected": changed[c]}))
-    t = t.withColumns(exprs) if exprs else t
+    # Materialize once: the later statistics passes would otherwise re-run
+    # every conversion and text expression on each scan.
+    t = _checkpoint(t.withColumns(exprs) if exprs else t)
 
     numeric = [f.name for f in t.schema.fields
                if f.name != order_by and is_numeric(f.dataType) and not f.name.endswith("_was_missing")]
@@ -150,8 +152,8 @@ def clean_extended(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResul
     choice = coerce.date_layout_choice(t, remaining, min_ratio=1e-12) if remaining else {}
     dates = {c: coerce.parse_layout(F.col(c), layout) for c, layout in choice.items() if layout}
     t = t.withColumns(dates) if dates else t
-    t = text.title_case(t, order_by, protected=[])
-    t = text.map_synonyms(t, order_by)
+    exprs, _ = text.standardize_expressions(t, order_by, protected=[])
+    t = _checkpoint(t.withColumns(exprs) if exprs else t)
     t = outliers.cap_outliers(t, order_by)
     t = features.date_parts(t, order_by)
     t = features.days_between(t, order_by, [c for c in t.columns if c != order_by
