@@ -27,21 +27,12 @@ from sparkprep.catalog.queries import sync_processed_flags
 from sparkprep.operators.ranking import with_position
 from sparkprep.plans import pipeline
 from sparkprep.sources import export
+from sparkprep.sources.landing import table_from_cells
 
 VERSION_SCHEMA = ("original_dataset_id bigint, file string, cleaned_by_id bigint, cleaned_at timestamp_ntz, "
                   "cleaning_report string, rows int, columns int")
 
 
-def table_from_cells(cells: DataFrame) -> DataFrame:
-    """One decoded upload as a table: a row per data row, a text column per header."""
-    header = [(r["column_index"], r["column_name"])
-              for r in cells.select("column_index", "column_name").distinct().orderBy("column_index").collect()]
-    wide = (cells.groupBy("row_number").pivot("column_index", [i for i, _ in header])
-            .agg(F.first("value")))
-    return wide.select(F.col("row_number").alias("row_id"),
-                       *[F.col(str(i)).alias(name) for i, name in header])
-
-
 def cleaning_report(result: pipeline.CleaningResult, cleaned_at: dt.datetime) -> tuple[str, int, int]:
     """The stored report (summary, missing values, duplicates) and the cleaned shape."""
     rows, cols = result.report["original_shape"]

@@ -151,3 +151,18 @@ def test_csv_decoding_agrees_with_pandas(sf001):
         assert up.verdict == "accepted" and up.header == list(pdf.columns), rec["path"]
         expected = [[None if isinstance(v, float) else v for v in row] for row in pdf.itertuples(index=False)]
         assert up.rows == expected, rec["path"]
+
+
+def test_folder_reader_and_type_inference(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    os.makedirs(os.path.join(folder, "user_3"))
+    # Made-up upload for the test.
+    with open(os.path.join(folder, "user_3", "scores.csv"), "wb") as fh:
+        fh.write(b"Name,Score (45),Ratio,Attended?,Test Date\nAnn,12,0.5,True,4/1/2024\nBo,NA,1,False,\n")
+    landing = lf.landing_from_folder(spark, folder)
+    assert [r["verdict"] for r in lf.validate_landing_files(landing).collect()] == ["accepted"]
+    table = lf.read_upload(spark, os.path.join(folder, "user_3", "scores.csv"))
+    assert table.schema.simpleString() == ("struct<row_id:bigint,Name:string,Score (45):bigint,Ratio:double,"
+                                           "Attended?:boolean,Test Date:string>")
+    assert [tuple(r) for r in table.orderBy("row_id").collect()] == [
+        (1, "Ann", 12, 0.5, True, "4/1/2024"), (2, "Bo", None, 1.0, False, None)]
