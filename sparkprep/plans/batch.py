@@ -27,7 +27,7 @@ from sparkprep.catalog.queries import sync_processed_flags
 from sparkprep.operators.ranking import with_position
 from sparkprep.plans import pipeline
 from sparkprep.sources import export
-from sparkprep.sources.landing import table_from_cells
+from sparkprep.sources.landing import infer_types, table_from_cells
 
 VERSION_SCHEMA = ("original_dataset_id bigint, file string, cleaned_by_id bigint, cleaned_at timestamp_ntz, "
                   "cleaning_report string, rows int, columns int")
@@ -72,7 +72,7 @@ def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cle
 
     def clean_one(item: tuple[int, int, str]) -> None:
         ds_id, owner, path = item
-        table = table_from_cells(cells.where(F.col("path") == path))
+        table = infer_types(table_from_cells(cells.where(F.col("path") == path)))
         result = pipeline.clean(table)
         target = f"{out}/files/{ds_id}"
         export.write_csv(result.table, target, mode="overwrite")
