@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_COLUMN = "row_id"
@@ -74,3 +75,12 @@ def type_name(dt: T.DataType) -> str:
 def q(name: str) -> str:
     """Quote a column name for use inside a SQL expression string."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def col(name: str) -> Column:
+    """A top-level column by its exact name, even one holding dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def cols_of(names) -> list[Column]:
+    return [col(n) for n in names]

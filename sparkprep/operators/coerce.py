@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, is_text
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_text
 from sparkprep.functions.parse import (DATE_LAYOUTS, FALSE_TOKENS, TRUE_TOKENS, is_decimal,
                                        is_integer_literal, parse_layout, to_double)
 from sparkprep.functions.text import unicode_trim
@@ -37,12 +37,12 @@ def currency_columns(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str
     cols = _text_cols(df, order_by, cols)
     if not cols:
         return []
-    order = F.col(order_by)
-    first_mark = stats.one_row(df, {c: F.min(F.when(F.col(c).rlike(CURRENCY_PATTERN), order)) for c in cols})
+    order = col(order_by)
+    first_mark = stats.one_row(df, {c: F.min(F.when(col(c).rlike(CURRENCY_PATTERN), order)) for c in cols})
     marked = [c for c in cols if first_mark[c] is not None]
     if sample is None or not marked:
         return marked
-    before = stats.one_row(df, {c: F.count_if(F.col(c).isNotNull() & (order < F.lit(first_mark[c])))
+    before = stats.one_row(df, {c: F.count_if(col(c).isNotNull() & (order < F.lit(first_mark[c])))
                                 for c in marked})
     return [c for c in marked if before[c] < sample]
 
@@ -55,7 +55,7 @@ def strip_currency(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
                    sample: int | None = 100) -> DataFrame:
     """Remove '$', '£', '€' and ',' from text columns that show them early on."""
     marked = currency_columns(df, order_by, cols, sample)
-    return df.withColumns({c: strip_marks(F.col(c)) for c in marked}) if marked else df
+    return df.withColumns({c: strip_marks(col(c)) for c in marked}) if marked else df
 
 
 def _numeric_scores(df: DataFrame, exprs: dict[str, Column]) -> dict[str, dict]:
@@ -91,12 +91,12 @@ def coerce_numeric(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
     become numbers: bigint when every value is an integer and none is null,
     else double.  Values that do not parse become null."""
     cols = _text_cols(df, order_by, cols)
-    scores = _numeric_scores(df, {c: F.col(c) for c in cols})
+    scores = _numeric_scores(df, {c: col(c) for c in cols})
     out = {}
     for c in cols:
         target = _numeric_target(scores[c], min_ratio)
         if target:
-            out[c] = _to_number(F.col(c), target)
+            out[c] = _to_number(col(c), target)
     return df.withColumns(out) if out else df
 
 
@@ -104,10 +104,10 @@ def _boolean_scores(df: DataFrame, cols: list[str]) -> dict[str, bool]:
     """True for columns whose non-null values are all yes/no tokens (lower-cased,
     not trimmed) and that have between 1 and 10 distinct raw values."""
     tokens = TRUE_TOKENS + FALSE_TOKENS
-    got = stats.one_row(df, {c: F.count_if(F.col(c).isNotNull() & ~F.lower(F.col(c)).isin(tokens))
-                             for c in cols} | {f"nn_{c}": F.count(F.col(c)) for c in cols})
+    got = stats.one_row(df, {c: F.count_if(col(c).isNotNull() & ~F.lower(col(c)).isin(tokens))
+                             for c in cols} | {f"nn_{c}": F.count(col(c)) for c in cols})
     candidates = [c for c in cols if got[c] == 0 and got[f"nn_{c}"] > 0]
-    distinct = stats.distinct_counts(df, {c: F.col(c) for c in candidates})
+    distinct = stats.distinct_counts(df, {c: col(c) for c in candidates})
     return {c: c in candidates and 1 <= distinct[c] <= 10 for c in cols}
 
 
@@ -120,16 +120,16 @@ def coerce_boolean(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
     """Text columns holding only yes/no style tokens become booleans."""
     cols = _text_cols(df, order_by, cols)
     ok = _boolean_scores(df, cols)
-    out = {c: to_boolean(F.col(c)) for c in cols if ok[c]}
+    out = {c: to_boolean(col(c)) for c in cols if ok[c]}
     return df.withColumns(out) if out else df
 
 
 def date_layout_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, str | None]:
     aggs = {}
     for c in cols:
-        aggs[f"nn_{c}"] = F.count(F.col(c))
+        aggs[f"nn_{c}"] = F.count(col(c))
         for i, layout in enumerate(LAYOUT_NAMES):
-            aggs[f"{i}_{c}"] = F.count(parse_layout(F.col(c), layout))
+            aggs[f"{i}_{c}"] = F.count(parse_layout(col(c), layout))
     got = stats.one_row(df, aggs)
     choice = {}
     for c in cols:
@@ -149,7 +149,7 @@ def coerce_dates(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     values wins; the column becomes midnight timestamps in that layout."""
     cols = _text_cols(df, order_by, cols)
     choice = date_layout_choice(df, cols, min_ratio)
-    out = {c: parse_layout(F.col(c), layout) for c, layout in choice.items() if layout}
+    out = {c: parse_layout(col(c), layout) for c, layout in choice.items() if layout}
     return df.withColumns(out) if out else df
 
 
@@ -164,7 +164,7 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     if not cols:
         return []
     marked = set(currency_columns(df, order_by, cols, sample))
-    candidates = {c: strip_marks(F.col(c)) if c in marked else F.col(c) for c in cols}
+    candidates = {c: strip_marks(col(c)) if c in marked else col(c) for c in cols}
     num = _numeric_scores(df, candidates)
     decisions = {}
     rest = []
@@ -178,11 +178,11 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     dates_for = [c for c in rest if not boolean[c]]
     for c in rest:
         if boolean[c]:
-            decisions[c] = {"column": c, "to": "boolean", "expr": to_boolean(F.col(c))}
+            decisions[c] = {"column": c, "to": "boolean", "expr": to_boolean(col(c))}
     choice = date_layout_choice(df, dates_for, min_ratio) if dates_for else {}
     for c, layout in choice.items():
         if layout:
-            decisions[c] = {"column": c, "to": "timestamp", "expr": parse_layout(F.col(c), layout),
+            decisions[c] = {"column": c, "to": "timestamp", "expr": parse_layout(col(c), layout),
                             "layout": layout}
     return [decisions[c] for c in cols if c in decisions]
 

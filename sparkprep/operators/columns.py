@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, type_name
+from sparkprep.functions.columns import ORDER_COLUMN, col, type_name
 from sparkprep.functions.format import display_text
 from sparkprep.functions.text import tidy_names
 
@@ -35,12 +35,12 @@ def column_name_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER
 
 def preview(df: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10) -> DataFrame:
     """The first ``n`` rows in file order, values as stored (a distributed top-k)."""
-    return df.orderBy(F.col(order_by)).limit(n)
+    return df.orderBy(col(order_by)).limit(n)
 
 
 def preview_blank(df: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10) -> DataFrame:
     """The first ``n`` rows as display text, missing values as empty text."""
     top = preview(df, order_by, n)
     return top.select(*[
-        F.coalesce(display_text(F.col(f.name), type_name(f.dataType)), F.lit("")).alias(f.name)
+        F.coalesce(display_text(col(f.name), type_name(f.dataType)), F.lit("")).alias(f.name)
         for f in df.schema.fields])

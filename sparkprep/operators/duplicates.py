@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN
+from sparkprep.functions.columns import ORDER_COLUMN, col, cols_of
 from sparkprep.operators import stats
 from sparkprep.session import shared_dir
 
@@ -26,13 +26,13 @@ def _value_columns(df: DataFrame, order_by: str) -> list[str]:
 
 def first_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
     """One row per set of equal rows with its smallest key and its size."""
-    return (df.groupBy(*_value_columns(df, order_by))
-            .agg(F.min(order_by).alias(order_by), F.count(F.lit(1)).alias("_copies")))
+    return (df.groupBy(*cols_of(_value_columns(df, order_by)))
+            .agg(F.min(col(order_by)).alias(order_by), F.count(F.lit(1)).alias("_copies")))
 
 
 def drop_duplicate_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
     """Keep the first (smallest ``order_by``) row of each set of equal rows."""
-    return first_rows(df, order_by).select(*df.columns)
+    return first_rows(df, order_by).select(*cols_of(df.columns))
 
 
 def removed_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
@@ -43,10 +43,10 @@ def removed_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
     """
     cols = _value_columns(df, order_by)
     firsts = first_rows(df, order_by).where(F.col("_copies") > 1).withColumnRenamed(order_by, "_first")
-    right = firsts.select(*[F.col(c).alias(f"_r_{i}") for i, c in enumerate(cols)], "_first")
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{i}")) for i, c in enumerate(cols)])
-    return (df.join(right, cond, "inner").where(F.col(order_by) != F.col("_first"))
-            .select(*df.columns))
+    right = firsts.select(*[col(c).alias(f"_r_{i}") for i, c in enumerate(cols)], "_first")
+    cond = reduce(lambda a, b: a & b, [col(c).eqNullSafe(F.col(f"_r_{i}")) for i, c in enumerate(cols)])
+    return (df.join(right, cond, "inner").where(col(order_by) != F.col("_first"))
+            .select(*cols_of(df.columns)))
 
 
 def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10,
@@ -58,13 +58,13 @@ def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_C
     grows fourfold until ``n`` removed rows are found or the table is exhausted.
     """
     cols = _value_columns(df, order_by)
-    sets = firsts.where(F.col("_copies") > 1).select(*cols, F.col(order_by).alias("_first"))
+    sets = firsts.where(F.col("_copies") > 1).select(*cols_of(cols), col(order_by).alias("_first"))
     total = None
     k = start
     while True:
         head = df.orderBy(order_by).limit(k)
-        left = head.select(*[F.col(c).alias(f"_h{i}") for i, c in enumerate(cols)], F.col(order_by).alias("_key"))
-        cond = reduce(lambda a, b: a & b, [F.col(f"_h{i}").eqNullSafe(F.col(c)) for i, c in enumerate(cols)])
+        left = head.select(*[col(c).alias(f"_h{i}") for i, c in enumerate(cols)], col(order_by).alias("_key"))
+        cond = reduce(lambda a, b: a & b, [F.col(f"_h{i}").eqNullSafe(col(c)) for i, c in enumerate(cols)])
         # k rows at most: bounded by construction, so broadcasting is safe.
         hits = (sets.join(F.broadcast(left), cond).where(F.col("_key") != F.col("_first"))
                 .select("_key").orderBy("_key").limit(n).collect())
@@ -108,8 +108,8 @@ def key_duplicate_audit(spark: SparkSession, deduped: DataFrame, order_by: str =
     counting as one value; only counts above zero are listed."""
     keys = key_columns(deduped.columns, order_by)
     got = stats.one_row(deduped, {"__rows": F.count(F.lit(1)),
-                                  **{f"n_{c}": F.max(F.col(c).isNull().cast("int")) for c in keys}})
-    distinct = stats.distinct_counts(deduped, {c: F.col(c) for c in keys})
+                                  **{f"n_{c}": F.max(col(c).isNull().cast("int")) for c in keys}})
+    distinct = stats.distinct_counts(deduped, {c: col(c) for c in keys})
     rows = []
     for c in keys:
         dup = got["__rows"] - distinct[c] - (got[f"n_{c}"] or 0)

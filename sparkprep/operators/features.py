@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, is_derived, is_numeric, is_timestamp
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_derived, is_numeric, is_timestamp
 from sparkprep.operators import stats
 
 LABELS = ["Very Low", "Low", "Medium", "High", "Very High"]
@@ -24,7 +24,7 @@ def _stamp_cols(df: DataFrame, order_by: str, cols: list[str] | None) -> list[st
 
 def date_part_columns(c: str) -> dict[str, Column]:
     """Year, month, quarter, day of month and weekday (Monday 0) of ``c``."""
-    t = F.col(c)
+    t = col(c)
     return {f"{c}_year": F.year(t), f"{c}_month": F.month(t), f"{c}_quarter": F.quarter(t),
             f"{c}_day": F.dayofmonth(t), f"{c}_day_of_week": F.weekday(t)}
 
@@ -50,7 +50,7 @@ def days_between(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     out = {}
     for i, a in enumerate(stamps):
         for b in stamps[i + 1:]:
-            out[f"days_between_{a}_{b}"] = floor_days(F.col(a), F.col(b))
+            out[f"days_between_{a}_{b}"] = floor_days(col(a), col(b))
     return df.withColumns(out) if out else df
 
 

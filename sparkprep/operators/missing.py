@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, is_boolean, is_numeric, is_text,
-                                         is_timestamp)
+from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, col, cols_of, is_boolean, is_numeric,
+                                         is_text, is_timestamp)
 from sparkprep.operators import stats
 
 UNKNOWN = "Unknown"
@@ -43,7 +43,7 @@ def number_text(x: float | None) -> str | None:
 
 def is_missing(df: DataFrame, name: str) -> Column:
     """Null, or NaN in a floating-point column."""
-    c = F.col(name)
+    c = col(name)
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
@@ -98,9 +98,9 @@ def impute_constant(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
         if f.name == order_by:
             continue
         if is_text(f.dataType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit(UNKNOWN))
+            fills[f.name] = F.coalesce(col(f.name), F.lit(UNKNOWN))
         elif is_boolean(f.dataType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit(False))
+            fills[f.name] = F.coalesce(col(f.name), F.lit(False))
     return df.withColumns(fills) if fills else df
 
 
@@ -109,7 +109,7 @@ def impute_mode(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | N
     if cols is None:
         cols = [f.name for f in df.schema.fields if f.name != order_by and is_text(f.dataType)]
     modes = stats.most_frequent(df, cols)
-    fills = {c: F.coalesce(F.col(c), F.lit(modes[c] if modes[c] is not None else UNKNOWN)) for c in cols}
+    fills = {c: F.coalesce(col(c), F.lit(modes[c] if modes[c] is not None else UNKNOWN)) for c in cols}
     return df.withColumns(fills) if fills else df
 
 
@@ -129,7 +129,7 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
         cols = [f.name for f in df.schema.fields if f.name != order_by and is_timestamp(f.dataType)]
     if not cols:
         return df
-    order = F.col(order_by)
+    order = col(order_by)
     n = df.count()
     buckets = max(1, -(-n // rows_per_bucket))
     if buckets > 1:
@@ -143,28 +143,28 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
     work = df.withColumn("_bucket", bucket)
 
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = work.withColumns({f"_ff_{i}": F.last(F.col(c), ignorenulls=True).over(within)
+    filled = work.withColumns({f"_ff_{i}": F.last(col(c), ignorenulls=True).over(within)
                                for i, c in enumerate(cols)})
 
     # Per range: last non-null of each column; then what earlier ranges carry in.
     per_bucket = work.groupBy("_bucket").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_last_{i}")
+        F.max_by(col(c), F.when(col(c).isNotNull(), order)).alias(f"_last_{i}")
         for i, c in enumerate(cols)])
     carry_w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_bucket", *[
         F.last(F.col(f"_last_{i}"), ignorenulls=True).over(carry_w).alias(f"_carry_{i}")
         for i in range(len(cols))])
     # Carried as text so no time zone of the Python process can shift them.
-    first_vals = stats.one_row(df, {c: F.min_by(F.col(c).cast("string"), F.when(F.col(c).isNotNull(), order))
+    first_vals = stats.one_row(df, {c: F.min_by(col(c).cast("string"), F.when(col(c).isNotNull(), order))
                                     for c in cols})
 
     # carry has one row per range (a count fixed above), so broadcasting it is safe.
     joined = filled.join(F.broadcast(carry), "_bucket", "left")
     out = joined.withColumns({
-        c: F.coalesce(F.col(c), F.col(f"_ff_{i}"), F.col(f"_carry_{i}"),
+        c: F.coalesce(col(c), F.col(f"_ff_{i}"), F.col(f"_carry_{i}"),
                       F.lit(first_vals[c]).cast(df.schema[c].dataType))
         for i, c in enumerate(cols)})
-    return out.select(*df.columns)
+    return out.select(*cols_of(df.columns))
 
 
 def missing_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
@@ -216,17 +216,17 @@ def impute_missing(df: DataFrame, preset: str = "live", order_by: str = ORDER_CO
         v = stats.clean_number(df, c)
         fills[c] = F.coalesce(v, F.lit(medians[c]).cast("double")) if medians[c] is not None else v
     for c in boolean:
-        fills[c] = F.coalesce(F.col(c), F.lit(False))
+        fills[c] = F.coalesce(col(c), F.lit(False))
     if preset == "live":
         for c in text:
-            fills[c] = F.coalesce(F.col(c), F.lit(UNKNOWN))
+            fills[c] = F.coalesce(col(c), F.lit(UNKNOWN))
         out = flag_columns(df, with_gaps)
         return out.withColumns(fills) if fills else out
     if preset != "alt":
         raise ValueError(f"unknown preset {preset!r}")
     modes = stats.most_frequent(df, text)
     for c in text:
-        fills[c] = F.coalesce(F.col(c), F.lit(modes[c] if modes[c] is not None else UNKNOWN))
+        fills[c] = F.coalesce(col(c), F.lit(modes[c] if modes[c] is not None else UNKNOWN))
     out = df.withColumns(fills) if fills else df
     return fill_forward_backward(out, order_by, stamps) if stamps else out
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import (ORDER_COLUMN, is_datetime, is_numeric, is_text, type_name)
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_datetime, is_numeric, is_text, type_name
 from sparkprep.functions.parse import BOOLEAN_LIKE_TOKENS, DECIMAL_PATTERN, is_date_like
 from sparkprep.functions.text import unicode_trim
 from sparkprep.operators import stats
@@ -29,7 +29,7 @@ def profile_table(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLU
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
-    return F.col(name).cast("string")
+    return col(name).cast("string")
 
 
 def detect_types(df: DataFrame, order_by: str = ORDER_COLUMN) -> dict[str, str]:
@@ -41,7 +41,7 @@ def detect_types(df: DataFrame, order_by: str = ORDER_COLUMN) -> dict[str, str]:
     """
     cols = [c for c in df.columns if c != order_by]
     rows = df.count()
-    parts = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.lower(_as_text(df, c)).alias("v")))
+    parts = [F.when(col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.lower(_as_text(df, c)).alias("v")))
              for i, c in enumerate(cols)]
     low = F.col("v")
     found = (stats.long_form(df, parts).groupBy("k")
@@ -82,7 +82,7 @@ def detect_column_types(spark: SparkSession, df: DataFrame, order_by: str = ORDE
 def date_likeness(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
     """Per text column: non-null values, how many read as a calendar date, and the share."""
     cols = [f.name for f in df.schema.fields if f.name != order_by and is_text(f.dataType)]
-    parts = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.col(c).alias("v")))
+    parts = [F.when(col(c).isNotNull(), F.struct(F.lit(i).alias("k"), col(c).alias("v")))
              for i, c in enumerate(cols)]
     found = (stats.long_form(df, parts).groupBy("k")
              .agg(F.count(F.lit(1)).alias("nn"), F.count_if(is_date_like(F.col("v"))).alias("d")).collect())
@@ -100,7 +100,7 @@ def column_profile(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COL
     cols = [f.name for f in fields]
     got = stats.one_row(df, {"__rows": F.count(F.lit(1))} | {c: F.count_if(is_missing(df, c)) for c in cols})
     kinds = detect_types(df, order_by)
-    distinct = stats.distinct_counts(df, {c: F.col(c) for c in cols})
+    distinct = stats.distinct_counts(df, {c: col(c) for c in cols})
     rows_n = got["__rows"]
     rows = []
     for pos, f in enumerate(fields, start=1):
@@ -120,12 +120,12 @@ def approx_distinct_profile(spark: SparkSession, df: DataFrame, order_by: str =
     cols = [c for c in df.columns if c != order_by]
     # One sketch per (column) group of the unpivoted values keeps each
     # aggregation buffer small, however wide the table is.
-    parts = [F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)]
+    parts = [F.struct(F.lit(i).alias("k"), col(c).cast("string").alias("v")) for i, c in enumerate(cols)]
     sketched = (stats.long_form(df, parts).groupBy("k")
                 .agg(F.approx_count_distinct("v", rsd).alias("n")).collect())
     by_k = {r["k"]: r["n"] for r in sketched}
     approx = {c: by_k.get(i, 0) for i, c in enumerate(cols)}
     small = [c for c in cols if approx[c] <= EXACT_BELOW]
-    exact = stats.distinct_counts(df, {c: F.col(c) for c in small})
+    exact = stats.distinct_counts(df, {c: col(c) for c in small})
     rows = [(c, exact.get(c, approx[c])) for c in cols]
     return spark.createDataFrame(rows, "column string, approx_distinct bigint")

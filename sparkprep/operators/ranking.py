@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkprep.functions.columns import col
+
 ROWS_PER_RANGE = 1_000_000
 
 
 def _sort_col(name: str, descending: bool) -> Column:
-    return F.col(name).desc() if descending else F.col(name).asc()
+    return col(name).desc() if descending else col(name).asc()
 
 
 def with_position(df: DataFrame, group_cols: list[str], order: list[tuple[str, bool]],
@@ -36,11 +38,11 @@ def with_position(df: DataFrame, group_cols: list[str], order: list[tuple[str, b
     probs = [i / ranges for i in range(1, ranges)]
     key_type = df.schema[lead].dataType.simpleString()
     # Edges travel as text so that no time zone can shift timestamp keys.
-    edges_text = df.agg(F.percentile_approx(F.col(lead), probs, 10_000).cast("array<string>")).first()[0]
+    edges_text = df.agg(F.percentile_approx(col(lead), probs, 10_000).cast("array<string>")).first()[0]
     # Sketch quantiles come back ascending; repeats are dropped keeping that order.
     edge_values = list(dict.fromkeys(edges_text))
     edges = F.array(*[F.lit(e).cast(key_type) for e in edge_values])
-    key = F.col(lead)
+    key = col(lead)
     rng = F.size(F.filter(edges, lambda e: e < key))
     if lead_desc:
         rng = F.lit(len(edge_values)) - rng

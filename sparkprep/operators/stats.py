@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.functions.columns import col
+
 # Largest number of (value, count) pairs brought to the driver per call.
 MAX_CANDIDATES = 200_000
 # Sketch accuracy for the first bracket (rank error about n / accuracy).
@@ -30,7 +32,7 @@ HISTOGRAM_BUCKETS = 4_096
 
 def clean_number(df: DataFrame, name: str) -> Column:
     """A numeric column as double with NaN read as null."""
-    c = F.col(name).cast("double")
+    c = col(name).cast("double")
     dt = df.schema[name].dataType
     if isinstance(dt, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(c), c)
@@ -192,7 +194,7 @@ def most_frequent(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value per column; ties go to the smallest value."""
     if not cols:
         return {}
-    parts = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.col(c).alias("v")))
+    parts = [F.when(col(c).isNotNull(), F.struct(F.lit(i).alias("k"), col(c).alias("v")))
              for i, c in enumerate(cols)]
     counted = long_form(df, parts).groupBy("k", "v").count()
     best = counted.groupBy("k").agg(F.min_by("v", F.struct(-F.col("count"), F.col("v"))).alias("v"))

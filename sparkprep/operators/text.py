@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, is_text
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_text
 from sparkprep.functions.text import title_case as title_expr
 from sparkprep.functions.text import unicode_trim
 from sparkprep.operators import stats
@@ -35,12 +35,12 @@ def _text_cols(df: DataFrame, order_by: str, cols: list[str] | None) -> list[str
 def trim_text(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None) -> DataFrame:
     """Strip leading and trailing Unicode white space from every text value."""
     cols = _text_cols(df, order_by, cols)
-    return df.withColumns({c: unicode_trim(F.col(c)) for c in cols}) if cols else df
+    return df.withColumns({c: unicode_trim(col(c)) for c in cols}) if cols else df
 
 
 def low_cardinality(df: DataFrame, cols: list[str], max_distinct: int = MAX_DISTINCT) -> dict[str, bool]:
     """Whether each column has at most ``max_distinct`` distinct trimmed values."""
-    counts = stats.distinct_counts(df, {c: unicode_trim(F.col(c)) for c in cols})
+    counts = stats.distinct_counts(df, {c: unicode_trim(col(c)) for c in cols})
     return {c: counts[c] <= max_distinct for c in cols}
 
 
@@ -58,7 +58,7 @@ def plan_text(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | Non
     protected = PROTECTED if protected is None else protected
     small = low_cardinality(df, cols, max_distinct)
     guarded = [c for c in cols if small[c]] if protected else []
-    hits = stats.one_row(df, {c: F.count_if(_contains_protected(unicode_trim(F.col(c)), protected))
+    hits = stats.one_row(df, {c: F.count_if(_contains_protected(unicode_trim(col(c)), protected))
                               for c in guarded})
     return {c: {"small": small[c], "title": small[c] and hits.get(c, 0) == 0} for c in cols}
 
@@ -76,7 +76,7 @@ def title_case(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     plan = plan_text(df, order_by, cols, max_distinct, protected)
     out = {}
     for c, p in plan.items():
-        trimmed = unicode_trim(F.col(c))
+        trimmed = unicode_trim(col(c))
         out[c] = title_expr(trimmed) if p["title"] else trimmed
     return df.withColumns(out) if out else df
 
@@ -86,7 +86,7 @@ def map_synonyms(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     """Replace known spellings with their canonical value in low-cardinality columns."""
     cols = _text_cols(df, order_by, cols)
     small = low_cardinality(df, cols, max_distinct)
-    out = {c: synonym(F.col(c), mapping) for c in cols if small[c]}
+    out = {c: synonym(col(c), mapping) for c in cols if small[c]}
     return df.withColumns(out) if out else df
 
 
@@ -98,7 +98,7 @@ def standardize_expressions(df: DataFrame, order_by: str = ORDER_COLUMN, cols: l
     plan = plan_text(df, order_by, cols, protected=protected)
     exprs = {}
     for c, p in plan.items():
-        e = unicode_trim(F.col(c))
+        e = unicode_trim(col(c))
         if p["title"]:
             e = title_expr(e)
         if p["small"]:
@@ -116,7 +116,7 @@ def standardization_report(spark: SparkSession, df: DataFrame, order_by: str = O
                            trimmed_before: bool = False) -> DataFrame:
     """Per text column: distinct values before and after the text step."""
     exprs, _ = standardize_expressions(df, order_by)
-    before = {f"b_{c}": unicode_trim(F.col(c)) if trimmed_before else F.col(c) for c in exprs}
+    before = {f"b_{c}": unicode_trim(col(c)) if trimmed_before else col(c) for c in exprs}
     after = {f"a_{c}": e for c, e in exprs.items()}
     counts = stats.distinct_counts(df, before | after)
     rows = [(c, counts[f"b_{c}"], counts[f"a_{c}"], counts[f"b_{c}"] - counts[f"a_{c}"]) for c in exprs]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, is_numeric, is_text, is_timestamp
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_numeric, is_text, is_timestamp
 from sparkprep.functions.parse import is_date_like, is_decimal
 from sparkprep.functions.text import unicode_trim
 from sparkprep.operators import stats
@@ -31,7 +31,7 @@ def mixed_type_audit(spark: SparkSession, df: DataFrame, order_by: str = ORDER_C
         cols = [f.name for f in df.schema.fields if f.name != order_by and is_text(f.dataType)]
     # Unpivot first so the classifier is generated once, not once per column;
     # the (column, kind) pairs are combined map-side before the shuffle.
-    parts = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.col(c).alias("v")))
+    parts = [F.when(col(c).isNotNull(), F.struct(F.lit(i).alias("k"), col(c).alias("v")))
              for i, c in enumerate(cols)]
     found = (stats.long_form(df, parts).select("k", value_kind(F.col("v")).alias("kind"))
              .groupBy("k").agg(F.sort_array(F.collect_set("kind")).alias("kinds")).collect())
@@ -45,7 +45,7 @@ def negative_value_audit(spark: SparkSession, df: DataFrame, name_contains: str
     """Numeric columns named like ``name_contains`` that hold values below 0."""
     cols = [f.name for f in df.schema.fields
             if f.name != order_by and is_numeric(f.dataType) and name_contains in f.name.lower()]
-    got = stats.one_row(df, {c: F.count_if(F.col(c) < 0) for c in cols})
+    got = stats.one_row(df, {c: F.count_if(col(c) < 0) for c in cols})
     rows = [(c, got[c]) for c in cols if got[c] > 0]
     return spark.createDataFrame(rows, "column string, negative_count bigint")
 
@@ -55,6 +55,6 @@ def date_order_audit(spark: SparkSession, df: DataFrame, order_by: str = ORDER_C
     stamps = [f.name for f in df.schema.fields if f.name != order_by and is_timestamp(f.dataType)]
     pairs = [(a, b) for i, a in enumerate(stamps) for b in stamps[i + 1:]
              if "start" in a.lower() and "end" in b.lower()]
-    got = stats.one_row(df, {f"{a}|{b}": F.count_if(F.col(a) > F.col(b)) for a, b in pairs})
+    got = stats.one_row(df, {f"{a}|{b}": F.count_if(col(a) > col(b)) for a, b in pairs})
     rows = [(a, b, got[f"{a}|{b}"]) for a, b in pairs if got[f"{a}|{b}"] > 0]
     return spark.createDataFrame(rows, "start_column string, end_column string, violations bigint")

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, is_numeric, is_text, is_timestamp, type_name
+from sparkprep.functions.columns import ORDER_COLUMN, col, is_numeric, is_text, is_timestamp, type_name
 from sparkprep.operators import (coerce, columns, duplicates, features, missing, outliers, stats, text,
                                  validate)
 from sparkprep.session import shared_dir
@@ -80,9 +80,9 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
         fills[c] = F.coalesce(v, F.lit(medians[c]).cast("double")) if medians[c] is not None else v
     for c in with_gaps:
         if is_text(types[c]):
-            fills[c] = F.coalesce(F.col(c), F.lit(missing.UNKNOWN))
+            fills[c] = F.coalesce(col(c), F.lit(missing.UNKNOWN))
         elif types[c].simpleString() == "boolean":
-            fills[c] = F.coalesce(F.col(c), F.lit(False))
+            fills[c] = F.coalesce(col(c), F.lit(False))
     t = t.withColumns(fills) if fills else t
 
     deduped = _checkpoint(duplicates.drop_duplicate_rows(t, order_by))
@@ -98,7 +98,7 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
     t = deduped.withColumns({d["column"]: d["expr"] for d in plan}) if plan else deduped
 
     exprs, text_plan = text.standardize_expressions(t, order_by)
-    changed = stats.one_row(t, {c: F.count_if(F.col(c) != e) for c, e in exprs.items()})
+    changed = stats.one_row(t, {c: F.count_if(col(c) != e) for c, e in exprs.items()})
     for c in exprs:
         if changed.get(c):
             res.log.append(("standardization", c, "normalized_values", {"count_affected": changed[c]}))
@@ -150,7 +150,7 @@ def clean_extended(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResul
     t = t.withColumns({d["column"]: d["expr"] for d in plan}) if plan else t
     remaining = [f.name for f in t.schema.fields if f.name != order_by and is_text(f.dataType)]
     choice = coerce.date_layout_choice(t, remaining, min_ratio=1e-12) if remaining else {}
-    dates = {c: coerce.parse_layout(F.col(c), layout) for c, layout in choice.items() if layout}
+    dates = {c: coerce.parse_layout(col(c), layout) for c, layout in choice.items() if layout}
     t = t.withColumns(dates) if dates else t
     exprs, _ = text.standardize_expressions(t, order_by, protected=[])
     t = _checkpoint(t.withColumns(exprs) if exprs else t)

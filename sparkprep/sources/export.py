@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import ORDER_COLUMN
+from sparkprep.functions.columns import ORDER_COLUMN, col
 
 # Options that keep text exact: doubled-quote escaping and no trimming.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
@@ -27,14 +27,14 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     back as null.
     """
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    texts = {f.name: F.when(F.col(f.name) != "", F.col(f.name))
+    texts = {f.name: F.when(col(f.name) != "", col(f.name))
              for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(texts) if texts else df
 
 
 def json_safe(df: DataFrame) -> DataFrame:
     """NaN in floating-point columns becomes null, so JSON never holds 'NaN'."""
-    fixes = {f.name: F.when(~F.isnan(F.col(f.name)), F.col(f.name))
+    fixes = {f.name: F.when(~F.isnan(col(f.name)), col(f.name))
              for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     return df.withColumns(fixes) if fixes else df
 
@@ -42,7 +42,7 @@ def json_safe(df: DataFrame) -> DataFrame:
 def json_records(df: DataFrame) -> DataFrame:
     """One JSON object per row with every column, nulls written as null."""
     safe = json_safe(df)
-    return safe.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+    return safe.select(F.to_json(F.struct(*[col(c) for c in df.columns]),
                                  {"ignoreNullFields": "false"}).alias("json"))
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from sparkprep.functions.columns import col, cols_of
 from sparkprep.operators.missing import is_missing
 
 # Request copies and catalog rows arrive at most three days late; state for
@@ -41,7 +42,7 @@ def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 def with_event_time(df: DataFrame, column: str) -> DataFrame:
     """Watermark on a zone-aware copy of a timestamp column (watermarks need one)."""
-    return df.withColumn("_event", F.col(column).cast("timestamp")).withWatermark("_event", LATENESS)
+    return df.withColumn("_event", col(column).cast("timestamp")).withWatermark("_event", LATENESS)
 
 
 def _run(query_df: DataFrame, work: str, name: str, handler, mode: str = "update") -> None:
@@ -120,16 +121,16 @@ def drop_duplicate_rows_stream(spark: SparkSession, path: str, work: str, order_
     cols = [c for c in stream.columns if c != order_by]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*cols).agg(F.min(order_by).alias(order_by))
+        firsts = batch.groupBy(*cols_of(cols)).agg(F.min(col(order_by)).alias(order_by))
         seen = _read_batches(spark, out, before=batch_id)
         if seen is not None:
-            right = seen.select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)])
-            cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(cols)])
+            right = seen.select(*[col(c).alias(f"_s{i}") for i, c in enumerate(cols)])
+            cond = reduce(lambda a, b: a & b, [col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(cols)])
             firsts = firsts.join(right, cond, "left_anti")
-        firsts.select(order_by, *cols).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        firsts.select(*cols_of([order_by, *cols])).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     _run(stream, work, "dedup", handler, mode="append")
-    return spark.read.parquet(out).select(*stream.columns)
+    return spark.read.parquet(out).select(*cols_of(stream.columns))
 
 
 def missing_counts_stream(spark: SparkSession, path: str, work: str, order_by: str = "row_id") -> DataFrame:

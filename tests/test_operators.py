@@ -215,3 +215,14 @@ def test_flags_equal_null_counts(spark):
     out = missing.flag_missing(df)
     assert out.where(F.col("x_was_missing")).count() == 2
     assert out.where(F.col("s_was_missing")).count() == 2
+
+
+def test_headers_with_dots_and_spaces(spark):
+    # Made-up rows; upload headers often hold dots, spaces and question marks.
+    df = spark.createDataFrame([(1, "1,200", "Yes", None), (2, "30", "no", "x"), (3, "30", "no", "x")],
+                               "row_id long, `Cust. Code` string, `Is Open?` string, `Term.1` string")
+    assert duplicates.drop_duplicate_rows(df).count() == 2
+    assert missing.impute_missing(df, "live").columns[-1] == "Term.1_was_missing"
+    typed = coerce.correct_types(df)
+    assert typed.schema["Is Open?"].dataType.simpleString() == "boolean"
+    assert duplicates.duplicate_report(spark, df).first()["first_removed"] == [3]
