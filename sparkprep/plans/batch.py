@@ -1,55 +1,31 @@
 """Batch cleaning of every pending dataset whose upload is available.
 
 Steps: ingest the landing folder (verdicts, quarantine, decoded cells, new
-catalog rows); for each pending dataset with decoded cells, rebuild its table
-from the cells, run the standard cleaner, write the cleaned CSV and record a
-version with its report; then write new catalog snapshots with the versions
-added and the cleaned datasets marked processed.
-
-Each dataset's version is written to its own ``dataset_id=<id>`` folder, and
-datasets that already have one are skipped, so a stopped run resumes where it
-stopped.  Datasets are cleaned a few at a time from a thread pool: each one is
-a chain of Spark jobs over that dataset's rows, and the pool keeps the
-cluster busy while one dataset's small statistics jobs run.
+catalog rows); clean the cells of every pending upload together with the
+long-form cleaner (``plans.uploads``); write each cleaned upload as a CSV
+folder and its version row with the stored report; then write new catalog
+snapshots with the versions added and the cleaned datasets marked processed.
+
+Everything is set-based: all pending uploads are cleaned, written and
+reported by the same fixed set of Spark jobs.  Outputs are partitioned by
+dataset id and written with dynamic partition overwrite, and uploads that
+already have a version are skipped, so a stopped run resumes without
+doubling anything.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.catalog.queries import sync_processed_flags
 from sparkprep.operators.ranking import with_position
-from sparkprep.plans import pipeline
-from sparkprep.sources import export
-from sparkprep.sources.landing import infer_types, table_from_cells
-
-VERSION_SCHEMA = ("original_dataset_id bigint, file string, cleaned_by_id bigint, cleaned_at timestamp_ntz, "
-                  "cleaning_report string, rows int, columns int")
-
-
-def cleaning_report(result: pipeline.CleaningResult, cleaned_at: dt.datetime) -> tuple[str, int, int]:
-    """The stored report (summary, missing values, duplicates) and the cleaned shape."""
-    rows, cols = result.report["original_shape"]
-    kept = result.report["cleaned_rows"]
-    out_cols = len([c for c in result.table.columns if c != "row_id"])
-    missing = {}
-    for step, column, action, details in result.log:
-        if step == "missing_values" and action.startswith("imputed_with_"):
-            missing[column] = {"missing_count": details["missing_count"],
-                               "missing_percentage": round(100 * details["missing_count"] / rows, 2) if rows else 0.0,
-                               "method": action[len("imputed_with_"):], "flag_column_added": True}
-    report = {"summary": {"original_rows": rows, "original_columns": cols, "cleaned_rows": kept,
-                          "cleaned_columns": out_cols, "rows_removed": rows - kept,
-                          "columns_added": out_cols - cols, "timestamp": cleaned_at.isoformat()},
-              "missing_values": missing,
-              "duplicates": {"full_row_duplicates": rows - kept, "rows_after_dedup": kept}}
-    return json.dumps(report), kept, out_cols
+from sparkprep.plans.uploads import clean_uploads, csv_lines
+
+VERSION_COLUMNS = ["id", "original_dataset_id", "file", "cleaned_by_id", "cleaned_at", "cleaning_report", "rows",
+                   "columns"]
+MISSING_ENTRY = "map<string, struct<missing_count: bigint, missing_percentage: double, flag_column_added: boolean>>"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -59,38 +35,81 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cleaned: DataFrame, out: str,
-                  parallel: int = 4) -> DataFrame:
-    """Clean pending datasets with decoded cells; returns the new version rows."""
-    pending = catalog.where(~F.col("is_processed")).select("id", "user_id", "file")
-    available = pending.join(cells.select(F.col("path").alias("file")).distinct(), "file", "left_semi")
+def pending_cells(catalog: DataFrame, cells: DataFrame, versions_dir: str) -> DataFrame:
+    """Cells of uploads whose catalog row is not processed and has no version yet,
+    tagged with the dataset id and owner."""
+    pending = catalog.where(~F.col("is_processed")).select(
+        F.col("file").alias("path"), F.col("id").alias("dataset_id"), F.col("user_id").alias("owner"))
+    done = _read_or_none(catalog.sparkSession, versions_dir)
+    if done is not None:
+        pending = pending.join(done.select("dataset_id").distinct(), "dataset_id", "left_anti")
+    # One catalog row per path: the smallest id, as registration assigns it once.
+    pending = pending.groupBy("path").agg(F.min_by("dataset_id", "dataset_id").alias("dataset_id"),
+                                          F.min_by("owner", "dataset_id").alias("owner"))
+    return cells.join(pending, "path")
+
+
+def reports(original: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per upload: the stored report (summary, missing values, duplicates) and the cleaned shape."""
+    before = original.groupBy("path").agg(F.count_distinct("row_number").alias("original_rows"),
+                                          F.max("column_index").alias("original_columns"))
+    after = cleaned.groupBy("path").agg(F.count_distinct("row_number").alias("cleaned_rows"),
+                                        F.max("column_index").alias("cleaned_columns"))
+    names = cleaned.select("path", "column_index", "column_name").distinct()
+    entry = F.struct(F.col("n").alias("missing_count"),
+                     F.bround(F.lit(100.0) * F.col("n") / F.col("original_rows"), 2).alias("missing_percentage"),
+                     F.lit(True).alias("flag_column_added"))
+    gaps = (original.groupBy("path", "column_index").agg(F.count_if(F.col("value").isNull()).alias("n"))
+            .where(F.col("n") > 0).join(names, ["path", "column_index"])
+            .join(before.select("path", "original_rows"), "path")
+            .groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("column_name", entry)))
+                                 .alias("missing_values")))
+    shape = before.join(after, "path").join(gaps, "path", "left")
+    summary = F.struct(
+        "original_rows", "original_columns", "cleaned_rows", "cleaned_columns",
+        (F.col("original_rows") - F.col("cleaned_rows")).alias("rows_removed"),
+        (F.col("cleaned_columns") - F.col("original_columns")).alias("columns_added"),
+        F.date_format(F.localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"))
+    duplicates = F.struct((F.col("original_rows") - F.col("cleaned_rows")).alias("full_row_duplicates"),
+                          F.col("cleaned_rows").alias("rows_after_dedup"))
+    report = F.to_json(F.struct(summary.alias("summary"),
+                                F.coalesce("missing_values", F.create_map().cast(MISSING_ENTRY)).alias("missing_values"),
+                                duplicates.alias("duplicates")))
+    return shape.select("path", report.alias("cleaning_report"), F.col("cleaned_rows").cast("int").alias("rows"),
+                        F.col("cleaned_columns").cast("int").alias("columns"))
+
+
+def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cleaned_versions: DataFrame,
+                  out: str) -> DataFrame:
+    """Clean every pending upload with decoded cells; returns all version rows written under ``out``."""
     versions_dir = f"{out}/versions"
+    todo = pending_cells(catalog, cells, versions_dir)
+    todo.write.mode("overwrite").parquet(f"{out}/pending_cells")
+    todo = spark.read.parquet(f"{out}/pending_cells")
+    ids = todo.select("path", "dataset_id", "owner").distinct()
+
+    cleaned = clean_uploads(todo.drop("dataset_id", "owner"))
+    lines = csv_lines(cleaned).join(ids.select("path", "dataset_id"), "path")
+    (lines.repartition("dataset_id").sortWithinPartitions("dataset_id", "line_number").select("dataset_id", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
+     .text(f"{out}/files"))
+
+    start = cleaned_versions.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     done = _read_or_none(spark, versions_dir)
     if done is not None:
-        available = available.join(done.select(F.col("original_dataset_id").alias("id")), "id", "left_anti")
-    todo = [(r["id"], r["user_id"], r["file"]) for r in available.orderBy("id").collect()]
-
-    def clean_one(item: tuple[int, int, str]) -> None:
-        ds_id, owner, path = item
-        table = infer_types(table_from_cells(cells.where(F.col("path") == path)))
-        result = pipeline.clean(table)
-        target = f"{out}/files/{ds_id}"
-        export.write_csv(result.table, target, mode="overwrite")
-        cleaned_at = dt.datetime.now().replace(microsecond=0)
-        report, rows, cols = cleaning_report(result, cleaned_at)
-        version = spark.createDataFrame([(ds_id, target, owner, cleaned_at, report, rows, cols)], VERSION_SCHEMA)
-        version.write.mode("overwrite").parquet(f"{versions_dir}/dataset_id={ds_id}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(clean_one, todo))
-
-    written = _read_or_none(spark, versions_dir)
-    if written is None:
-        return spark.createDataFrame([], "id bigint, " + VERSION_SCHEMA)
-    start = cleaned.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    numbered = with_position(written.drop("dataset_id"), [], [("original_dataset_id", False)], name="_n")
-    return numbered.select((F.lit(start) + F.col("_n")).cast("bigint").alias("id"), "original_dataset_id", "file",
-                           "cleaned_by_id", "cleaned_at", "cleaning_report", "rows", "columns")
+        start = max(start, done.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    new = (reports(todo, cleaned).join(ids, "path")
+           .select(F.col("dataset_id").alias("original_dataset_id"),
+                   F.concat(F.lit(f"{out}/files/dataset_id="), F.col("dataset_id").cast("string")).alias("file"),
+                   F.col("owner").alias("cleaned_by_id"), F.localtimestamp().alias("cleaned_at"),
+                   "cleaning_report", "rows", "columns"))
+    numbered = with_position(new, [], [("original_dataset_id", False)], name="_n")
+    (numbered.select((F.lit(start) + F.col("_n")).cast("bigint").alias("id"), "original_dataset_id", "file",
+                     "cleaned_by_id", "cleaned_at", "cleaning_report", "rows", "columns",
+                     F.col("original_dataset_id").alias("dataset_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
+     .parquet(versions_dir))
+    return spark.read.parquet(versions_dir).select(*VERSION_COLUMNS)
 
 
 def write_snapshots(catalog: DataFrame, cleaned: DataFrame, versions: DataFrame, out: str) -> None:
