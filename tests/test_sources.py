@@ -166,3 +166,18 @@ def test_folder_reader_and_type_inference(spark):
                                            "Attended?:boolean,Test Date:string>")
     assert [tuple(r) for r in table.orderBy("row_id").collect()] == [
         (1, "Ann", 12, 0.5, True, "4/1/2024"), (2, "Bo", None, 1.0, False, None)]
+
+
+def test_file_profile_agrees_with_pandas(spark, sf001):
+    import pandas as pd
+    landing = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
+    prof = {r["path"]: r for r in lf.profile_landing_files(landing).collect()}
+    for rec in pq.read_table(os.path.join(sf001, "landing_files.parquet")).to_pylist():
+        if rec["path"] not in prof or not rec["path"].endswith(".csv"):
+            continue
+        pdf = pd.read_csv(io.BytesIO(rec["content"]), dtype=str)
+        row = prof[rec["path"]]
+        nulls = int(pdf.isna().sum().sum())
+        assert (row["row_count"], row["column_count"], row["null_cells"]) == (len(pdf), len(pdf.columns), nulls)
+        assert row["duplicate_rows"] == int(pdf.duplicated().sum())
+        assert row["missing_percentage"] == round(100 * nulls / (len(pdf) * len(pdf.columns)), 2)
