@@ -7,14 +7,16 @@ folder and its version row with the stored report; then write new catalog
 snapshots with the versions added and the cleaned datasets marked processed.
 
 Everything is set-based: all pending uploads are cleaned, written and
-reported by the same fixed set of Spark jobs.  Outputs are partitioned by
-dataset id and written with dynamic partition overwrite, and uploads that
-already have a version are skipped, so a stopped run resumes without
-doubling anything.
+reported by the same fixed set of Spark jobs.  Each run writes its cleaned
+files under its own folder and appends its version rows in one committed
+write; uploads that already have a version are skipped, so a stopped run
+resumes without doubling anything and nothing already written is replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +85,16 @@ def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cle
                   out: str) -> DataFrame:
     """Clean every pending upload with decoded cells; returns all version rows written under ``out``."""
     versions_dir = f"{out}/versions"
+    run = f"{out}/runs/{uuid.uuid4().hex[:12]}"
     todo = pending_cells(catalog, cells, versions_dir)
-    todo.write.mode("overwrite").parquet(f"{out}/pending_cells")
-    todo = spark.read.parquet(f"{out}/pending_cells")
+    todo.write.parquet(f"{run}/pending_cells")
+    todo = spark.read.parquet(f"{run}/pending_cells")
     ids = todo.select("path", "dataset_id", "owner").distinct()
 
     cleaned = clean_uploads(todo.drop("dataset_id", "owner"))
     lines = csv_lines(cleaned).join(ids.select("path", "dataset_id"), "path")
     (lines.repartition("dataset_id").sortWithinPartitions("dataset_id", "line_number").select("dataset_id", "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
-     .text(f"{out}/files"))
+     .write.partitionBy("dataset_id").text(f"{run}/files"))
 
     start = cleaned_versions.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     done = _read_or_none(spark, versions_dir)
@@ -100,20 +102,19 @@ def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cle
         start = max(start, done.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     new = (reports(todo, cleaned).join(ids, "path")
            .select(F.col("dataset_id").alias("original_dataset_id"),
-                   F.concat(F.lit(f"{out}/files/dataset_id="), F.col("dataset_id").cast("string")).alias("file"),
+                   F.concat(F.lit(f"{run}/files/dataset_id="), F.col("dataset_id").cast("string")).alias("file"),
                    F.col("owner").alias("cleaned_by_id"), F.localtimestamp().alias("cleaned_at"),
                    "cleaning_report", "rows", "columns"))
     numbered = with_position(new, [], [("original_dataset_id", False)], name="_n")
     (numbered.select((F.lit(start) + F.col("_n")).cast("bigint").alias("id"), "original_dataset_id", "file",
                      "cleaned_by_id", "cleaned_at", "cleaning_report", "rows", "columns",
                      F.col("original_dataset_id").alias("dataset_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
-     .parquet(versions_dir))
+     .write.mode("append").partitionBy("dataset_id").parquet(versions_dir))
     return spark.read.parquet(versions_dir).select(*VERSION_COLUMNS)
 
 
 def write_snapshots(catalog: DataFrame, cleaned: DataFrame, versions: DataFrame, out: str) -> None:
     """New catalog snapshots: versions appended, cleaned datasets marked processed."""
     all_versions = cleaned.unionByName(versions.select(*cleaned.columns))
-    all_versions.write.mode("overwrite").parquet(f"{out}/cleaned_datasets")
-    sync_processed_flags(catalog, versions).write.mode("overwrite").parquet(f"{out}/datasets")
+    all_versions.write.parquet(f"{out}/cleaned_datasets")
+    sync_processed_flags(catalog, versions).write.parquet(f"{out}/datasets")
