@@ -67,10 +67,11 @@ def _read_batches(spark: SparkSession, path: str, before: int | None = None) ->
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def request_outcomes(spark: SparkSession, requests_path: str, datasets: DataFrame, work: str) -> DataFrame:
+def request_outcomes(spark: SparkSession, requests_path: str, datasets: DataFrame, work: str,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Running (action, outcome) counts of distinct requests; 'ok' when the
     dataset exists and the requester owns it."""
-    stream = (with_event_time(file_stream(spark, requests_path), "requested_at")
+    stream = (with_event_time(file_stream(spark, requests_path, files_per_batch), "requested_at")
               .dropDuplicates(["request_id", "_event"]))
     owners = datasets.select(F.col("id").alias("dataset_id"), F.col("user_id").alias("_owner"))
     classified = stream.join(owners, "dataset_id", "left").select(
@@ -133,9 +134,10 @@ def drop_duplicate_rows_stream(spark: SparkSession, path: str, work: str, order_
     return spark.read.parquet(out).select(*cols_of(stream.columns))
 
 
-def missing_counts_stream(spark: SparkSession, path: str, work: str, order_by: str = "row_id") -> DataFrame:
+def missing_counts_stream(spark: SparkSession, path: str, work: str, order_by: str = "row_id",
+                          files_per_batch: int | None = None) -> DataFrame:
     """Running rows seen and nulls per column over a streamed table."""
-    stream = file_stream(spark, path)
+    stream = file_stream(spark, path, files_per_batch)
     cols = [c for c in stream.columns if c != order_by]
     totals = stream.agg(F.count(F.lit(1)).alias("_rows"),
                         *[F.count_if(is_missing(stream, c)).alias(f"_m{i}") for i, c in enumerate(cols)])

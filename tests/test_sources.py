@@ -181,3 +181,21 @@ def test_file_profile_agrees_with_pandas(spark, sf001):
         assert (row["row_count"], row["column_count"], row["null_cells"]) == (len(pdf), len(pdf.columns), nulls)
         assert row["duplicate_rows"] == int(pdf.duplicated().sum())
         assert row["missing_percentage"] == round(100 * nulls / (len(pdf) * len(pdf.columns)), 2)
+
+
+def test_request_stream_counts_each_request_once_across_batches(spark, sf001):
+    from compare import assert_same, duck
+    from sparkprep.jobs.catalog_sql import STREAM_REQUEST_OUTCOMES_SQL
+    table = pq.read_table(os.path.join(sf001, "dataset_requests.parquet"))
+    folder = tempfile.mkdtemp(prefix="requests-in-")
+    step = max(1, table.num_rows // 5)
+    for k, start in enumerate(range(0, table.num_rows, step)):
+        part = table.slice(start, step)
+        pq.write_table(part, os.path.join(folder, f"part-{k}.parquet"))
+        if k == 1:
+            # A second delivery of an earlier batch, as a late repeated upload of the log.
+            pq.write_table(table.slice(0, step), os.path.join(folder, f"part-{k}-again.parquet"))
+    datasets = spark.read.parquet(os.path.join(sf001, "datasets.parquet"))
+    got = sj.request_outcomes(spark, folder, datasets, tempfile.mkdtemp(prefix="requests-work-"),
+                              files_per_batch=1)
+    assert_same(got, duck(sf001), STREAM_REQUEST_OUTCOMES_SQL)
