@@ -176,34 +176,53 @@ def cleaning_history_by_owner(cleaned: DataFrame, datasets: DataFrame) -> DataFr
 
 
 def catalog_integrity_audit(accounts: DataFrame, datasets: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """One row per link check with its number of violations."""
-    account_ids = accounts.select(F.col("id").alias("user_id"))
-    dataset_ids = datasets.select("id")
-    versioned = cleaned.select(F.col("original_dataset_id").alias("id")).distinct()
-    checks = {
-        "dataset_without_owner": datasets.join(account_ids, "user_id", "left_anti"),
-        "dangling_parent": datasets.where(F.col("parent_dataset_id").isNotNull())
-        .join(dataset_ids.withColumnRenamed("id", "parent_dataset_id"), "parent_dataset_id", "left_anti"),
-        "prepared_without_parent": datasets.where((F.col("status") == "prepared")
-                                                  & F.col("parent_dataset_id").isNull()),
-        "original_with_parent": datasets.where((F.col("status") == "original")
-                                               & F.col("parent_dataset_id").isNotNull()),
-        "cleaned_not_marked_processed": datasets.where(~F.col("is_processed")).join(versioned, "id", "left_semi"),
-        "processed_without_version": datasets.where(F.col("is_processed")).join(versioned, "id", "left_anti"),
-        "version_without_dataset": cleaned.join(dataset_ids.withColumnRenamed("id", "original_dataset_id"),
-                                                "original_dataset_id", "left_anti"),
-        "report_shape_mismatch": cleaned.where(
-            _summary_text(F.col("cleaning_report")).isNotNull()
-            & ((F.get_json_object("cleaning_report", "$.summary.cleaned_rows").try_cast("bigint")
-                != F.col("rows").cast("bigint"))
-               | (F.get_json_object("cleaning_report", "$.summary.cleaned_columns").try_cast("bigint")
-                  != F.col("columns").cast("bigint")))),
-        "email_case_collision": accounts.withColumn("_e", F.lower("email"))
-        .join(accounts.groupBy(F.lower("email").alias("_e")).count().where(F.col("count") > 1), "_e",
-              "left_semi"),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
-             for name, df in checks.items()]
+    """One row per link check with its number of violations.
+
+    Datasets are scanned once: they are tagged by three joins against key
+    sets (account ids, dataset ids as parents, datasets with versions) and
+    all dataset checks are counted in one aggregate; cleaned versions and
+    accounts are likewise counted in one pass each.
+    """
+    account_ids = accounts.select(F.col("id").alias("user_id")).distinct().withColumn("_owner", F.lit(True))
+    parent_ids = datasets.select(F.col("id").alias("parent_dataset_id")).withColumn("_parent", F.lit(True))
+    versioned = (cleaned.select(F.col("original_dataset_id").alias("id")).distinct()
+                 .withColumn("_version", F.lit(True)))
+    tagged = (datasets.select("id", "user_id", "parent_dataset_id", "status", "is_processed")
+              .join(account_ids, "user_id", "left").join(parent_ids, "parent_dataset_id", "left")
+              .join(versioned, "id", "left"))
+
+    def has(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(False))
+
+    dataset_checks = tagged.agg(
+        F.count_if(~has("_owner")).alias("dataset_without_owner"),
+        F.count_if(F.col("parent_dataset_id").isNotNull() & ~has("_parent")).alias("dangling_parent"),
+        F.count_if((F.col("status") == "prepared") & F.col("parent_dataset_id").isNull())
+        .alias("prepared_without_parent"),
+        F.count_if((F.col("status") == "original") & F.col("parent_dataset_id").isNotNull())
+        .alias("original_with_parent"),
+        F.count_if(has("_version") & ~F.col("is_processed")).alias("cleaned_not_marked_processed"),
+        F.count_if(F.col("is_processed") & ~has("_version")).alias("processed_without_version"))
+    known = datasets.select(F.col("id").alias("original_dataset_id")).withColumn("_known", F.lit(True))
+    report = F.col("cleaning_report")
+    mismatch = (_summary_text(report).isNotNull()
+                & ((F.get_json_object(report, "$.summary.cleaned_rows").try_cast("bigint") != F.col("rows").cast("bigint"))
+                   | (F.get_json_object(report, "$.summary.cleaned_columns").try_cast("bigint")
+                      != F.col("columns").cast("bigint"))))
+    version_checks = (cleaned.join(known, "original_dataset_id", "left")
+                      .agg(F.count_if(~has("_known")).alias("version_without_dataset"),
+                           F.count_if(F.coalesce(mismatch, F.lit(False))).alias("report_shape_mismatch")))
+    emails = accounts.groupBy(F.lower("email").alias("_e")).count()
+    account_checks = emails.agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0))
+                                .cast("bigint").alias("email_case_collision"))
+    checks = ["dataset_without_owner", "dangling_parent", "prepared_without_parent", "original_with_parent",
+              "cleaned_not_marked_processed", "processed_without_version", "version_without_dataset",
+              "report_shape_mismatch", "email_case_collision"]
+    parts = [frame.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check"),
+                                                      F.col(name).cast("bigint").alias("violations"))
+                                             for name in names])))
+             for frame, names in ((dataset_checks, checks[:6]), (version_checks, checks[6:8]),
+                                  (account_checks, checks[8:]))]
     return reduce(DataFrame.unionByName, parts)
 
 
