@@ -60,7 +60,7 @@ def binnable_columns(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str
     if cols is None:
         cols = [f.name for f in df.schema.fields
                 if f.name != order_by and is_numeric(f.dataType) and not is_derived(f.name)]
-    counts = stats.distinct_counts(df, {c: stats.clean_number(df, c) for c in cols})
+    counts = stats.capped_distinct_counts(df, {c: stats.clean_number(df, c) for c in cols}, min_distinct)
     return [c for c in cols if counts[c] > min_distinct]
 
 

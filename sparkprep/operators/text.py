@@ -40,7 +40,7 @@ def trim_text(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | Non
 
 def low_cardinality(df: DataFrame, cols: list[str], max_distinct: int = MAX_DISTINCT) -> dict[str, bool]:
     """Whether each column has at most ``max_distinct`` distinct trimmed values."""
-    counts = stats.distinct_counts(df, {c: unicode_trim(col(c)) for c in cols})
+    counts = stats.capped_distinct_counts(df, {c: unicode_trim(col(c)) for c in cols}, max_distinct)
     return {c: counts[c] <= max_distinct for c in cols}
 
 
