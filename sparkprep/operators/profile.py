@@ -54,7 +54,8 @@ def detect_types(df: DataFrame, order_by: str = ORDER_COLUMN) -> dict[str, str]:
         got.update({f"nn_{c}": r["nn"], f"bool_{c}": r["bool"], f"num_{c}": r["num"], f"date_{c}": r["date"]})
     for c in cols:
         got.setdefault(f"nn_{c}", 0)
-    distinct = stats.distinct_counts(df, {c: _as_text(df, c) for c in cols})
+    # Only "below 5% of the rows" matters here, so columns far above are not counted exactly.
+    distinct = stats.capped_distinct_counts(df, {c: _as_text(df, c) for c in cols}, max(1, rows // 20 + 1))
     kinds = {}
     for c in cols:
         nn = got[f"nn_{c}"]
