@@ -389,3 +389,18 @@ def test_summary_and_exports(spark, sf001):
     assert len(recs) == len(cases)
     first = json.loads(recs.sort_values("row_id")["json"].iloc[0])
     assert list(first) == list(cases.columns)
+
+
+def test_json_records_round_trip(spark, sf001):
+    import json
+    from sparkprep.jobs import pipelines
+    cases = load(sf001, "case_filings")
+    recs = pipelines.export_json_records(spark, sf001).toPandas().sort_values("row_id").reset_index(drop=True)
+    assert recs["row_id"].tolist() == cases["row_id"].tolist()
+    for (_, row), text in zip(cases.iterrows(), recs["json"]):
+        obj = json.loads(text)
+        assert list(obj) == list(cases.columns)
+        for c in cases.columns:
+            v = row[c]
+            want = None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+            assert same(want, obj[c]), (c, want, obj[c])
