@@ -84,13 +84,13 @@ def request_outcomes(spark: SparkSession, requests_path: str, datasets: DataFram
 
 
 def owner_activity_stream(spark: SparkSession, datasets_path: str, reports_path: str, accounts: DataFrame,
-                          work: str) -> DataFrame:
+                          work: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-account dataset and report counts kept current from two streams."""
-    ds = (with_event_time(file_stream(spark, datasets_path), "uploaded_at")
+    ds = (with_event_time(file_stream(spark, datasets_path, files_per_batch), "uploaded_at")
           .dropDuplicates(["id", "_event"])
           .groupBy("user_id").agg(F.count(F.lit(1)).alias("total_datasets"),
                                   F.count_if(F.col("is_processed")).alias("processed_datasets")))
-    rp = (with_event_time(file_stream(spark, reports_path), "created_at")
+    rp = (with_event_time(file_stream(spark, reports_path, files_per_batch), "created_at")
           .dropDuplicates(["id", "_event"])
           .groupBy("user_id").agg(F.count(F.lit(1)).alias("total_reports")))
     ds_out, rp_out = os.path.join(work, "datasets_by_owner"), os.path.join(work, "reports_by_owner")

@@ -199,3 +199,21 @@ def test_request_stream_counts_each_request_once_across_batches(spark, sf001):
     got = sj.request_outcomes(spark, folder, datasets, tempfile.mkdtemp(prefix="requests-work-"),
                               files_per_batch=1)
     assert_same(got, duck(sf001), STREAM_REQUEST_OUTCOMES_SQL)
+
+
+def test_owner_stream_restarts_without_double_counting(spark, sf001):
+    from compare import assert_same, duck
+    from sparkprep.jobs.catalog_sql import OWNER_ACTIVITY_SQL
+    folders = {}
+    for name in ("datasets", "reports"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        folders[name] = tempfile.mkdtemp(prefix=f"{name}-in-")
+        step = max(1, table.num_rows // 4)
+        for k, start in enumerate(range(0, table.num_rows, step)):
+            pq.write_table(table.slice(start, step), os.path.join(folders[name], f"part-{k}.parquet"))
+    accounts = spark.read.parquet(os.path.join(sf001, "accounts.parquet"))
+    work = tempfile.mkdtemp(prefix="owners-work-")
+    first = sj.owner_activity_stream(spark, folders["datasets"], folders["reports"], accounts, work, files_per_batch=1)
+    assert_same(first, duck(sf001), OWNER_ACTIVITY_SQL)
+    again = sj.owner_activity_stream(spark, folders["datasets"], folders["reports"], accounts, work, files_per_batch=1)
+    assert_same(again, duck(sf001), OWNER_ACTIVITY_SQL)
