@@ -217,3 +217,15 @@ def test_owner_stream_restarts_without_double_counting(spark, sf001):
     assert_same(first, duck(sf001), OWNER_ACTIVITY_SQL)
     again = sj.owner_activity_stream(spark, folders["datasets"], folders["reports"], accounts, work, files_per_batch=1)
     assert_same(again, duck(sf001), OWNER_ACTIVITY_SQL)
+
+
+def test_missing_count_stream_over_batches(spark, sf001):
+    from compare import assert_same, duck
+    from sparkprep.jobs.cleaning_sql import STREAM_MISSING_COUNTS_SQL
+    table = pq.read_table(os.path.join(sf001, "case_filings.parquet"))
+    folder = tempfile.mkdtemp(prefix="cases-in-")
+    step = max(1, table.num_rows // 4)
+    for k, start in enumerate(range(0, table.num_rows, step)):
+        pq.write_table(table.slice(start, step), os.path.join(folder, f"part-{k}.parquet"))
+    got = sj.missing_counts_stream(spark, folder, tempfile.mkdtemp(prefix="cases-work-"), files_per_batch=1)
+    assert_same(got, duck(sf001), STREAM_MISSING_COUNTS_SQL)
