@@ -19,6 +19,9 @@ from sparkprep.session import shared_dir
 
 KEY_HINTS = ("id", "code", "key", "number")
 
+# Largest head of the table checked by broadcast when looking for the first removed rows.
+MAX_HEAD_ROWS = 1_000_000
+
 
 def _value_columns(df: DataFrame, order_by: str) -> list[str]:
     return [c for c in df.columns if c != order_by]
@@ -55,7 +58,9 @@ def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_C
 
     Only the first K rows in key order are checked against the first row of
     their set (a broadcast of K rows, never a join of the whole table); K
-    grows fourfold until ``n`` removed rows are found or the table is exhausted.
+    grows fourfold until ``n`` removed rows are found or the table is
+    exhausted.  Past ``MAX_HEAD_ROWS`` the search falls back to a shuffle join
+    of all rows, so the broadcast side stays bounded.
     """
     cols = _value_columns(df, order_by)
     sets = firsts.where(F.col("_copies") > 1).select(*cols_of(cols), col(order_by).alias("_first"))
@@ -74,6 +79,11 @@ def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_C
         if k >= total:
             return [r[0] for r in hits]
         k *= 4
+        if k > MAX_HEAD_ROWS:
+            # Beyond this the head is no longer small enough to broadcast:
+            # join all rows to the first row of their set instead.
+            return [r[0] for r in removed_rows(df, order_by).select(order_by)
+                    .orderBy(order_by).limit(n).collect()]
 
 
 def duplicate_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,

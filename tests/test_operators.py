@@ -233,3 +233,11 @@ def test_capped_distinct_counts(spark):
     got = stats.capped_distinct_counts(df, {"a": F.col("a"), "b": F.col("b")}, limit=50)
     assert got["b"] == 51
     assert got["a"] > 50 * stats.SKETCH_MARGIN
+
+
+def test_first_removed_falls_back_past_the_head_limit(spark, monkeypatch):
+    rows = [(i, f"v{i}") for i in range(200)] + [(1000, "v5"), (1001, "v7")]
+    df = spark.createDataFrame(rows, "row_id long, s string")
+    monkeypatch.setattr(duplicates, "MAX_HEAD_ROWS", 8)
+    firsts = duplicates.first_rows(df)
+    assert duplicates.first_removed_keys(df, firsts, start=4) == [1000, 1001]
