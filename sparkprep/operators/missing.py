@@ -158,8 +158,9 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
     first_vals = stats.one_row(df, {c: F.min_by(col(c).cast("string"), F.when(col(c).isNotNull(), order))
                                     for c in cols})
 
-    # carry has one row per range (a count fixed above), so broadcasting it is safe.
-    joined = filled.join(F.broadcast(carry), "_bucket", "left")
+    # carry has one row per range; it grows with the table, so the join is
+    # left to adaptive execution, which broadcasts it only while it is small.
+    joined = filled.join(carry, "_bucket", "left")
     out = joined.withColumns({
         c: F.coalesce(col(c), F.col(f"_ff_{i}"), F.col(f"_carry_{i}"),
                       F.lit(first_vals[c]).cast(df.schema[c].dataType))
