@@ -5,13 +5,15 @@ Each query reads its whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.jobs import read_table
-from sparkprep.llm import html_text, mixing, quality, token_counts, url_filter
+from sparkprep.llm import decontaminate, html_text, jaccard_join, mixing, quality, suffix_dedup, token_counts, url_filter
 
 #: Scores from which on a document counts as good.
 GOOD_QUALITY = 0.3
@@ -37,6 +39,35 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", "lang", "topic", "tokens", "keep_probability", "kept")
 
 
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of byte strings that occur elsewhere too, and a digest of the rest."""
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, found in zip(texts, spans):
+            data, runs = suffix_dedup.encode(text), suffix_dedup.removed_runs(found)
+            kept = suffix_dedup.keep_unrepeated(data, runs)
+            out.append((len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    spans = suffix_dedup.repeated_spans(read_table(spark, data_dir, "documents"))
+    return spans.select("doc_id", digest("text", "spans").alias("r")).select("doc_id", "r.*")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in benchmark passages, and the items these come from."""
+    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "benchmark"), F.col("text"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", hits.alias("r"))
+    return found.select("doc_id", "r.n_words", "r.n_hit", F.size("r.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("r.items", ","), 256).alias("items_sha256"),
+                        (F.col("r.n_hit") > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of each document; the tokenizer folder defaults to the one TOKENIZER_DIR names."""
     documents = read_table(spark, data_dir, "documents")

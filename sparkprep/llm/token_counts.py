@@ -15,6 +15,7 @@ import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,18 +23,26 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: White space as the tokenizer's split pattern has it, which differs from Python's.
-WHITE = "\t-\r \x85\xa0  -     　"
-#: A word with the blank before it, or white space up to that blank.
-PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-
-#: Pieces in the broadcast table; frequent pieces that each task reports for it.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: A Latin word with the blank before it; else what stands up to the next white space; else white space up to a
+#: word's blank.  The tokenizer never joins text across the ends of these pieces.
+PIECE = re.compile(rf" ?[{LATIN}]+(?![^{WHITE}\x00-@\[-`{{-\x7f])| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+WORD = re.compile(rf" ?[{LATIN}]+")
+
+#: The character that stands for each byte in a byte-level vocabulary: itself if it is printable, else the next
+#: unused one from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+#: Pieces in the broadcast table; frequent words that each task reports for it.
 TABLE_PIECES, TASK_PIECES = 50_000, 5_000
 #: Pieces that a worker remembers before it starts over, and the longest piece worth remembering.
-CACHE_PIECES, CACHE_LENGTH = 400_000, 64
+CACHE_PIECES, CACHE_LENGTH = 1_000_000, 64
 
 
 def frequent_pieces(documents: DataFrame, text: str = "text", size: int = TABLE_PIECES) -> list[str]:
-    """The pieces that occur most, from the TASK_PIECES most frequent ones of each task.
+    """The words that occur most, from the TASK_PIECES most frequent ones of each task.
 
     The list only decides which lengths are known beforehand; counts are exact with any list.
     """
@@ -41,19 +50,36 @@ def frequent_pieces(documents: DataFrame, text: str = "text", size: int = TABLE_
         seen: Counter[str] = Counter()
         for batch in batches:
             for value in batch["text"]:
-                seen.update(PIECE.findall(value or ""))
-            if len(seen) > 40 * TASK_PIECES:
-                seen = Counter({k: n for k, n in heapq.nlargest(20 * TASK_PIECES, seen.items(), key=lambda x: x[1])
-                                if len(k) <= CACHE_LENGTH})
-        top = [x for x in heapq.nlargest(TASK_PIECES, seen.items(), key=lambda x: x[1]) if len(x[0]) <= CACHE_LENGTH]
-        yield pd.DataFrame(top, columns=["piece", "n"])
+                seen.update((value or "").split(" "))
+            if len(seen) > 100 * TASK_PIECES:
+                seen = Counter(dict(heapq.nlargest(20 * TASK_PIECES, seen.items(), key=itemgetter(1))))
+        top = heapq.nlargest(TASK_PIECES, seen.items(), key=itemgetter(1))
+        yield pd.DataFrame([(" " + word, n) for word, n in top if WORD.fullmatch(word) and len(word) < CACHE_LENGTH],
+                           columns=["piece", "n"])
 
     counts = documents.select(F.col(text).alias("text")).mapInPandas(count, "piece string, n long")
     rows = counts.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size).collect()
     return [r["piece"] for r in rows]
 
 
-class PieceCounter:
+class PieceLengths(dict[str, int]):
+    """Tokens of each piece seen so far; a missing piece is encoded and remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int]):
+        super().__init__(frequent)
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> int:
+        if WORD.fullmatch(piece):  # a single word needs no splitting, only merging of its bytes
+            n = len(self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
+        else:
+            n = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        if len(piece) <= CACHE_LENGTH:
+            self[piece] = n
+        return n
+
+
+class TokenCounter:
     """Counts tokens of texts; holds the frequent table and the cache of one worker."""
 
     def __init__(self, tokenizer_json: str, frequent: dict[str, int]):
@@ -62,29 +88,16 @@ class PieceCounter:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.frequent = frequent
-        self.lengths = dict(frequent)
-
-    def encode(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.lengths = PieceLengths(self.tokenizer, frequent)
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
         if any(s in text for s in self.special):
-            return self.encode([text])[0]
-        pieces = PIECE.findall(text)
-        try:
-            return sum(map(self.lengths.__getitem__, pieces))
-        except KeyError:
-            pass
-        known = self.lengths
-        missing = list({p for p in pieces if p not in known})
-        found = dict(zip(missing, self.encode(missing)))
-        total = sum(known[p] if p in known else found[p] for p in pieces)
-        if len(known) > CACHE_PIECES:
-            self.lengths = dict(self.frequent)
-        self.lengths.update((p, n) for p, n in found.items() if len(p) <= CACHE_LENGTH)
-        return total
+            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self.lengths) > CACHE_PIECES:
+            self.lengths = PieceLengths(self.tokenizer, self.frequent)
+        return sum(map(self.lengths.__getitem__, PIECE.findall(text)))
 
 
 def token_counter(documents: DataFrame, tokenizer_path: str, text: str = "text") -> Column:
@@ -94,16 +107,15 @@ def token_counter(documents: DataFrame, tokenizer_path: str, text: str = "text")
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    pieces = [p for p in frequent_pieces(documents, text) if "\0" not in p]
-    lengths = zip(pieces, PieceCounter(tokenizer_json, {}).encode(pieces))
-    short = {p: n for p, n in lengths if n < 256}
+    counter = TokenCounter(tokenizer_json, {})
+    lengths = {p: counter.count(p) for p in frequent_pieces(documents, text)}
     # Compact on its way: one string and one byte for each of at most TABLE_PIECES pieces.
-    table = documents.sparkSession.sparkContext.broadcast((tokenizer_json, "\0".join(short), bytes(short.values())))
+    table = documents.sparkSession.sparkContext.broadcast((tokenizer_json, " ".join(w[1:] for w in lengths), bytes(lengths.values())))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model, joined, known = table.value
-        counter = PieceCounter(model, dict(zip(joined.split("\0"), known)) if known else {})
+        model, words, known = table.value
+        counter = TokenCounter(model, {" " + w: n for w, n in zip(words.split(" "), known)})
         for batch in batches:
             yield pd.Series([counter.count(t) for t in batch], dtype="int64")
 
