@@ -50,8 +50,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
             out.append((len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    spans = suffix_dedup.repeated_spans(read_table(spark, data_dir, "documents"))
-    return spans.select("doc_id", digest("text", "spans").alias("r")).select("doc_id", "r.*")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return documents.join(suffix_dedup.repeated_spans(documents), "doc_id", "left").select("doc_id", digest("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,7 +217,7 @@ def search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``documents``' doc_id and text with ``spans``: runs of starts of repeated windows, null if there are none."""
+    """(doc_id, spans) of ``documents`` (doc_id, text) with repeated windows; spans are runs [first, last) of their starts."""
     texts = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     span = F.collect_list(F.struct("first", "last"))
@@ -228,9 +228,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     # In order of doc_id, so that a repeated task finds the same copies in the same batches.
     windows = texts.join(runs, "doc_id", "left").sortWithinPartitions("doc_id").mapInPandas(
         cut_windows, f"anchor long, doc_id {id_type}, first long, windows binary, repeated boolean, n long")
-    spans = (windows.repartition("anchor").mapInPandas(search_shard, f"doc_id {id_type}, first long, last long")
-             .groupBy("doc_id").agg(span.alias("spans")))
-    return texts.join(spans, "doc_id", "left")
+    return (windows.repartition("anchor").mapInPandas(search_shard, f"doc_id {id_type}, first long, last long")
+            .groupBy("doc_id").agg(span.alias("spans")))
 
 
 def removed_runs(spans: list[dict[str, int]] | None) -> list[tuple[int, int]]:
@@ -274,6 +273,6 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    spans = repeated_spans(documents).select("doc_id", "spans")
-    return (documents.join(spans, "doc_id", "left").withColumn(text, unrepeated(text, "spans"))
+    spans = repeated_spans(documents.withColumn("text", F.col(text))).withColumnRenamed("spans", "_spans")
+    return (documents.join(spans, "doc_id", "left").withColumn(text, unrepeated(text, "_spans"))
             .select(*documents.columns))
