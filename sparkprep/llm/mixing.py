@@ -26,32 +26,33 @@ TEMPERATURE = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: Raking ends when no category is off its target by more than this share of it, or after so many sweeps.
 TOLERANCE, SWEEPS = 0.01, 12
 
-#: Terms, in lower case, that speak for a topic; a text without any is "general".
+#: Terms that speak for a topic, as written; a text without any is "general".
 TOPIC_TERMS = {
-    "legal": ("license", "copyright", "warranty", "all rights reserved", "licence", "lizenz", "licencia"),
-    "contact": ("@", "phone", "tel.", "street", "+1", "+49"),
-    "markup": ("http", "</", "{", "();", "=="),
-    "promotion": ("!!", "$$", "%%", "click here", "free "),
+    "legal": ("license", "License", "LICENSE", "copyright", "Copyright", "warranty"),
+    "contact": ("@", "phone", "street", "Street"),
+    "markup": ("http", "</", "{"),
+    "promotion": ("!!", "$$", "%%", "click here"),
 }
+#: Bytes of text to a token, as a rule of thumb.
+TOKEN_BYTES = 4
 
 
 def topic_of(text: Column, terms: dict[str, tuple[str, ...]] = TOPIC_TERMS) -> Column:
     """The topic whose terms take up most of the text; the earlier one in ``terms`` if two are even."""
-    lower = F.lower(F.coalesce(text, F.lit("")))
-    covered = {}
-    for topic, words in terms.items():
-        gone = [F.length(lower) - F.length(F.replace(lower, F.lit(w))) for w in words]
-        covered[topic] = sum(gone[1:], gone[0])
-    most = F.greatest(*covered.values(), F.lit(0))
-    choice = F.when(most == 0, F.lit("general"))
-    for topic, n in covered.items():
-        choice = choice.when(n == most, F.lit(topic))
-    return choice
+    def candidate(covered: Column, rank: int, topic: str) -> Column:
+        return F.struct(covered.alias("covered"), F.lit(rank).alias("rank"), F.lit(topic).alias("topic"))
+
+    text = F.coalesce(text, F.lit(""))
+    found = [candidate(F.lit(0), 1, "general")]
+    for rank, (topic, words) in enumerate(terms.items()):
+        gone = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(w))) for w in words]
+        found.append(candidate(sum(gone[1:], gone[0]), -rank, topic))
+    return F.array_max(F.array(*found))["topic"]
 
 
 def token_weight(text: Column) -> Column:
-    """Words of the text, as a weight that needs no tokenizer."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Tokens of the text as estimated from its bytes, at least one if there are any."""
+    return F.coalesce(F.ceil(F.octet_length(text) / TOKEN_BYTES), F.lit(0)).cast("long")
 
 
 def tempered_targets(cells: DataFrame, axis: str, exponent: float) -> DataFrame:
