@@ -87,10 +87,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 def keep_multiplier(cells: DataFrame, total: float, keep_share: float) -> float:
     """The factor on target weights at which probabilities, cut at 1, keep ``keep_share`` of all tokens."""
     steps = [keep_share * 1.2**k for k in range(64)]
-    kept = cells.agg(*[F.sum(F.least(F.col("tokens"), F.col("weight") * (c * total))) for c in steps]).first()
+    sums = cells.agg(*[F.sum(F.least(F.col("tokens"), F.col("weight") * (c * total))) for c in steps]).first()
+    kept = [n or 0.0 for n in sums]
     wanted = keep_share * total
     for k in range(1, len(steps)):
-        if (kept[k] or 0) >= wanted:
+        if kept[k] >= wanted:
             below, above = kept[k - 1], kept[k]
             return steps[k - 1] + (steps[k] - steps[k - 1]) * max(0.0, wanted - below) / max(above - below, 1e-12)
     return steps[-1]
@@ -113,8 +114,8 @@ def mix_documents(documents: DataFrame, keep_share: float = KEEP_SHARE, temperat
     targets = {f"_{axis}": tempered_targets(cells, f"_{axis}", exponent) for axis, exponent in temperature.items()}
     fitted = rake(cells, targets)
     multiplier = keep_multiplier(fitted, total, keep_share)
-    rates = fitted.select(*axes, F.least(F.lit(1.0), F.col("weight") * (multiplier * total) / F.col("tokens")).alias("rate"))
+    rates = fitted.select(*axes, F.least(F.lit(1.0), F.col("weight") * (multiplier * total) / F.col("tokens")).alias("_rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("rate"))
+    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("_rate"))
     return (keyed.join(rates, list(axes), "left").withColumn("keep_probability", probability)
-            .withColumn("kept", chance < F.col("keep_probability")).drop(*axes, "rate"))
+            .withColumn("kept", chance < F.col("keep_probability")).drop(*axes, "_rate"))

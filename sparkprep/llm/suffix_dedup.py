@@ -273,6 +273,6 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    spans = repeated_spans(documents.withColumn("text", F.col(text))).withColumnRenamed("spans", "_spans")
-    return (documents.join(spans, "doc_id", "left").withColumn(text, unrepeated(text, "_spans"))
-            .select(*documents.columns))
+    spans = repeated_spans(documents.select("doc_id", F.col(text).alias("text")))
+    kept = unrepeated(documents[text], spans["spans"]).alias(text)
+    return documents.join(spans, "doc_id", "left").select(*[kept if c == text else documents[c] for c in documents.columns])

@@ -100,6 +100,6 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], url: str = "url", default
     # URLs with a rule join nothing; their tokens stay null so that they don't gather on one key.
     own = F.when(F.col("rule").isNull(), tokens)
     return (ruled.withColumn("_tokens", own)
-            .join(matched.withColumnRenamed("tokens", "_matched"), F.col("_tokens") == F.col("_matched"), "left")
-            .withColumn("verdict", F.coalesce(verdict_of[F.col("rule")], "mined", F.lit(default)))
-            .drop("_tokens", "_matched", "mined"))
+            .join(matched.select(F.col("tokens").alias("_matched"), F.col("mined").alias("_mined")), F.col("_tokens") == F.col("_matched"), "left")
+            .withColumn("verdict", F.coalesce(verdict_of[F.col("rule")], "_mined", F.lit(default)))
+            .drop("_tokens", "_matched", "_mined"))
