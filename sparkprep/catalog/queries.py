@@ -60,10 +60,9 @@ def _all_terms(terms: list[str], fields: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [any_field(t) for t in terms], F.lit(True))
 
 
-def search_datasets(datasets: DataFrame, accounts: DataFrame, terms: list[str], processed: bool | None,
-                    since: str | None, until: str | None) -> DataFrame:
-    """Datasets matching every term in file name or owner e-mail, within the
-    upload window and processed flag, newest first."""
+def matching_datasets(datasets: DataFrame, accounts: DataFrame, terms: list[str], processed: bool | None,
+                      since: str | None, until: str | None) -> DataFrame:
+    """Datasets matching every term in file name or owner e-mail, within the upload window and processed flag."""
     ds = datasets
     if processed is not None:
         ds = ds.where(F.col("is_processed") == F.lit(processed))
@@ -74,8 +73,12 @@ def search_datasets(datasets: DataFrame, accounts: DataFrame, terms: list[str],
     owners = accounts.select(F.col("id").alias("user_id"), "email")
     joined = ds.join(owners, "user_id", "left")
     hits = joined.where(_all_terms(terms, [F.col("file_name"), F.col("email")]))
-    hits = hits.select("id", "file_name", "email", "uploaded_at", "is_processed")
-    return with_position(hits, [], [("uploaded_at", True), ("id", True)])
+    return hits.select("id", "file_name", "email", "uploaded_at", "is_processed")
+
+
+def search_datasets(datasets: DataFrame, accounts: DataFrame, **search) -> DataFrame:
+    """The datasets that :func:`matching_datasets` finds, newest first."""
+    return with_position(matching_datasets(datasets, accounts, **search), [], [("uploaded_at", True), ("id", True)])
 
 
 def search_reports(reports: DataFrame, accounts: DataFrame, term: str, since: str | None,

@@ -33,31 +33,17 @@ def is_boolean(dt: T.DataType) -> bool:
     return isinstance(dt, T.BooleanType)
 
 
-def columns_where(df: DataFrame, pred, exclude=(ORDER_COLUMN,)) -> list[str]:
-    """Names of top-level columns whose type satisfies ``pred``, in table order."""
-    skip = set(exclude or ())
-    return [f.name for f in df.schema.fields if f.name not in skip and pred(f.dataType)]
-
-
-def numeric_columns(df: DataFrame, exclude=(ORDER_COLUMN,)) -> list[str]:
-    return columns_where(df, is_numeric, exclude)
-
-
-def text_columns(df: DataFrame, exclude=(ORDER_COLUMN,)) -> list[str]:
-    return columns_where(df, is_text, exclude)
-
-
-def timestamp_columns(df: DataFrame, exclude=(ORDER_COLUMN,)) -> list[str]:
-    return columns_where(df, is_timestamp, exclude)
-
-
-def datetime_columns(df: DataFrame, exclude=(ORDER_COLUMN,)) -> list[str]:
-    return columns_where(df, is_datetime, exclude)
-
-
-def data_columns(df: DataFrame, exclude=(ORDER_COLUMN,)) -> list[str]:
-    skip = set(exclude or ())
-    return [c for c in df.columns if c not in skip]
+def append_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add columns without replacing any: a name that is taken gets ``_2``, ``_3``, ..."""
+    taken, named = {c.lower() for c in df.columns}, {}
+    for name, expr in exprs.items():
+        new, k = name, 1
+        while new.lower() in taken:
+            k += 1
+            new = f"{name}_{k}"
+        taken.add(new.lower())
+        named[new] = expr
+    return df.withColumns(named) if named else df
 
 
 def is_derived(name: str) -> bool:
@@ -72,11 +58,6 @@ def type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def q(name: str) -> str:
-    """Quote a column name for use inside a SQL expression string."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def col(name: str) -> Column:
     """A top-level column by its exact name, even one holding dots or spaces."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -31,9 +31,9 @@ def double_text(c: Column) -> Column:
 
 def timestamp_text(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` only when there are fractional seconds."""
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(c, "SSSSSS")
-    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+    # Formatting functions would shift a time without zone that the session's zone skips; a cast doesn't.
+    text = c.cast("timestamp_ntz").cast("string")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def display_text(c: Column, type_name: str) -> Column:

@@ -71,7 +71,7 @@ def parse_layout(c: Column, layout: str) -> Column:
 
 
 _MONTHS = "|".join(MONTH_NAMES)
-_ISO_T = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+_ISO_T = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 _ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 _DAY_MONTH_YEAR = rf"(?i)^[0-9]{{1,2}} ({_MONTHS}) [0-9]{{4}}$"
 _MONTH_DAY_YEAR = rf"(?i)^({_MONTHS}) [0-9]{{1,2}},? [0-9]{{4}}$"
@@ -85,7 +85,7 @@ def is_date_like(c: Column) -> Column:
     with an English month name ('5 March 2024', 'March 5, 2024'), any case.
     """
     checks = [F.when(c.rlike(shape), F.try_to_date(c, pattern)) for _, shape, pattern in DATE_LAYOUTS]
-    checks.append(F.when(c.rlike(_ISO_T), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm[:ss]")).cast("date")))
+    checks.append(F.when(c.rlike(_ISO_T), F.try_to_timestamp(F.upper(c), F.lit("yyyy-MM-dd'T'HH:mm[:ss]")).cast("date")))
     checks.append(F.when(c.rlike(_ISO_SPACE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm[:ss]")).cast("date")))
     checks.append(F.when(c.rlike(_DAY_MONTH_YEAR), F.try_to_date(c, "d MMMM yyyy")))
     checks.append(F.when(c.rlike(_MONTH_DAY_YEAR),

@@ -41,18 +41,12 @@ def title_case(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
 
 
-_NON_NAME = re.compile(r"[^\w\s]", re.UNICODE)
-_SPACES = re.compile(r"\s+", re.UNICODE)
-_UNDERSCORES = re.compile(r"_+")
+_NAME_WORDS = re.compile(r"[^\W_]+")
 
 
 def tidy_name(name: str) -> str:
     """Lower-case snake form of one header; may return the empty string."""
-    out = name.lower()
-    out = _NON_NAME.sub("_", out)
-    out = _SPACES.sub("_", out)
-    out = _UNDERSCORES.sub("_", out)
-    return out.strip("_")
+    return "_".join(_NAME_WORDS.findall(name.lower()))
 
 
 def tidy_names(names: list[str]) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkprep.jobs import read_table
 from sparkprep.jobs.landing import ingest_folder
 from sparkprep.plans import batch, pipeline
-from sparkprep.session import new_work_dir
+from sparkprep.session import new_work_dir, read_finished, write_once
 from sparkprep.sources import export
 
 
@@ -49,18 +49,17 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("value").alias("json"))
 
 
-def clean_all_pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_all_pending_datasets(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Register accepted uploads, clean every pending dataset whose upload is
     available, write cleaned files, versions and new catalog snapshots; returns
-    the new version rows."""
-    out = new_work_dir(spark, "clean-pending")
+    the new version rows.  Give ``run`` the same name again to go on after a stop."""
+    out = new_work_dir(spark, "clean-pending", run)
     ingest_folder(spark, read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "datasets"),
                   f"{out}/ingest")
-    catalog = spark.read.parquet(f"{out}/ingest/catalog")
-    cells = spark.read.parquet(f"{out}/ingest/cells")
+    catalog, cells = (read_finished(spark, f"{out}/ingest/{name}") for name in ("catalog", "cells"))
     cleaned = read_table(spark, data_dir, "cleaned_datasets")
-    versions = batch.clean_pending(spark, catalog, cells, cleaned, out)
-    versions.write.parquet(f"{out}/new_versions")
-    versions = spark.read.parquet(f"{out}/new_versions")
+    versions = read_finished(spark, f"{out}/new_versions")
+    if versions is None:
+        versions = write_once(batch.clean_pending(spark, catalog, cells, cleaned, out), f"{out}/new_versions")
     batch.write_snapshots(catalog, cleaned, versions, out)
     return versions

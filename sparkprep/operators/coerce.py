@@ -63,7 +63,8 @@ def _numeric_scores(df: DataFrame, exprs: dict[str, Column]) -> dict[str, dict]:
     for c, e in exprs.items():
         aggs[f"nn_{c}"] = F.count(e)
         aggs[f"ok_{c}"] = F.count_if(is_decimal(e))
-        aggs[f"int_{c}"] = F.count_if(is_integer_literal(e))
+        # Integers beyond bigint count as decimals, so that none is lost.
+        aggs[f"int_{c}"] = F.count_if(is_integer_literal(e) & unicode_trim(e).try_cast("bigint").isNotNull())
     got = stats.one_row(df, aggs)
     rows = got["__rows"]
     return {c: {"rows": rows, "non_null": got[f"nn_{c}"], "parsed": got[f"ok_{c}"],

@@ -8,8 +8,6 @@ before the shuffle rather than landing in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from sparkprep.session import shared_dir
 
 KEY_HINTS = ("id", "code", "key", "number")
 
-# Largest head of the table checked by broadcast when looking for the first removed rows.
-MAX_HEAD_ROWS = 1_000_000
-
 
 def _value_columns(df: DataFrame, order_by: str) -> list[str]:
     return [c for c in df.columns if c != order_by]
@@ -38,52 +33,10 @@ def drop_duplicate_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFram
     return first_rows(df, order_by).select(*cols_of(df.columns))
 
 
-def removed_rows(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
-    """The rows that de-duplication drops (all but the first of each set).
-
-    Joins the rows back to the first row of their set, null-safe on every
-    column; only sets with copies take part, which keeps the build side small.
-    """
-    cols = _value_columns(df, order_by)
-    firsts = first_rows(df, order_by).where(F.col("_copies") > 1).withColumnRenamed(order_by, "_first")
-    right = firsts.select(*[col(c).alias(f"_r_{i}") for i, c in enumerate(cols)], "_first")
-    cond = reduce(lambda a, b: a & b, [col(c).eqNullSafe(F.col(f"_r_{i}")) for i, c in enumerate(cols)])
-    return (df.join(right, cond, "inner").where(col(order_by) != F.col("_first"))
-            .select(*cols_of(df.columns)))
-
-
-def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10,
-                       start: int = 1_024) -> list:
-    """The ``n`` smallest keys among rows that de-duplication removes.
-
-    Only the first K rows in key order are checked against the first row of
-    their set (a broadcast of K rows, never a join of the whole table); K
-    grows fourfold until ``n`` removed rows are found or the table is
-    exhausted.  Past ``MAX_HEAD_ROWS`` the search falls back to a shuffle join
-    of all rows, so the broadcast side stays bounded.
-    """
-    cols = _value_columns(df, order_by)
-    sets = firsts.where(F.col("_copies") > 1).select(*cols_of(cols), col(order_by).alias("_first"))
-    total = None
-    k = start
-    while True:
-        head = df.orderBy(order_by).limit(k)
-        left = head.select(*[col(c).alias(f"_h{i}") for i, c in enumerate(cols)], col(order_by).alias("_key"))
-        cond = reduce(lambda a, b: a & b, [F.col(f"_h{i}").eqNullSafe(col(c)) for i, c in enumerate(cols)])
-        # k rows at most: bounded by construction, so broadcasting is safe.
-        hits = (sets.join(F.broadcast(left), cond).where(F.col("_key") != F.col("_first"))
-                .select("_key").orderBy("_key").limit(n).collect())
-        if len(hits) >= n:
-            return [r[0] for r in hits]
-        total = df.count() if total is None else total
-        if k >= total:
-            return [r[0] for r in hits]
-        k *= 4
-        if k > MAX_HEAD_ROWS:
-            # Beyond this the head is no longer small enough to broadcast:
-            # join all rows to the first row of their set instead.
-            return [r[0] for r in removed_rows(df, order_by).select(order_by)
-                    .orderBy(order_by).limit(n).collect()]
+def first_removed_keys(df: DataFrame, firsts: DataFrame, order_by: str = ORDER_COLUMN, n: int = 10) -> list:
+    """The ``n`` smallest keys among rows that de-duplication removes: those that are no set's first row."""
+    removed = df.select(col(order_by)).join(firsts.select(col(order_by)), order_by, "left_anti")
+    return [r[0] for r in removed.orderBy(order_by).limit(n).collect()]
 
 
 def duplicate_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import ORDER_COLUMN, col, is_derived, is_numeric, is_timestamp
+from sparkprep.functions.columns import ORDER_COLUMN, append_columns, col, is_derived, is_numeric, is_timestamp
 from sparkprep.operators import stats
 
 LABELS = ["Very Low", "Low", "Medium", "High", "Very High"]
@@ -34,7 +34,7 @@ def date_parts(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     out = {}
     for c in _stamp_cols(df, order_by, cols):
         out.update(date_part_columns(c))
-    return df.withColumns(out) if out else df
+    return append_columns(df, out)
 
 
 def floor_days(a: Column, b: Column) -> Column:
@@ -51,7 +51,7 @@ def days_between(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     for i, a in enumerate(stamps):
         for b in stamps[i + 1:]:
             out[f"days_between_{a}_{b}"] = floor_days(col(a), col(b))
-    return df.withColumns(out) if out else df
+    return append_columns(df, out)
 
 
 def binnable_columns(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
@@ -84,7 +84,7 @@ def quantile_bins(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     if edges is None:
         edges = quintile_edges(df, binnable_columns(df, order_by, cols))
     out = {f"{c}_category": label_expr(stats.clean_number(df, c), e) for c, e in edges.items()}
-    return df.withColumns(out) if out else df
+    return append_columns(df, out)
 
 
 def _two_places(x: float) -> str:

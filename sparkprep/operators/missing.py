@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, col, cols_of, is_boolean, is_numeric,
+from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, append_columns, col, cols_of, is_boolean, is_numeric,
                                          is_text, is_timestamp)
 from sparkprep.operators import stats
 
@@ -59,7 +59,7 @@ def missing_counts(df: DataFrame, cols: list[str]) -> tuple[int, dict[str, int]]
 
 def flag_columns(df: DataFrame, with_gaps: list[str]) -> DataFrame:
     """Append '<col>_was_missing' for each listed column, in the given order."""
-    return df.withColumns({f"{c}{FLAG_SUFFIX}": is_missing(df, c) for c in with_gaps})
+    return append_columns(df, {f"{c}{FLAG_SUFFIX}": is_missing(df, c) for c in with_gaps})
 
 
 def flag_missing(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:

@@ -73,6 +73,17 @@ def cap_outliers(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     return df.withColumns(out) if out else df
 
 
+def cap_where_needed(df: DataFrame, order_by: str = ORDER_COLUMN) -> tuple[DataFrame, dict[str, dict]]:
+    """Clamp only columns with values outside their fences, so that others keep their type.
+
+    Also returns, for each clamped column, its fences and the ``count`` of values outside.
+    """
+    bounds = fences(df, order_by)
+    outside = _outside_counts(df, bounds)
+    capped = {c: {"count": outside[c], **b} for c, b in bounds.items() if outside[c]}
+    return cap_outliers(df, order_by, list(capped), bounds=capped), capped
+
+
 def approx_outlier_fences(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,
                           cols: list[str] | None = None, k: float = 1.5,
                           accuracy: int = 10_000) -> DataFrame:

@@ -1,58 +1,37 @@
 """Positions (1, 2, 3, ...) in a sort order, without a one-task window.
 
 A window partitioned only by a hot key, or not partitioned at all, sorts all
-of that key's rows in one task.  Here rows are first cut into contiguous
-ranges of the leading sort key (edges from a quantile sketch), positions are
-numbered inside each (group, range), and each range is shifted by the rows of
-the ranges before it in its group, taken from a small per-(group, range)
-count table.
+of that key's rows in one task.  Here the table is range-partitioned on the
+full sort key, which works for keys of any type, and saved.  Rows are numbered
+within each partition, and each partition is shifted by the rows of its group
+in the partitions before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import col
+from sparkprep.functions.columns import col, cols_of
+from sparkprep.session import shared_dir
 
-ROWS_PER_RANGE = 1_000_000
 
-
-def _sort_col(name: str, descending: bool) -> Column:
-    return col(name).desc() if descending else col(name).asc()
-
-
-def with_position(df: DataFrame, group_cols: list[str], order: list[tuple[str, bool]],
-                  name: str = "position", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def with_position(df: DataFrame, group_cols: list[str], order: list[tuple[str, bool]], name: str = "position") -> DataFrame:
     """Append ``name``: the row's 1-based place within its group in ``order``
     (a list of ``(column, descending)``).  The order must be total (end it with
     a unique key) for positions to be deterministic."""
-    sort = [_sort_col(c, d) for c, d in order]
-    lead, lead_desc = order[0]
-    n = df.count()
-    ranges = max(1, -(-n // rows_per_range))
-    if ranges == 1:
-        w = Window.partitionBy(*group_cols).orderBy(*sort) if group_cols else Window.orderBy(*sort)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-
-    probs = [i / ranges for i in range(1, ranges)]
-    key_type = df.schema[lead].dataType.simpleString()
-    # Edges travel as text so that no time zone can shift timestamp keys.
-    edges_text = df.agg(F.percentile_approx(col(lead), probs, 10_000).cast("array<string>")).first()[0]
-    # Sketch quantiles come back ascending; repeats are dropped keeping that order.
-    edge_values = list(dict.fromkeys(edges_text))
-    edges = F.array(*[F.lit(e).cast(key_type) for e in edge_values])
-    key = col(lead)
-    rng = F.size(F.filter(edges, lambda e: e < key))
-    if lead_desc:
-        rng = F.lit(len(edge_values)) - rng
-    work = df.withColumn("_range", rng)
-    counts = work.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*group_cols).orderBy("_range") if group_cols else Window.orderBy("_range"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    inner = Window.partitionBy(*group_cols, "_range").orderBy(*sort)
-    return (work.withColumn("_pos", F.row_number().over(inner))
-            .join(offsets.drop("_n"), [*group_cols, "_range"])
-            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
-            .drop("_range", "_pos", "_offset"))
+    shared_dir(df.sparkSession)
+    groups = cols_of(group_cols)
+    sort = [col(c).desc() if descending else col(c).asc() for c, descending in order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *groups, *sort).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[g.alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same &= g.eqNullSafe(F.col(f"_g{i}"))
+    place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*sort))
+    return (ranged.withColumn("_place", place).join(offsets, same)
+            .select(*cols_of(df.columns), (F.col("_offset") + F.col("_place")).cast("bigint").alias(name)))

@@ -3,9 +3,9 @@
 * ``exact_quantiles``: linearly interpolated quantiles (pandas' default) without
   Spark's ``percentile``, which merges every distinct value of a column into
   one buffer in one task.  A mergeable sketch (``percentile_approx``) brackets
-  each wanted rank, one counting pass proves the bracket, bounded histogram
-  passes narrow it while it holds too many rows, and only the few values
-  inside the final bracket are brought back, after their number is checked.
+  each wanted rank, one counting pass proves the bracket, and histogram passes
+  narrow it until it holds a single value.  Only counts per bucket reach the
+  driver.
 * ``most_frequent``: one ``min_by`` aggregate per column after a
   ``(column, value)`` count, so a hot value is combined map-side.
 * ``distinct_counts``: unpivot then group by ``(column, value)``; avoids the
@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 
 from sparkprep.functions.columns import col
 
-# Largest number of (value, count) pairs brought to the driver per call.
-MAX_CANDIDATES = 200_000
 # Sketch accuracy for the first bracket (rank error about n / accuracy).
 SKETCH_ACCURACY = 10_000
 # Buckets per refinement pass.
@@ -50,12 +48,13 @@ def one_row(df: DataFrame, exprs: dict[str, Column]) -> dict:
 
 def long_form(df: DataFrame, parts: list[Column]) -> DataFrame:
     """Rows of (t, v) from a list of nullable struct(t, v) expressions."""
+    if not parts:
+        return df.select(F.lit(0).alias("k"), F.lit("").alias("v")).limit(0)
     wrapped = [F.struct(p.alias("x")) for p in parts]
     return df.select(F.inline(F.array(*wrapped))).where(F.col("x").isNotNull()).select("x.*")
 
 
-def exact_quantiles(df: DataFrame, probs: dict[str, list[float]],
-                    max_candidates: int = MAX_CANDIDATES) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, list[float | None]]:
     """Exact quantiles per numeric column with linear interpolation.
 
     The p-quantile of n sorted values sits at zero-based position p*(n-1),
@@ -79,108 +78,51 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]],
         stats_exprs[f"ap{i}"] = F.percentile_approx(vals[c], bracket_ps, SKETCH_ACCURACY)
     st = one_row(df, stats_exprs)
 
-    # One target per (column, p) that has values.
-    targets = []
-    result: dict[str, list[float | None]] = {c: [None] * len(probs[c]) for c in cols}
+    # One target per wanted rank: the two neighbours of each quantile are followed on their own.
+    targets = {}
     for i, c in enumerate(cols):
-        n = st[f"n{i}"]
-        if not n:
-            continue
-        approx = st[f"ap{i}"]
-        for j, p in enumerate(probs[c]):
-            pos = p * (n - 1)
-            r_lo, r_hi = math.floor(pos), math.ceil(pos)
-            a = max(approx[2 * j], st[f"lo{i}"])
-            b = min(approx[2 * j + 1], st[f"hi{i}"])
-            if a > b:
-                a, b = st[f"lo{i}"], st[f"hi{i}"]
-            targets.append({"col": c, "j": j, "n": n, "pos": pos, "r_lo": r_lo, "r_hi": r_hi,
-                            "a": float(a), "b": float(b), "min": float(st[f"lo{i}"]),
-                            "max": float(st[f"hi{i}"])})
-
-    # Prove each bracket holds both wanted ranks; widen to [min, max] if not.
-    checks = {}
-    for t_id, t in enumerate(targets):
-        v = vals[t["col"]]
-        checks[f"b{t_id}"] = F.count_if(v < F.lit(t["a"]))
-        checks[f"u{t_id}"] = F.count_if(v <= F.lit(t["b"]))
-    got = one_row(df, checks)
-    for t_id, t in enumerate(targets):
-        below, upto = got[f"b{t_id}"], got[f"u{t_id}"]
-        if below <= t["r_lo"] and upto >= t["r_hi"] + 1:
-            t["below"], t["upto"] = below, upto
-        else:
-            t["a"], t["b"], t["below"], t["upto"] = t["min"], t["max"], 0, t["n"]
-
-    # Narrow brackets that still hold too many rows, by bounded histograms.
-    for _ in range(64):
-        wide = [(t_id, t) for t_id, t in enumerate(targets)
-                if t["upto"] - t["below"] > max_candidates and t["a"] < t["b"]]
-        if not wide:
-            break
+        n, approx = st[f"n{i}"], st[f"ap{i}"]
+        for j, p in enumerate(probs[c] if n else []):
+            for rank in {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}:
+                targets[c, rank] = {"low": float(approx[2 * j]), "high": float(approx[2 * j + 1]), "below": None,
+                                    "all": (float(st[f"lo{i}"]), float(st[f"hi{i}"]))}
+
+    # Prove that each bracket holds its rank; widen it to all values if not.
+    got = one_row(df, {f"{edge}{k}": F.count_if(vals[c] < t["low"]) if edge == "b" else F.count_if(vals[c] <= t["high"])
+                       for k, ((c, _), t) in enumerate(targets.items()) for edge in "bu"})
+    for k, ((_, rank), t) in enumerate(targets.items()):
+        t["below"] = got[f"b{k}"]
+        if not t["below"] <= rank < got[f"u{k}"]:
+            t["low"], t["high"], t["below"] = *t["all"], 0
+
+    # Cut each bracket into buckets and go on with the one that holds the rank, until that is a single value.
+    while wide := [(k, key, t) for k, (key, t) in enumerate(targets.items()) if t["low"] < t["high"]]:
         parts = []
-        for t_id, t in wide:
-            v = vals[t["col"]]
-            width = (t["b"] - t["a"]) / HISTOGRAM_BUCKETS
-            bucket = F.least(F.floor((v - F.lit(t["a"])) / F.lit(width)),
-                             F.lit(HISTOGRAM_BUCKETS - 1)).cast("int")
-            parts.append(F.when((v >= F.lit(t["a"])) & (v <= F.lit(t["b"])),
-                                F.struct(F.lit(t_id).alias("t"), bucket.alias("k"), v.alias("v"))))
-        hist = (long_form(df, parts).groupBy("t", "k")
-                .agg(F.count("*").alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect())
-        by_t: dict[int, list] = {}
-        for r in hist:
-            by_t.setdefault(r["t"], []).append(r)
-        for t_id, t in wide:
-            rows = sorted(by_t.get(t_id, []), key=lambda r: r["k"])
-            cum = t["below"]
-            new_a = new_b = None
-            new_below = new_upto = None
-            for r in rows:
-                first, last = cum, cum + r["cnt"] - 1
-                if new_a is None and last >= t["r_lo"]:
-                    new_a, new_below = r["lo"], first
-                if new_a is not None and last >= t["r_hi"]:
-                    new_b, new_upto = r["hi"], last + 1
+        for k, (c, _), t in wide:
+            v, low, high = vals[c], t["low"], t["high"]
+            # Halves first, so that no difference overflows; the end values have buckets of their own.
+            share = (v / 2 - low / 2) / (high / 2 - low / 2)
+            bucket = (F.when(v == low, -1).when(v == high, HISTOGRAM_BUCKETS)
+                      .otherwise(F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))))
+            parts.append(F.when(v.between(low, high), F.struct(F.lit(k).alias("t"), bucket.cast("int").alias("k"), v.alias("v"))))
+        found: dict[int, list] = {}
+        for r in (long_form(df, parts).groupBy("t", "k")
+                  .agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()):
+            found.setdefault(r["t"], []).append((r["k"], r["n"], r["low"], r["high"]))
+        for k, (_, rank), t in wide:
+            for _, n, low, high in sorted(found[k]):
+                if rank < t["below"] + n:
+                    t["low"], t["high"] = low, high
                     break
-                cum += r["cnt"]
-            t["a"], t["b"], t["below"], t["upto"] = new_a, new_b, new_below, new_upto
-
-    # Bring back the (value, count) pairs inside every bracket and pick ranks.
-    parts = []
-    for t_id, t in enumerate(targets):
-        if t["a"] == t["b"]:
-            continue
-        v = vals[t["col"]]
-        parts.append(F.when((v >= F.lit(t["a"])) & (v <= F.lit(t["b"])),
-                            F.struct(F.lit(t_id).alias("t"), v.alias("v"))))
-    pairs: dict[int, list] = {}
-    if parts:
-        grouped = long_form(df, parts).groupBy("t", "v").count()
-        bound = max_candidates * len(parts)
-        rows_inside = sum(t["upto"] - t["below"] for t in targets if t["a"] != t["b"])
-        if rows_inside > bound and grouped.count() > bound:
-            raise RuntimeError("quantile brackets hold too many distinct values to resolve")
-        for r in grouped.collect():
-            pairs.setdefault(r["t"], []).append((r["v"], r["count"]))
-    for t_id, t in enumerate(targets):
-        if t["a"] == t["b"]:
-            lo_v = hi_v = t["a"]
-        else:
-            ordered = sorted(pairs.get(t_id, []))
-            lo_v = hi_v = None
-            cum = t["below"]
-            for value, cnt in ordered:
-                if lo_v is None and cum + cnt - 1 >= t["r_lo"]:
-                    lo_v = value
-                if cum + cnt - 1 >= t["r_hi"]:
-                    hi_v = value
-                    break
-                cum += cnt
-        frac = t["pos"] - t["r_lo"]
-        value = lo_v if frac == 0 or lo_v == hi_v else lo_v + (hi_v - lo_v) * frac
-        result[t["col"]][t["j"]] = float(value)
+                t["below"] += n
+
+    result: dict[str, list[float | None]] = {}
+    for i, c in enumerate(cols):
+        result[c] = []
+        for p in probs[c]:
+            position = p * (st[f"n{i}"] - 1)
+            low, high = (targets[c, r]["low"] if st[f"n{i}"] else None for r in (math.floor(position), math.ceil(position)))
+            result[c].append(low if low == high else low + (high - low) * (position - math.floor(position)))
     return result
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.catalog.queries import sync_processed_flags
 from sparkprep.operators.ranking import with_position
+from sparkprep.session import write_once
 from sparkprep.plans.uploads import clean_uploads, csv_lines
 
 VERSION_COLUMNS = ["id", "original_dataset_id", "file", "cleaned_by_id", "cleaned_at", "cleaning_report", "rows",
@@ -116,5 +117,5 @@ def clean_pending(spark: SparkSession, catalog: DataFrame, cells: DataFrame, cle
 def write_snapshots(catalog: DataFrame, cleaned: DataFrame, versions: DataFrame, out: str) -> None:
     """New catalog snapshots: versions appended, cleaned datasets marked processed."""
     all_versions = cleaned.unionByName(versions.select(*cleaned.columns))
-    all_versions.write.parquet(f"{out}/cleaned_datasets")
-    sync_processed_flags(catalog, versions).write.parquet(f"{out}/datasets")
+    write_once(all_versions, f"{out}/cleaned_datasets")
+    write_once(sync_processed_flags(catalog, versions), f"{out}/datasets")

@@ -67,7 +67,6 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
     medians = stats.exact_medians(t, numeric_gaps) if numeric_gaps else {}
     for c in with_gaps:
         res.log.append(("missing_values", c, "added_missing_flag", {"flag_column": f"{c}_was_missing"}))
-    for c in with_gaps:
         dtp = types[c]
         method = ("median" if is_numeric(dtp) else "unknown_placeholder" if is_text(dtp)
                   else "keep_nat" if is_timestamp(dtp) else "default_false")
@@ -106,16 +105,9 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
     # every conversion and text expression on each scan.
     t = _checkpoint(t.withColumns(exprs) if exprs else t)
 
-    numeric = [f.name for f in t.schema.fields
-               if f.name != order_by and is_numeric(f.dataType) and not f.name.endswith("_was_missing")]
-    bounds = outliers.fences(t, order_by, numeric)
-    outside = stats.one_row(t, {c: F.count_if((stats.clean_number(t, c) < b["lower"])
-                                              | (stats.clean_number(t, c) > b["upper"]))
-                                for c, b in bounds.items()})
-    for c, b in bounds.items():
-        if outside[c]:
-            res.log.append(("outliers", c, "capped_outliers", {"count": outside[c], **b}))
-    t = outliers.cap_outliers(t, order_by, numeric, bounds=bounds)
+    t, capped = outliers.cap_where_needed(t, order_by)
+    for c, details in capped.items():
+        res.log.append(("outliers", c, "capped_outliers", details))
 
     stamps = [f.name for f in t.schema.fields if f.name != order_by and is_timestamp(f.dataType)]
     for c in stamps:
@@ -154,13 +146,10 @@ def clean_extended(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResul
     t = t.withColumns(dates) if dates else t
     exprs, _ = text.standardize_expressions(t, order_by, protected=[])
     t = _checkpoint(t.withColumns(exprs) if exprs else t)
-    t = outliers.cap_outliers(t, order_by)
+    t, _ = outliers.cap_where_needed(t, order_by)
     t = features.date_parts(t, order_by)
-    t = features.days_between(t, order_by, [c for c in t.columns if c != order_by
-                                           and is_timestamp(t.schema[c].dataType)
-                                           and not c.endswith(("_year", "_month", "_quarter", "_day"))])
-    numeric = [f.name for f in t.schema.fields if f.name != order_by and is_numeric(f.dataType)][:5]
-    t = features.quantile_bins(t, order_by, numeric)
+    t = features.days_between(t, order_by)
+    t = features.quantile_bins(t, order_by)
     res.report["mixed_types"] = [r.asDict() for r in validate.mixed_type_audit(spark, t, order_by).collect()]
     res.report["negative_values"] = [r.asDict() for r in validate.negative_value_audit(spark, t).collect()]
     res.report["date_order"] = [r.asDict() for r in validate.date_order_audit(spark, t, order_by).collect()]

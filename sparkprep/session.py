@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs here; a cluster's own configuration wins
 # for anything already set there.
@@ -57,6 +57,30 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+def new_work_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
+    """A folder under the shared folder for one run of a job.
+
+    A named ``run`` always has the same folder, so that a job started again under that name goes on
+    where it stopped; without a name the folder is new.
+    """
+    return os.path.join(shared_dir(spark), f"{name}-{run or uuid.uuid4().hex[:12]}")
+
+
+def read_finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """What :func:`write_once` has written to ``path``, or None if no attempt has come to its end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    attempts = sorted(mark.getPath().getParent().toString() for mark in found)
+    return spark.read.parquet(attempts[0]) if attempts else None
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` below ``path`` unless that was done before, and read it back.
+
+    Each attempt has a folder of its own, so one that was broken off is neither read nor in the way.
+    """
+    done = read_finished(df.sparkSession, path)
+    if done is None:
+        df.write.parquet(f"{path}/{uuid.uuid4().hex[:12]}")
+        done = read_finished(df.sparkSession, path)
+    return done

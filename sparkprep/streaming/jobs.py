@@ -86,12 +86,11 @@ def request_outcomes(spark: SparkSession, requests_path: str, datasets: DataFram
 def owner_activity_stream(spark: SparkSession, datasets_path: str, reports_path: str, accounts: DataFrame,
                           work: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-account dataset and report counts kept current from two streams."""
-    ds = (with_event_time(file_stream(spark, datasets_path, files_per_batch), "uploaded_at")
-          .dropDuplicates(["id", "_event"])
+    # No watermark: catalog rows count however late they arrive, so every id seen is kept as state.
+    ds = (file_stream(spark, datasets_path, files_per_batch).dropDuplicates(["id"])
           .groupBy("user_id").agg(F.count(F.lit(1)).alias("total_datasets"),
                                   F.count_if(F.col("is_processed")).alias("processed_datasets")))
-    rp = (with_event_time(file_stream(spark, reports_path, files_per_batch), "created_at")
-          .dropDuplicates(["id", "_event"])
+    rp = (file_stream(spark, reports_path, files_per_batch).dropDuplicates(["id"])
           .groupBy("user_id").agg(F.count(F.lit(1)).alias("total_reports")))
     ds_out, rp_out = os.path.join(work, "datasets_by_owner"), os.path.join(work, "reports_by_owner")
     _run(ds, work, "datasets", _overwrite(ds_out), mode="complete")
@@ -156,7 +155,7 @@ def landing_ingest_stream(spark: SparkSession, landing_path: str, datasets: Data
     """Check and register uploads as they land (see ``jobs.landing.ingest_folder``).
 
     Batch N skips paths already checked by earlier batches, then writes its
-    verdicts and catalog rows under ``batch_id=N``; ids continue after the
+    verdicts, rejected files and catalog rows under ``batch_id=N``; ids continue after the
     largest id in the catalog and in earlier batches' registrations.
     """
     from sparkprep.sources import landing as lf
@@ -172,8 +171,10 @@ def landing_ingest_stream(spark: SparkSession, landing_path: str, datasets: Data
             files = files.join(classified.select("path"), "path", "left_anti")
         verdicts = lf.file_verdicts(files)
         verdicts.write.mode("overwrite").parquet(os.path.join(verdict_dir, f"batch_id={batch_id}"))
-        accepted = spark.read.parquet(os.path.join(verdict_dir, f"batch_id={batch_id}")) \
-            .where(F.col("verdict") == ACCEPTED).select("path")
+        judged = spark.read.parquet(os.path.join(verdict_dir, f"batch_id={batch_id}"))
+        (judged.where(F.col("verdict") != ACCEPTED).select("path", F.col("verdict").alias("reason"))
+         .write.mode("overwrite").parquet(os.path.join(work, "quarantine", f"batch_id={batch_id}")))
+        accepted = judged.where(F.col("verdict") == ACCEPTED).select("path")
         earlier = _read_batches(spark, reg_dir, before=batch_id)
         catalog = datasets.select(*datasets.columns)
         if earlier is not None:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import col, type_name
 from sparkprep.functions.format import display_text
+from sparkprep.jobs import landing, pipelines
 from sparkprep.plans import batch, pipeline, uploads
+from sparkprep.session import new_work_dir, read_finished, write_once
 from sparkprep.sources import landing as lf
 
 
 def test_long_form_cleaner_equals_table_cleaner(spark, sf001):
-    landing = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
-    cells = lf.file_cells(landing).cache()
+    files = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
+    cells = lf.file_cells(files).cache()
     paths = sorted(r[0] for r in cells.select("path").distinct().collect())[:3]
     cells = cells.where(F.col("path").isin(paths))
     cleaned = uploads.clean_uploads(cells)
@@ -36,14 +38,12 @@ def test_long_form_cleaner_equals_table_cleaner(spark, sf001):
 
 
 def test_batch_writes_csv_and_resumes(spark, sf001):
-    landing = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
+    files = spark.read.parquet(os.path.join(sf001, "landing_files.parquet"))
     datasets = spark.read.parquet(os.path.join(sf001, "datasets.parquet"))
     cleaned_versions = spark.read.parquet(os.path.join(sf001, "cleaned_datasets.parquet"))
     out = tempfile.mkdtemp(prefix="pending-")
-    from sparkprep.jobs.landing import ingest_folder
-    ingest_folder(spark, landing, datasets, f"{out}/ingest")
-    catalog = spark.read.parquet(f"{out}/ingest/catalog")
-    cells = spark.read.parquet(f"{out}/ingest/cells")
+    landing.ingest_folder(spark, files, datasets, f"{out}/ingest")
+    catalog, cells = read_finished(spark, f"{out}/ingest/catalog"), read_finished(spark, f"{out}/ingest/cells")
     first = batch.clean_pending(spark, catalog, cells, cleaned_versions, out)
     rows = first.collect()
     assert rows and len({r["id"] for r in rows}) == len(rows)
@@ -54,3 +54,22 @@ def test_batch_writes_csv_and_resumes(spark, sf001):
         files = glob.glob(os.path.join(r["file"].replace("file:", ""), "*.txt"))
         frame = pd.concat([pd.read_csv(f, dtype=str, keep_default_na=False) for f in files])
         assert len(frame) == r["rows"] and len(frame.columns) == r["columns"]
+
+
+def test_ingest_goes_on_after_a_stop(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    run = os.path.basename(tempfile.mkdtemp())
+    whole = landing.ingest_landing_folder(spark, data).collect()
+    # A stop after the verdicts, with a broken attempt at the next step left behind.
+    out = new_work_dir(spark, "ingest", run)
+    write_once(lf.file_verdicts(spark.read.parquet(f"{data}/landing_files.parquet")), f"{out}/verdicts")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/cells/broken")
+    for _ in range(2):
+        again = landing.ingest_landing_folder(spark, data, run).collect()
+        assert sorted(map(tuple, again)) == sorted(map(tuple, whole))
+
+
+def test_pending_datasets_are_cleaned_once_per_run(spark, data_root):
+    data, run = os.path.join(data_root, "sf0.001"), os.path.basename(tempfile.mkdtemp())
+    first, again = (pipelines.clean_all_pending_datasets(spark, data, run).collect() for _ in range(2))
+    assert first and sorted(map(tuple, first)) == sorted(map(tuple, again))

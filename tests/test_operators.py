@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkprep.functions.format import timestamp_text
 from sparkprep.functions.text import tidy_names
 from sparkprep.operators import (coerce, columns, duplicates, features, missing, outliers, profile, ranking,
                                  stats, text, validate)
+from sparkprep.plans import pipeline
 
 
 def frame(spark, rows, schema):
@@ -152,7 +154,7 @@ def test_exact_quantiles_match_numpy(spark):
     x = np.concatenate([rng.lognormal(2, 1.5, 3000), np.full(500, 7.0), [np.nan] * 20])
     df = spark.createDataFrame([(float(v),) for v in x], "x double")
     ps = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = stats.exact_quantiles(df, {"x": ps}, max_candidates=64)["x"]
+    got = stats.exact_quantiles(df, {"x": ps})["x"]
     want = np.quantile(x[~np.isnan(x)], ps)
     assert np.allclose(got, want, rtol=0, atol=1e-9)
 
@@ -161,7 +163,7 @@ def test_positions_match_window_across_ranges(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([1, 1, 1, 2, 3])) for i in range(1, 300)]
     df = frame(spark, rows, "id long, user_id long")
-    got = ranking.with_position(df, ["user_id"], [("id", True)], rows_per_range=40)
+    got = ranking.with_position(df, ["user_id"], [("id", True)])
     expect = {}
     for uid in {u for _, u in rows}:
         ids = sorted((i for i, u in rows if u == uid), reverse=True)
@@ -235,9 +237,63 @@ def test_capped_distinct_counts(spark):
     assert got["a"] > 50 * stats.SKETCH_MARGIN
 
 
-def test_first_removed_falls_back_past_the_head_limit(spark, monkeypatch):
-    rows = [(i, f"v{i}") for i in range(200)] + [(1000, "v5"), (1001, "v7")]
-    df = spark.createDataFrame(rows, "row_id long, s string")
-    monkeypatch.setattr(duplicates, "MAX_HEAD_ROWS", 8)
-    firsts = duplicates.first_rows(df)
-    assert duplicates.first_removed_keys(df, firsts, start=4) == [1000, 1001]
+def test_duplicate_report_finds_late_copies(spark):
+    rows = [(i, f"v{i}") for i in range(200)] + [(1000, "v5"), (1001, "v7"), (1002, None), (1003, None)]
+    got = duplicates.duplicate_report(spark, spark.createDataFrame(rows, "row_id long, s string")).first()
+    assert (got["full_row_duplicates"], got["first_removed"]) == (3, [1000, 1001, 1003])
+
+
+def test_median_between_two_distant_halves(spark):
+    values = [float(i) for i in range(500)] + [1e12 + i for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert stats.exact_medians(df, ["x"])["x"] == float(np.median(values))
+
+
+def test_positions_by_text_key(spark):
+    names = [f"n{i:03}" for i in range(300)]
+    df = spark.createDataFrame([(n,) for n in random.Random(1).sample(names, 300)], "name string")
+    got = ranking.with_position(df, [], [("name", False)]).collect()
+    assert {r["name"]: r["position"] for r in got} == {n: i for i, n in enumerate(names, start=1)}
+
+
+def test_added_columns_replace_none(spark):
+    df = frame(spark, [(1, None, "kept"), (2, 5, "kept")], "row_id long, a long, a_was_missing string")
+    got = missing.flag_missing(df)
+    assert got.columns[-2:] == ["a_was_missing", "a_was_missing_2"]
+    assert {r["a_was_missing"] for r in got.collect()} == {"kept"}
+
+
+def test_integers_beyond_bigint_become_double(spark):
+    df = frame(spark, [(1, "12"), (2, "123456789012345678901234")], "row_id long, n string")
+    assert [r["n"] for r in coerce.coerce_numeric(df).orderBy("row_id").collect()] == [12.0, 123456789012345678901234.0]
+
+
+def test_iso_date_times_are_dates(spark):
+    df = frame(spark, [(i, f"2024-01-{i:02}T10:30") for i in range(1, 20)], "row_id long, at string")
+    assert profile.detect_types(df) == {"at": "date"}
+
+
+def test_timestamp_text_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' a, timestamp_ntz'2024-03-10 02:30:00.12' b")
+        got = df.select(timestamp_text(F.col("a")), timestamp_text(F.col("b"))).first()
+        assert tuple(got) == ("2024-03-10 02:30:00", "2024-03-10 02:30:00.120000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_both_cleaners_take_a_table_of_numbers(spark):
+    df = frame(spark, [(i, i, float(i % 7)) for i in range(40)] + [(40, 5, 1e6)], "row_id long, n long, x double")
+    for clean in (pipeline.clean, pipeline.clean_extended):
+        table = clean(df).table
+        assert table.schema["n"].dataType.simpleString() == "bigint"
+        assert table.agg(F.max("x")).first()[0] < 1e6
+
+
+def test_extended_cleaner_counts_days_to_any_date(spark):
+    df = spark.sql("select id row_id, timestamp_ntz'2024-01-05 00:00:00' pay_day, timestamp_ntz'2024-01-02 00:00:00' sent "
+                   "from range(3)")
+    got = pipeline.clean_extended(df).table
+    assert {r["days_between_pay_day_sent"] for r in got.collect()} == {3}

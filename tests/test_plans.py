@@ -2,7 +2,8 @@
 
 import pytest
 
-from sparkprep.jobs import catalog, cleaning
+from sparkprep.catalog import queries
+from sparkprep.jobs import catalog, cleaning, read_table
 
 
 def plan_text(df) -> str:
@@ -21,7 +22,8 @@ def test_cleaning_plans_have_no_python(spark, sf001, name):
 
 
 def test_search_pushes_filters_and_prunes_columns(spark, sf001):
-    df = catalog.search_datasets_catalog(spark, sf001)
+    df = queries.matching_datasets(read_table(spark, sf001, "datasets"), read_table(spark, sf001, "accounts"),
+                                   **catalog.DATASET_SEARCH)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(is_processed), IsNotNull(uploaded_at), EqualTo(is_processed,true)" in text
     assert "parent_dataset_id" not in text.split("ReadSchema")[1].split("\n")[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources import export
 from sparkprep.sources import landing as lf
-from sparkprep.sources.uploads import check_upload, decode_csv, decode_xlsx
+from sparkprep.sources.uploads import ACCEPTED, UNREADABLE, check_upload, decode_csv, decode_xlsx
 from sparkprep.streaming import jobs as sj
 from sparkprep.operators import duplicates
 
@@ -229,3 +229,25 @@ def test_missing_count_stream_over_batches(spark, sf001):
         pq.write_table(table.slice(start, step), os.path.join(folder, f"part-{k}.parquet"))
     got = sj.missing_counts_stream(spark, folder, tempfile.mkdtemp(prefix="cases-work-"), files_per_batch=1)
     assert_same(got, duck(sf001), STREAM_MISSING_COUNTS_SQL)
+
+
+def test_csv_takes_long_fields_and_text_after_quotes():
+    got = decode_csv(b'a,b\n"x"y,' + b"z" * 200_000 + b"\n")
+    assert got.verdict == ACCEPTED and got.rows == [["xy", "z" * 200_000]]
+    assert decode_csv(b'a,b\n1,"open\n').verdict == UNREADABLE
+
+
+def test_workbook_cells_without_references():
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row><c t="str"><v>a</v></c><c t="str"><v>b</v></c></row><row><c><v>1</v></c><c><v>2.5</v></c></row>'
+             "</sheetData></worksheet>")
+    book = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.'
+            'openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="s" r:id="r1"/></sheets></workbook>')
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as z:
+        for name, text in (("workbook.xml", book), ("_rels/workbook.xml.rels", rels), ("worksheets/sheet1.xml", sheet)):
+            z.writestr(f"xl/{name}", text)
+    got = decode_xlsx(file.getvalue())
+    assert (got.header, got.rows) == (["a", "b"], [["1", "2.5"]])
