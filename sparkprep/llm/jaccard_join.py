@@ -6,7 +6,9 @@
    so some segments of the two are equal; a signature is the hash of a segment.
    Small sets use hashes of the set without one or two of its shingles instead.
    Below SEGMENT_PERCENT segments would hold too few shingles to be telling, so
-   the least shingles are the signatures: similar sets share one of these.
+   neighbours in a fixed order of shingles are the signatures: similar sets have
+   one of their first pairs in common, which others hardly have by chance.
+   Shingles that many documents have come last in that order.
    Nodes linked by signatures make up a block.
 3. Within a block, a T-occurrence search finds the similar sets: the short
    inverted lists of a set's shingles are merged, and the documents met often
@@ -38,10 +40,12 @@ SHINGLE_WORDS, MIN_PERCENT = 5, 80
 PART_SHINGLES = 4_000_000
 #: Sets up to this size whose similar sets differ in at most two shingles use deletion signatures.
 MAX_DELETIONS = 2
-#: Ratio between the set sizes that share a segmentation, and the size of segments too common to go by.
-BAND_RATIO, COMMON_SEGMENT = 1.25, 1
+#: Ratio between the set sizes that share a segmentation, and the size of segments too small to go by.
+BAND_RATIO, SCANT_SEGMENT = 1.25, 1
 #: Similarity from which on segments are the signatures.
 SEGMENT_PERCENT = 88
+#: Common shingles known to all tasks, how many of them a task reports, and in how many of a batch's sets they are.
+COMMON_SHINGLES, TASK_SHINGLES, COMMON_FROM = 200_000, 20_000, 3
 #: Weight of the longest list when DivideSkip chooses how many long lists to set aside.
 SKIP_WEIGHT = 0.01
 
@@ -78,11 +82,29 @@ def differences(size: int, percent: int) -> int:
     return union * (100 - percent) // 100
 
 
-def signatures(shingles: np.ndarray, percent: int = MIN_PERCENT) -> np.ndarray:
+def common_shingles(documents: DataFrame, shingle_words: int) -> np.ndarray:
+    """Shingles that many different texts have, sorted.  They only set the order of signatures; any list gives right results."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = {set_hash(x): x for x in (shingle_set(t, shingle_words) for t in batch["text"])}
+            shingles, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
+            top = np.argsort(-counts, kind="stable")[:min(TASK_SHINGLES, np.count_nonzero(counts >= COMMON_FROM))]
+            yield pd.DataFrame({"shingle": shingles[top].view(np.int64), "n": counts[top]})
+
+    found = (documents.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle")
+             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def signatures(shingles: np.ndarray, percent: int = MIN_PERCENT, common: np.ndarray | None = None) -> np.ndarray:
     """Hashes of which any two different sets that reach ``percent`` have at least one in common."""
     size, values = len(shingles), mixed(shingles)
     if percent < SEGMENT_PERCENT:
-        return shingles[:size - -(-percent * size // 100) + 1] if size else shingles
+        if common is not None and len(common):
+            last = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+            shingles = np.concatenate((shingles[~last], shingles[last]))
+        # A shingle that only this set has parts two pairs, and one that only the other has parts one.
+        return mixed(shingles[:-1] * _B + shingles[1:])[:2 * size * (100 - percent) // 100 + 3]
     small = next(n for n in range(1, 1 << 30) if differences(n, percent) > MAX_DELETIONS)  # the first not small
     found = []
     most = differences(min(size, small - 1), percent)
@@ -105,9 +127,9 @@ def signatures(shingles: np.ndarray, percent: int = MIN_PERCENT) -> np.ndarray:
             cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
             segments = sums[cuts[1:]] - sums[cuts[:-1]] + mixed(np.arange(n, dtype=np.uint64) + np.arange(b + 1, b + 2, dtype=np.uint64) * _B)
-            common = np.diff(cuts) <= COMMON_SEGMENT
-            # At least spare + 1 segments of similar sets are equal, so one of them is not common.
-            found.append(mixed(segments[~common] if common.sum() <= spare else segments))
+            scant = np.diff(cuts) <= SCANT_SEGMENT
+            # At least spare + 1 segments of similar sets are equal, so one of them is not scant.
+            found.append(mixed(segments[~scant] if scant.sum() <= spare else segments))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -160,6 +182,9 @@ def similar_sets(sets: list[np.ndarray], part: np.ndarray, percent: int = MIN_PE
 
 def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, node, signatures); a task leaves out the signatures of sets that it has seen."""
+    context = documents.sparkSession.sparkContext
+    common = context.broadcast(common_shingles(documents, shingle_words) if percent < SEGMENT_PERCENT else None)
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
@@ -169,7 +194,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
                 node = set_hash(shingles) if len(shingles) else None
                 new = node is not None and node not in seen
                 seen.add(node)
-                out.append((doc_id, len(shingles), node, signatures(shingles, percent).view(np.int64) if new else None))
+                out.append((doc_id, len(shingles), node, signatures(shingles, percent, common.value).view(np.int64) if new else None))
             doc_ids, sizes, nodes, found = zip(*out) if out else ((), (), (), ())
             yield pd.DataFrame({"doc_id": list(doc_ids), "n_shingles": sizes, "node": pd.array(nodes, dtype="Int64"),
                                 "signatures": found})
