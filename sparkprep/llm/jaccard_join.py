@@ -17,7 +17,7 @@
 4. Links become components.
 
 Large blocks are split, and every pair of parts is searched in a task of its
-own.  A document without words or text has an empty set and no links.  Equal
+own, within the parts as well, since links found there spare comparisons.  A document without words or text has an empty set and no links.  Equal
 rows are linked.  Shingles and sets are told apart by 64-bit hashes.
 """
 
@@ -36,8 +36,8 @@ from sparkprep.llm.components import connected_components
 from sparkprep.session import new_work_dir
 
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
-#: Shingles of a block that one task takes in at most.
-PART_SHINGLES = 4_000_000
+#: Shingles in a part of a block; a task takes in two parts at most.
+PART_SHINGLES = 1_000_000
 #: Sets up to this size whose similar sets differ in at most two shingles use deletion signatures.
 MAX_DELETIONS = 2
 #: Ratio between the set sizes that share a segmentation, and the size of segments too small to go by.
@@ -137,25 +137,40 @@ class Connected:
     """Groups of the numbers below n that are known to be connected."""
 
     def __init__(self, n: int):
-        self.group = np.arange(n)
+        self.group, self.sizes = np.arange(n), np.ones(n, np.int64)
 
     def join(self, a: int, b: int) -> None:
-        self.group[self.group == self.group[b]] = self.group[a]
+        into, gone = sorted((self.group[a], self.group[b]), key=lambda g: -self.sizes[g])
+        self.group[self.group == gone] = into
+        self.sizes[into] += self.sizes[gone]
 
+    def in_majority(self, a: int) -> bool:
+        return 2 * self.sizes[self.group[a]] > len(self.group)
 
-def similar_sets(sets: list[np.ndarray], part: np.ndarray, percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
-    """Links that connect whatever similar pairs connect, between sets of different ``part`` or, if all are one part, within it."""
+
+def similar_sets(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
+    """Links that connect whatever similar pairs connect.
+
+    A set is not searched for once it is in a group of more than half of all: such a group only grows, so every
+    set that ends up outside it is searched for, and meets the members of the group then.
+    """
     sizes = np.array([len(s) for s in sets])
-    n, across = len(sets), part.min() != part.max()
+    n = len(sets)
     values, lists = np.unique(np.concatenate(sets), return_inverse=True)
     members = np.repeat(np.arange(n), sizes)
     postings = np.sort(lists * n + members)  # by list, then by set
     bounds = np.searchsorted(postings, np.arange(len(values) + 1) * n)
     lengths = np.diff(bounds)
     starts = np.concatenate(([0], np.cumsum(sizes)))
+    holders = postings % n
     known, links = Connected(n), []
+
+    def merged(keys: np.ndarray) -> np.ndarray:
+        """How many of the lists each set is in."""
+        return np.bincount(np.concatenate([holders[:0], *(holders[bounds[k]:bounds[k + 1]] for k in keys)]), minlength=n)
+
     for x in range(n):
-        if across and part[x] == part.max():
+        if known.in_majority(x):
             continue
         own = lists[starts[x]:starts[x + 1]]
         own = own[np.argsort(lengths[own], kind="stable")]
@@ -163,18 +178,18 @@ def similar_sets(sets: list[np.ndarray], part: np.ndarray, percent: int = MIN_PE
         longest = lengths[own[-1]]
         aside = int(min(needed - 1, needed / (SKIP_WEIGHT * np.log2(longest + 1) + 1)))
         short, long = own[:len(own) - aside], own[len(own) - aside:]
-        counts = np.bincount(np.concatenate([postings[bounds[k]:bounds[k + 1]] for k in short if lengths[k] > 1]
-                                            or [np.zeros(0, np.int64)]) % n, minlength=n)
-        met = (counts >= max(needed - aside, 1)) & (known.group != known.group[x])
-        if across:
-            met &= part != part[x]
-        for y in np.flatnonzero(met):
-            if known.group[y] == known.group[x]:
-                continue
-            probes = long * n + y
+        counts = merged(short[lengths[short] > 1])
+        met = np.flatnonzero((counts >= max(needed - aside, 1)) & (known.group != known.group[x]))
+        if not len(met):
+            continue
+        if len(met) * len(long) * np.log2(len(postings)) < lengths[long].sum():
+            probes = long[:, None] * n + met
             at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
-            shared = counts[y] + np.count_nonzero(postings[at] == probes)
-            if 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
+            shared = counts[met] + (postings[at] == probes).sum(axis=0)
+        else:  # so many were met that reading the long lists takes fewer steps
+            shared = (counts + merged(long))[met]
+        for y in met[100 * shared >= percent * (sizes[x] + sizes[met] - shared)]:
+            if known.group[y] != known.group[x]:
                 links.append((x, int(y)))
                 known.join(x, int(y))
     return links
@@ -238,26 +253,25 @@ def tie_to_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def search_blocks(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between similar sets of each block of ``members`` (block, parts, part, node, text)."""
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tasks = (members.withColumn("other", other)
-             .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "node", "text"))
+    tasks = (members.withColumn("other", other).where("parts = 1 or part != other")
+             .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "text"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def links(rows: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
-            parts, nodes, sets = zip(*rows)
-            found = similar_sets(sets, np.array(parts), percent)
+        def links(rows: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+            nodes, sets = zip(*rows)
+            found = similar_sets(sets, percent)
             return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
         key, rows = None, []
         for batch in batches:
-            for block, low, high, *row in batch.itertuples(index=False, name=None):
+            for block, low, high, node, text in batch.itertuples(index=False, name=None):
                 if key != (block, low, high):
                     if len(rows) > 1:
                         yield links(rows)
                     key, rows = (block, low, high), []
-                part, node, shingles = row[0], row[1], shingle_set(row[2], shingle_words)
+                shingles = shingle_set(text, shingle_words)
                 if set_hash(shingles) == node:  # else another text has the same doc_id
-                    rows.append((part, node, shingles))
+                    rows.append((node, shingles))
         if len(rows) > 1:
             yield links(rows)
 
