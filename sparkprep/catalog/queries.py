@@ -101,6 +101,78 @@ def search_users(accounts: DataFrame, terms: list[str]) -> DataFrame:
     return with_position(hits, [], [("id", False)])
 
 
+def search_catalogs(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, searches: list[str]) -> DataFrame:
+    """Answer several searches over accounts, datasets and reports in one pass over each table.
+
+    A record matches a search if each of its words occurs, ignoring case, in one of the record's fields: name and
+    e-mail of an account, file name and owner's e-mail of a dataset, owner's e-mail of a report.  Accounts are placed
+    by id, the others newest first, ties to the larger id.
+    """
+    owners = accounts.select(F.col("id").alias("user_id"), "email")
+
+    def matches(df: DataFrame, record: str, fields: list[str], at: Column, place: Column) -> DataFrame:
+        found = [F.when(_all_terms(search.split(), [F.col(f) for f in fields]), F.lit(search)) for search in searches]
+        return df.select(F.explode(F.array_compact(F.array(*found))).alias("search"), F.lit(record).alias("record"),
+                         "id", at.alias("at"), place.alias("place"))
+
+    hits = (matches(accounts, "account", ["name", "email"], F.lit(None).cast("timestamp_ntz"), -F.col("id"))
+            .unionByName(matches(datasets.join(owners, "user_id", "left"), "dataset", ["file_name", "email"],
+                                 F.col("uploaded_at"), F.col("id")))
+            .unionByName(matches(reports.join(owners, "user_id"), "report", ["email"], F.col("created_at"), F.col("id"))))
+    return (with_position(hits, ["search", "record"], [("at", True), ("place", True)])
+            .select("search", "record", "id", "position"))
+
+
+def close_accounts(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, cleaned: DataFrame,
+                   domain: str) -> dict[str, DataFrame]:
+    """What closing all accounts of a mail domain does to each catalog table.
+
+    The tables come back with a column ``effect``: 'deleted' for closed accounts, their datasets and reports, and all
+    cleaned versions of those datasets; 'unlinked', the link already set to null, for other datasets prepared from a
+    deleted one and other versions cleaned by a closed account; null for the rest.
+    """
+    closing = F.coalesce(F.lower("email").endswith(f"@{domain.lower()}"), F.lit(False))
+    closed = accounts.where(closing).select("id").distinct()
+    gone = datasets.join(closed.select(F.col("id").alias("user_id")), "user_id", "left_semi").select("id").distinct()
+
+    def affected(df: DataFrame, owner: str, owners: DataFrame, link: str | None = None,
+                 linked: DataFrame | None = None) -> DataFrame:
+        out = df.join(owners.select(F.col("id").alias(owner), F.lit("deleted").alias("effect")), owner, "left")
+        if link is not None:
+            out = out.join(linked.select(F.col("id").alias(link), F.lit("unlinked").alias("_cut")), link, "left")
+            out = (out.withColumn(link, F.when(F.col("_cut").isNull(), F.col(link)))
+                   .withColumn("effect", F.coalesce("effect", "_cut")))
+        return out.select(*df.columns, "effect")
+
+    return {"accounts": accounts.withColumn("effect", F.when(closing, F.lit("deleted"))),
+            "datasets": affected(datasets, "user_id", closed, "parent_dataset_id", gone),
+            "reports": affected(reports, "user_id", closed),
+            "cleaned_datasets": affected(cleaned, "original_dataset_id", gone, "cleaned_by_id", closed)}
+
+
+def request_latency(requests: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per action, the time from a dataset's upload to its owner's first request, over all datasets.
+
+    Requests by others and those before the upload don't count.  The median comes from the middle positions in
+    order of delay, so no task holds all delays of an action.
+    """
+    owned = datasets.select(F.col("id").alias("dataset_id"), "user_id", "uploaded_at")
+    waited = F.col("requested_at") - F.col("uploaded_at")
+    seconds = (F.extract(F.lit("DAY"), waited) * 86400 + F.extract(F.lit("HOUR"), waited) * 3600
+               + F.extract(F.lit("MINUTE"), waited) * 60 + F.extract(F.lit("SECOND"), waited)).cast("double")
+    delays = (requests.join(owned, ["dataset_id", "user_id"]).where("requested_at >= uploaded_at")
+              .groupBy("action", "dataset_id", "uploaded_at").agg(F.min("requested_at").alias("requested_at"))
+              .select("action", "dataset_id", seconds.alias("delay")))
+    placed = with_position(delays, ["action"], [("delay", False), ("dataset_id", False)])
+    totals = placed.groupBy("action").agg(F.count(F.lit(1)).alias("datasets"), F.mean("delay").alias("mean_delay_seconds"),
+                                          F.max("delay").alias("max_delay_seconds"))
+    middle = F.abs(2 * F.col("position") - F.col("datasets") - 1) <= 1
+    medians = (placed.join(totals.select("action", "datasets"), "action").where(middle)
+               .groupBy("action").agg(F.mean("delay").alias("median_delay_seconds")))
+    return totals.join(medians, "action").select("action", "datasets", "mean_delay_seconds", "median_delay_seconds",
+                                                 "max_delay_seconds")
+
+
 def deleted_dataset_ids(datasets: DataFrame, requests: DataFrame) -> DataFrame:
     """Ids named by a delete request from the dataset's own owner."""
     deletes = (requests.where(F.col("action") == "delete")

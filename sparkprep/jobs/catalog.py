@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkprep.catalog import lineage, queries
 from sparkprep.jobs import read_table
@@ -13,6 +16,9 @@ DATASET_SEARCH = {"terms": ["court", "cases"], "processed": True,
                   "since": "2025-01-01 00:00:00", "until": "2026-01-01 00:00:00"}
 REPORT_SEARCH = {"term": "example.net", "since": "2025-06-01 00:00:00", "until": "2025-07-01 00:00:00"}
 USER_SEARCH = {"terms": ["ka", "example.org"]}
+CATALOG_SEARCHES = ["EXAMPLE ka", "court csv example.org", "résumé", "campus.test 1"]
+#: Mail domain whose accounts are closed.
+CLOSED_DOMAIN = "campus.test"
 
 
 def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +49,30 @@ def search_users_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return queries.search_users(read_table(spark, data_dir, "accounts"), **USER_SEARCH)
 
 
+def search_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several admin searches over accounts, datasets and reports at once."""
+    return queries.search_catalogs(*(read_table(spark, data_dir, name) for name in ("accounts", "datasets", "reports")),
+                                   CATALOG_SEARCHES)
+
+
+def close_accounts_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close a mail domain's accounts; writes new snapshots of the four catalog
+    tables and returns the records deleted or unlinked."""
+    tables = {"accounts": "account", "datasets": "dataset", "reports": "report", "cleaned_datasets": "cleaned_dataset"}
+    affected = queries.close_accounts(*(read_table(spark, data_dir, name) for name in tables), CLOSED_DOMAIN)
+    out = new_work_dir(spark, "catalog-close")
+    for name, table in affected.items():
+        table.where("effect is null or effect = 'unlinked'").drop("effect").write.parquet(f"{out}/{name}")
+    return reduce(DataFrame.unionByName, [
+        table.where("effect is not null").select(F.lit(tables[name]).alias("record"), "id", "effect")
+        for name, table in affected.items()])
+
+
+def request_latency_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long owners take to first act on a dataset after its upload."""
+    return queries.request_latency(read_table(spark, data_dir, "dataset_requests"), read_table(spark, data_dir, "datasets"))
+
+
 def delete_datasets_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply delete requests; writes new datasets and cleaned_datasets
     snapshots and returns the datasets snapshot as written."""

@@ -53,6 +53,43 @@ WHERE (contains(lower(name), 'ka') OR contains(lower(email), 'ka'))
   AND (contains(lower(name), 'example.org') OR contains(lower(email), 'example.org'))
 """
 
+SEARCH_ALL_CATALOGS_SQL = """
+WITH searches AS (SELECT unnest(['EXAMPLE ka', 'court csv example.org', 'résumé', 'campus.test 1']) AS search),
+records AS (
+  SELECT 'account' AS record, id, NULL AS stamp, -id AS place, [name, email] AS fields FROM accounts
+  UNION ALL SELECT 'dataset', d.id, d.uploaded_at, d.id, [d.file_name, a.email]
+  FROM datasets d LEFT JOIN accounts a ON a.id = d.user_id
+  UNION ALL SELECT 'report', r.id, r.created_at, r.id, [a.email] FROM reports r JOIN accounts a ON a.id = r.user_id)
+SELECT search, record, id,
+       row_number() OVER (PARTITION BY search, record ORDER BY stamp DESC, place DESC) AS position
+FROM searches, records
+WHERE len(list_filter(string_split(lower(search), ' '),
+                      lambda w: len(list_filter(fields, lambda f: contains(lower(f), w))) = 0)) = 0
+"""
+
+CLOSE_ACCOUNTS_CASCADE_SQL = """
+WITH closed AS (SELECT id FROM accounts WHERE lower(email) LIKE '%@campus.test'),
+gone AS (SELECT id FROM datasets WHERE user_id IN (SELECT id FROM closed))
+SELECT 'account' AS record, id, 'deleted' AS effect FROM closed
+UNION ALL SELECT 'dataset', id, 'deleted' FROM gone
+UNION ALL SELECT 'dataset', id, 'unlinked' FROM datasets
+  WHERE id NOT IN (SELECT id FROM gone) AND parent_dataset_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'report', id, 'deleted' FROM reports WHERE user_id IN (SELECT id FROM closed)
+UNION ALL SELECT 'cleaned_dataset', id, 'deleted' FROM cleaned_datasets WHERE original_dataset_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'cleaned_dataset', id, 'unlinked' FROM cleaned_datasets
+  WHERE original_dataset_id NOT IN (SELECT id FROM gone) AND cleaned_by_id IN (SELECT id FROM closed)
+"""
+
+REQUEST_LATENCY_BY_ACTION_SQL = """
+WITH first_requests AS (
+  SELECT r.action, d.id, (epoch_us(min(r.requested_at)) - epoch_us(any_value(d.uploaded_at))) / 1e6 AS delay
+  FROM dataset_requests r JOIN datasets d ON d.id = r.dataset_id AND d.user_id = r.user_id
+  WHERE r.requested_at >= d.uploaded_at GROUP BY r.action, d.id)
+SELECT action, count(*) AS datasets, avg(delay) AS mean_delay_seconds, median(delay) AS median_delay_seconds,
+       max(delay) AS max_delay_seconds
+FROM first_requests GROUP BY action
+"""
+
 DELETE_DATASETS_CASCADE_SQL = """
 WITH gone AS (
   SELECT d.id FROM datasets d
@@ -181,6 +218,9 @@ CATALOG_SQL = {
     "search_datasets_catalog": SEARCH_DATASETS_CATALOG_SQL,
     "search_reports_catalog": SEARCH_REPORTS_CATALOG_SQL,
     "search_users_catalog": SEARCH_USERS_CATALOG_SQL,
+    "search_all_catalogs": SEARCH_ALL_CATALOGS_SQL,
+    "close_accounts_cascade": CLOSE_ACCOUNTS_CASCADE_SQL,
+    "request_latency_by_action": REQUEST_LATENCY_BY_ACTION_SQL,
     "delete_datasets_cascade": DELETE_DATASETS_CASCADE_SQL,
     "serve_download_requests": SERVE_DOWNLOAD_REQUESTS_SQL,
     "sync_processed_flags": SYNC_PROCESSED_FLAGS_SQL,

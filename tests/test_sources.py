@@ -251,3 +251,34 @@ def test_workbook_cells_without_references():
             z.writestr(f"xl/{name}", text)
     got = decode_xlsx(file.getvalue())
     assert (got.header, got.rows) == (["a", "b"], [["1", "2.5"]])
+
+
+def test_large_csv_types_follow_from_all_values(spark, tmp_path):
+    from sparkprep.sources.large_csv import read_csv, spans_lines
+    long = "x" * 200_000
+    path = tmp_path / "plain.csv"
+    path.write_text(f'n,gap,big,n,text,\n1,5,99999999999999999999,1.5, a ,{long}\n2,,3,NA,"say ""hi"", you",\n')
+    assert not spans_lines(spark, str(path))
+    table = read_csv(spark, str(path))
+    assert table.dtypes == [("n", "bigint"), ("gap", "double"), ("big", "double"), ("n.1", "double"), ("text", "string"),
+                            ("Unnamed: 5", "string")]
+    assert [tuple(r) for r in table.orderBy("n").collect()] == [
+        (1, 5.0, 1e20, 1.5, " a ", long), (2, None, 3.0, None, 'say "hi", you', None)]
+    path = tmp_path / "lines.csv"
+    path.write_text('a,b\n1,"two\nlines"\n2,z\n')
+    assert spans_lines(spark, str(path))
+    assert [tuple(r) for r in read_csv(spark, str(path)).orderBy("a").collect()] == [(1, "two\nlines"), (2, "z")]
+
+
+def test_closing_accounts_a_second_time_affects_nothing(spark):
+    from sparkprep.catalog.queries import close_accounts
+    tables = [spark.createDataFrame([(1, "A@Campus.Test"), (2, "b@example.org"), (3, None)], "id long, email string"),
+              spark.createDataFrame([(10, 1, None), (11, 2, 10), (12, 2, 11)], "id long, user_id long, parent_dataset_id long"),
+              spark.createDataFrame([(20, 1), (21, 2)], "id long, user_id long"),
+              spark.createDataFrame([(30, 10, 2), (31, 11, 1), (32, 11, None)],
+                                    "id long, original_dataset_id long, cleaned_by_id long")]
+    closed = close_accounts(*tables, "campus.test")
+    effects = {r.id: r.effect for t in closed.values() for r in t.where("effect is not null").collect()}
+    assert effects == {1: "deleted", 10: "deleted", 11: "unlinked", 20: "deleted", 30: "deleted", 31: "unlinked"}
+    left = [t.where("effect is null or effect = 'unlinked'").drop("effect") for t in closed.values()]
+    assert all(t.where("effect is not null").isEmpty() for t in close_accounts(*left, "campus.test").values())
