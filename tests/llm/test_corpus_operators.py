@@ -163,3 +163,28 @@ def test_pipeline_stages(spark, tmp_path, texts):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     assert kept.count() <= docs.count()
     assert kept.where(F.col("text").contains(item)).count() == 0
+
+
+@pytest.mark.parametrize("changed", [4, 9, 14])
+def test_links_within_a_block_connect_all_similar_sets(changed):
+    import numpy as np
+    rng = np.random.default_rng(changed)
+    base = rng.integers(0, 2**64, 100, dtype=np.uint64)
+    sets = [np.union1d(rng.permutation(base)[rng.integers(0, changed + 1):], rng.integers(0, 2**64, 3, dtype=np.uint64))
+            for _ in range(120)]
+    sets += [rng.integers(0, 2**64, 40, dtype=np.uint64) for _ in range(5)]
+    sets = [np.unique(s) for s in sets]
+
+    def groups(links):
+        known = jaccard_join.Connected(len(sets))
+        for a, b in links:
+            if known.group[a] != known.group[b]:
+                known.join(a, b)
+        return {frozenset(np.flatnonzero(known.group == g).tolist()) for g in known.group}
+
+    def similar(a, b):
+        common = len(np.intersect1d(a, b))
+        return 100 * common >= 80 * (len(a) + len(b) - common)
+
+    every = [(a, b) for a in range(len(sets)) for b in range(a) if similar(sets[a], sets[b])]
+    assert groups(jaccard_join.similar_sets(sets, 80)) == groups(every)
