@@ -109,6 +109,11 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce.coerce_dates(read_table(spark, data_dir, "invoice_ledger"))
 
 
+def conversion_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each text column of the case filings becomes a number, boolean or date, or stays text."""
+    return coerce.conversion_decisions(spark, read_table(spark, data_dir, "case_filings"))
+
+
 def correct_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce.correct_types(read_table(spark, data_dir, "invoice_ledger"))
 

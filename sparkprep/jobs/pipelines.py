@@ -27,6 +27,15 @@ def cleaned_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.result_summary(spark, df, pipeline.clean(df))
 
 
+def full_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure behind a clean of the invoice ledger; the report is also written as one JSON document."""
+    result = pipeline.clean(read_table(spark, data_dir, "invoice_ledger"))
+    sections = pipeline.full_report(result)
+    document = spark.createDataFrame([(pipeline.report_json(result, sections),)], "report string")
+    document.coalesce(1).write.text(new_work_dir(spark, "cleaning-report"))
+    return pipeline.report_rows(spark, sections)
+
+
 def transformation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.clean(read_table(spark, data_dir, "invoice_ledger")).log_frame(spark)
 

@@ -6,7 +6,7 @@ tests together), then converts the winners in one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import ORDER_COLUMN, col, is_text
@@ -125,23 +125,22 @@ def coerce_boolean(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
     return df.withColumns(out) if out else df
 
 
-def date_layout_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, str | None]:
+def date_layout_counts(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, dict[str, int]]]:
+    """Per column, its non-null values and how many of them are dates in each layout."""
     aggs = {}
     for c in cols:
         aggs[f"nn_{c}"] = F.count(col(c))
         for i, layout in enumerate(LAYOUT_NAMES):
             aggs[f"{i}_{c}"] = F.count(parse_layout(col(c), layout))
     got = stats.one_row(df, aggs)
-    choice = {}
-    for c in cols:
-        nn = got[f"nn_{c}"]
-        choice[c] = None
-        if nn:
-            for i, layout in enumerate(LAYOUT_NAMES):
-                if got[f"{i}_{c}"] / nn >= min_ratio:
-                    choice[c] = layout
-                    break
-    return choice
+    return {c: (got[f"nn_{c}"], {layout: got[f"{i}_{c}"] for i, layout in enumerate(LAYOUT_NAMES)}) for c in cols}
+
+
+def date_layout_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, tuple[str, float] | None]:
+    """Per column, the first layout that reads at least ``min_ratio`` of its values, with the share it reads."""
+    return {c: next(((layout, n / non_null) for layout, n in counts.items() if non_null and n / non_null >= min_ratio),
+                    None)
+            for c, (non_null, counts) in date_layout_counts(df, cols).items()}
 
 
 def coerce_dates(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
@@ -150,7 +149,7 @@ def coerce_dates(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     values wins; the column becomes midnight timestamps in that layout."""
     cols = _text_cols(df, order_by, cols)
     choice = date_layout_choice(df, cols, min_ratio)
-    out = {c: parse_layout(col(c), layout) for c, layout in choice.items() if layout}
+    out = {c: parse_layout(col(c), found[0]) for c, found in choice.items() if found}
     return df.withColumns(out) if out else df
 
 
@@ -159,7 +158,8 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     """Decide each text column's new type: number (with money marks removed
     when the early values show them), else boolean, else date, else none.
 
-    Returns one decision per converted column: ``{"column", "to", "expr"}``.
+    Returns one decision per converted column: ``{"column", "to", "expr", "rate"}``, ``rate``
+    being the share of values that could be converted, and for dates their ``layout``.
     """
     cols = _text_cols(df, order_by, cols)
     if not cols:
@@ -172,19 +172,21 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
     for c in cols:
         target = _numeric_target(num[c], min_ratio)
         if target:
-            decisions[c] = {"column": c, "to": target, "expr": _to_number(candidates[c], target)}
+            decisions[c] = {"column": c, "to": target, "expr": _to_number(candidates[c], target),
+                            "rate": num[c]["parsed"] / num[c]["non_null"]}
         else:
             rest.append(c)
     boolean = _boolean_scores(df, rest) if rest else {}
     dates_for = [c for c in rest if not boolean[c]]
     for c in rest:
         if boolean[c]:
-            decisions[c] = {"column": c, "to": "boolean", "expr": to_boolean(col(c))}
+            decisions[c] = {"column": c, "to": "boolean", "expr": to_boolean(col(c)), "rate": 1.0}
     choice = date_layout_choice(df, dates_for, min_ratio) if dates_for else {}
-    for c, layout in choice.items():
-        if layout:
+    for c, found in choice.items():
+        if found:
+            layout, rate = found
             decisions[c] = {"column": c, "to": "timestamp", "expr": parse_layout(col(c), layout),
-                            "layout": layout}
+                            "layout": layout, "rate": rate}
     return [decisions[c] for c in cols if c in decisions]
 
 
@@ -193,3 +195,29 @@ def correct_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     """The cleaner's type step: numbers first, then booleans, then dates."""
     plan = plan_types(df, order_by, cols, sample, min_ratio)
     return df.withColumns({d["column"]: d["expr"] for d in plan}) if plan else df
+
+
+def conversion_decisions(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN,
+                         cols: list[str] | None = None, sample: int | None = 100,
+                         min_ratio: float = 0.5) -> DataFrame:
+    """Per text column and candidate type, how many values convert, and whether the type step picks it.
+
+    Candidates are tried in the order number, boolean, then each date layout; the first one accepted
+    is chosen.  A column without values has no rate and no choice.
+    """
+    cols = _text_cols(df, order_by, cols)
+    marked = set(currency_columns(df, order_by, cols, sample))
+    numbers = _numeric_scores(df, {c: strip_marks(col(c)) if c in marked else col(c) for c in cols})
+    tokens = stats.one_row(df, {c: F.count_if(F.lower(col(c)).isin(TRUE_TOKENS + FALSE_TOKENS)) for c in cols})
+    boolean, layouts = _boolean_scores(df, cols), date_layout_counts(df, cols)
+    rows = []
+    for c in cols:
+        n, open_choice = numbers[c]["non_null"], True
+        tried = [("number", numbers[c]["parsed"], n > 0 and numbers[c]["parsed"] / n >= min_ratio),
+                 ("boolean", tokens[c], boolean[c])]
+        tried += [(layout, k, n > 0 and k / n >= min_ratio) for layout, k in layouts[c][1].items()]
+        for candidate, converted, accepted in tried:
+            rows.append((c, candidate, n, converted, 100 * converted / n if n else None, open_choice and accepted))
+            open_choice = open_choice and not accepted
+    return spark.createDataFrame(rows, "column string, candidate string, non_null bigint, converted bigint, "
+                                       "conversion_rate double, chosen boolean")

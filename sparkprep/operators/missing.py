@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, append_columns, col, cols_of, is_boolean, is_numeric,
-                                         is_text, is_timestamp)
+from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, append_columns, col, cols_of, is_boolean,
+                                         is_datetime, is_numeric, is_text, is_timestamp)
 from sparkprep.operators import stats
 
 UNKNOWN = "Unknown"
@@ -168,6 +168,19 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
     return out.select(*cols_of(df.columns))
 
 
+def fill_method(dt: T.DataType, median: float | None) -> tuple[str, str | None]:
+    """How the standard cleaner fills gaps of a column of type ``dt``, and the fill as text."""
+    if is_numeric(dt):
+        return "median", number_text(median)
+    if is_text(dt):
+        return "unknown_placeholder", UNKNOWN
+    if is_datetime(dt):
+        return "keep_nat", "Not Imputed (kept as NaT)"
+    if is_boolean(dt):
+        return "default_false", "False"
+    return "none", None
+
+
 def missing_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:
     """Per column with gaps: count, share (2 decimals, half to even), and the
     fill the standard cleaner would use."""
@@ -179,17 +192,7 @@ def missing_report(spark: SparkSession, df: DataFrame, order_by: str = ORDER_COL
     medians = stats.exact_medians(df, numeric) if numeric else {}
     rows = []
     for c in with_gaps:
-        dt = types[c]
-        if is_numeric(dt):
-            method, fill = "median", number_text(medians[c])
-        elif is_text(dt):
-            method, fill = "unknown_placeholder", UNKNOWN
-        elif is_timestamp(dt) or isinstance(dt, T.DateType):
-            method, fill = "keep_nat", "Not Imputed (kept as NaT)"
-        elif is_boolean(dt):
-            method, fill = "default_false", "False"
-        else:
-            method, fill = "none", None
+        method, fill = fill_method(types[c], medians.get(c))
         rows.append((c, counts[c], round_half_even(100 * counts[c] / n), method, fill, f"{c}{FLAG_SUFFIX}"))
     return spark.createDataFrame(rows, MISSING_REPORT_SCHEMA)
 

@@ -122,7 +122,9 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, l
         for p in probs[c]:
             position = p * (st[f"n{i}"] - 1)
             low, high = (targets[c, r]["low"] if st[f"n{i}"] else None for r in (math.floor(position), math.ceil(position)))
-            result[c].append(low if low == high else low + (high - low) * (position - math.floor(position)))
+            # A median between two values is their mean, which interpolation can miss by a rounding error.
+            result[c].append(low if low == high else low / 2 + high / 2 if p == 0.5
+                             else low + (high - low) * (position - math.floor(position)))
     return result
 
 

@@ -70,6 +70,17 @@ def synonym(c: Column, mapping: dict[str, str] | None = None) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.lower(unicode_trim(c))), c)
 
 
+def synonym_counts(df: DataFrame, cols: list[str], mapping: dict[str, str] | None = None) -> dict[str, dict[str, int]]:
+    """Per column, how many values spell each canonical value in a known way; those that none spells are left out."""
+    mapping = SYNONYMS if mapping is None else mapping
+    spellings: dict[str, list[str]] = {}
+    for spelling, canonical in mapping.items():
+        spellings.setdefault(canonical, []).append(spelling)
+    got = stats.one_row(df, {(c, canonical): F.count_if(F.lower(unicode_trim(col(c))).isin(known))
+                             for c in cols for canonical, known in spellings.items()})
+    return {c: {canonical: got[c, canonical] for canonical in spellings if got[c, canonical]} for c in cols}
+
+
 def title_case(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
                max_distinct: int = MAX_DISTINCT, protected: list[str] | None = None) -> DataFrame:
     """Trim all text; title-case low-cardinality columns free of protected words."""
