@@ -72,3 +72,9 @@ def clean_all_pending_datasets(spark: SparkSession, data_dir: str, run: str | No
         versions = write_once(batch.clean_pending(spark, catalog, cells, cleaned, out), f"{out}/new_versions")
     batch.write_snapshots(catalog, cleaned, versions, out)
     return versions
+
+
+def clean_pending_uploads_report(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """What cleaning changes in the shape of each stored upload whose dataset is not processed yet."""
+    return batch.pending_upload_shapes(read_table(spark, data_dir, "stored_uploads"), read_table(spark, data_dir, "datasets"),
+                                       new_work_dir(spark, "pending-shapes", run))

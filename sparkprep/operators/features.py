@@ -106,17 +106,10 @@ def approx_quantile_bins(spark: SparkSession, df: DataFrame, order_by: str = ORD
     """Quintile edges from a sketch (exact minimum and maximum) and the exact
     number of values under each label."""
     cols = binnable_columns(df, order_by, cols)
-    aggs = {}
-    for c in cols:
-        v = stats.clean_number(df, c)
-        aggs[f"lo_{c}"] = F.min(v)
-        aggs[f"hi_{c}"] = F.max(v)
-        aggs[f"q_{c}"] = F.percentile_approx(v, QUINTILES[1:-1], accuracy)
-    got = stats.one_row(df, aggs)
+    ends = stats.one_row(df, {(c, end.__name__): end(stats.clean_number(df, c)) for c in cols for end in (F.min, F.max)})
     edges = {}
-    for c in cols:
-        inner = [float(x) for x in got[f"q_{c}"]]
-        e = [float(got[f"lo_{c}"])] + inner + [float(got[f"hi_{c}"])]
+    for c, inner in stats.sketched_quantiles(df, {c: QUINTILES[1:-1] for c in cols}, accuracy).items():
+        e = [float(ends[c, "min"]), *inner, float(ends[c, "max"])]
         for i in range(1, len(e)):
             e[i] = max(e[i], e[i - 1])
         if len(set(e)) == len(e):

@@ -240,11 +240,7 @@ def approx_median_fills(spark: SparkSession, df: DataFrame, order_by: str = ORDE
     """Per numeric column with gaps: the exact gap count and a sketched median
     (rank error about 1/accuracy) to fill them with."""
     cols = [f.name for f in df.schema.fields if f.name != order_by and is_numeric(f.dataType)]
-    aggs = {}
-    for c in cols:
-        aggs[f"m_{c}"] = F.count_if(is_missing(df, c))
-        aggs[f"q_{c}"] = F.percentile_approx(stats.clean_number(df, c), 0.5, accuracy)
-    got = stats.one_row(df, aggs)
-    rows = [(c, got[f"m_{c}"], float(got[f"q_{c}"]) if got[f"q_{c}"] is not None else None)
-            for c in cols if got[f"m_{c}"] > 0]
+    _, gaps = missing_counts(df, cols)
+    medians = stats.sketched_quantiles(df, {c: [0.5] for c in cols if gaps[c]}, accuracy)
+    rows = [(c, gaps[c], medians[c][0] if c in medians else None) for c in cols if gaps[c]]
     return spark.createDataFrame(rows, "column string, missing_count bigint, fill_value double")

@@ -90,18 +90,12 @@ def approx_outlier_fences(spark: SparkSession, df: DataFrame, order_by: str = OR
     """Fences from sketched quartiles (rank error about 1/accuracy) and exact
     counts outside them; one row per numeric column with enough values."""
     cols = _numeric_cols(df, order_by, cols)
-    aggs = {}
-    for c in cols:
-        v = stats.clean_number(df, c)
-        aggs[f"n_{c}"] = F.count(v)
-        aggs[f"q_{c}"] = F.percentile_approx(v, [0.25, 0.75], accuracy)
-    got = stats.one_row(df, aggs)
+    counts = stats.one_row(df, {c: F.count(stats.clean_number(df, c)) for c in cols})
+    quartiles = stats.sketched_quantiles(df, {c: [0.25, 0.75] for c in cols if counts[c] >= MIN_VALUES}, accuracy)
     bounds = {}
-    for c in cols:
-        if got[f"n_{c}"] >= MIN_VALUES:
-            q1, q3 = (float(x) for x in got[f"q_{c}"])
-            iqr = q3 - q1
-            bounds[c] = {"q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
+    for c, (q1, q3) in quartiles.items():
+        iqr = q3 - q1
+        bounds[c] = {"q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
     outside = _outside_counts(df, bounds)
     rows = [(c, b["q1"], b["q3"], b["iqr"], b["lower"], b["upper"], outside[c]) for c, b in bounds.items()]
     return spark.createDataFrame(rows, APPROX_SCHEMA)

@@ -128,6 +128,23 @@ def exact_quantiles(df: DataFrame, probs: dict[str, list[float]]) -> dict[str, l
     return result
 
 
+def sketched_quantiles(df: DataFrame, probs: dict[str, list[float]], accuracy: int) -> dict[str, list[float]]:
+    """Quantiles as in ``exact_quantiles``, but from a mergeable sketch (rank error about 1 / ``accuracy``).
+
+    The sketch is asked for both neighbours of each quantile, so that columns of few values come out exact.
+    Columns without values are left out.
+    """
+    counts = one_row(df, {c: F.count(clean_number(df, c)) for c in probs})
+    positions = {c: [p * (counts[c] - 1) for p in ps] for c, ps in probs.items() if counts[c] and ps}
+    # Half a rank inside, so that rounding can't reach the next one.
+    got = one_row(df, {c: F.percentile_approx(
+        clean_number(df, c), [(edge(x) + 0.5) / counts[c] for x in at for edge in (math.floor, math.ceil)], accuracy)
+        for c, at in positions.items()})
+    return {c: [low if low == high else low + (high - low) * (x - math.floor(x))
+                for x, low, high in zip(at, map(float, got[c][::2]), map(float, got[c][1::2]))]
+            for c, at in positions.items()}
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median per column (mean of the two middle values for an even count)."""
     q = exact_quantiles(df, {c: [0.5] for c in cols})

@@ -1,11 +1,14 @@
-"""The cleaning report, the log and the conversion decisions on a small table with known answers."""
+"""Reports of cleaning, type decisions and uploads on small tables with known answers."""
 
+import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkprep.operators import coerce, stats
-from sparkprep.plans import pipeline
+from sparkprep.operators import coerce, missing, outliers, stats
+from sparkprep.plans import batch, pipeline
+from sparkprep.sources import landing
 
 SCHEMA = "row_id long, `Total ($)` string, country string, seen string, n double"
 # Invented for this test.
@@ -84,3 +87,54 @@ def test_conversion_decisions(spark):
 def test_median_between_two_values_is_their_mean(spark):
     df = spark.createDataFrame([(4064.98,), (4064.99,)], "x double")
     assert stats.exact_medians(df, ["x"]) == {"x": (4064.98 + 4064.99) / 2}
+
+
+def files(spark, contents):
+    return spark.createDataFrame([(path, bytearray(text.encode())) for path, text in contents.items()],
+                                 "path string, content binary")
+
+
+def test_matching_uploads_are_combined(spark, tmp_path):
+    first = "Cust ID,Note\n1,a\n2,\n3,x\n"
+    uploads = {"a.csv": first, "b.csv": "cust_id,note\n1.0,a\n4,a\n4,A\n", "c.csv": "note,cust_id\na,1\n", "d.txt": first}
+
+    def combined(contents, out):
+        return {r["layout"]: tuple(r)[1:] for r in landing.combine_matching(files(spark, contents), out).collect()}
+
+    assert combined(uploads, f"{tmp_path}/1") == {"cust_id,note": (2, 6, 5, 1), "note,cust_id": (1, 1, 1, 0)}
+    folder = f"layout_id={hashlib.md5(b'cust_id,note').hexdigest()}"
+    table = spark.read.json(f"{tmp_path}/1/tables/*/{folder}")
+    assert sorted((r["cust_id"], r["note"] or "") for r in table.collect()) == [
+        ("1", "a"), ("2", ""), ("3", "x"), ("4", "A"), ("4", "a")]
+    # A file that comes twice adds no rows.
+    assert combined(uploads | {"e.csv": first}, f"{tmp_path}/2")["cust_id,note"] == (3, 9, 5, 4)
+
+
+def test_numbers_are_the_same_by_value(spark):
+    groups = [["5", "5.0", " 5", "+5"], ["9007199254740993"], ["9007199254740992", "9007199254740992.0"], ["0.5", ".50"],
+              ["five"], ["Five"], ["0", "-0.0"]]
+    df = spark.createDataFrame([(i, t) for i, group in enumerate(groups) for t in group], "g int, t string")
+    found = df.groupBy("g").agg(F.collect_set(landing.value_identity(F.col("t"))).alias("ids")).collect()
+    assert all(len(r["ids"]) == 1 for r in found) and len({r["ids"][0] for r in found}) == len(groups)
+
+
+def test_shapes_of_pending_uploads(spark, tmp_path):
+    text = "a,b\n1,x\n1.0,x\n2,\n2,\n"
+    stored = spark.createDataFrame([(1, "same.csv", bytearray(text.encode())), (2, "same.csv", bytearray(text.encode())),
+                                    (3, "done.csv", bytearray(text.encode())), (4, "empty.csv", bytearray(b""))],
+                                   "dataset_id long, path string, content binary")
+    datasets = spark.createDataFrame([(1, False), (2, False), (3, True), (4, False)], "id long, is_processed boolean")
+    got = sorted(map(tuple, batch.pending_upload_shapes(stored, datasets, str(tmp_path)).collect()))
+    # Two columns, a flag for b's gaps; too few values for labels.
+    assert got == [(1, 4, 2, 2, 3, 2), (2, 4, 2, 2, 3, 2)]
+
+
+def test_sketched_quantiles_of_few_values_are_exact(spark):
+    values = [3.0, 50.0, 54.0, 1.0, 90.0, 58.0, 2.0, 70.0, 61.0, 4.0, 99.0, 5.0, None, float("nan")]
+    df = spark.createDataFrame([(v, None) for v in values], "x double, y double")
+    probs = {"x": [0.2, 0.25, 0.5, 0.75, 0.8], "y": [0.5]}
+    got, want = stats.sketched_quantiles(df, probs, 10_000), stats.exact_quantiles(df, probs)
+    assert set(got) == {"x"} and got["x"] == pytest.approx(want["x"])
+    fills = missing.approx_median_fills(spark, df).collect()
+    assert {r["column"]: (r["missing_count"], r["fill_value"]) for r in fills} == {"x": (2, 52.0), "y": (14, None)}
+    assert {r["column"] for r in outliers.approx_outlier_fences(spark, df).collect()} == {"x"}
