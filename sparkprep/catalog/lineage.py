@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from sparkprep.session import new_work_dir
 
-MAX_PASSES = 64
-
-
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -37,57 +34,44 @@ def lineage_roots(spark: SparkSession, datasets: DataFrame) -> DataFrame:
                    "parent_dataset_id", "left")
              .select("id", F.when(F.col("_known"), F.col("parent_dataset_id")).alias("parent")))
     links = _materialize(links, f"{work}/links")
-
-    # anc: node reached after len links; mn: smallest id on the way (anc excluded).
-    state = links.select(
-        "id",
-        F.coalesce("parent", "id").alias("anc"),
-        F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("len"),
-        F.col("id").alias("mn"))
-    terminal = links.select(F.col("id").alias("anc"), F.col("parent").isNull().alias("done"))
-    state = _materialize(state.join(terminal, "anc"), f"{work}/pass0")
-
-    total = state.count()
-    passes, open_rows = 0, state.where(~F.col("done")).count()
-    while open_rows and passes < MAX_PASSES and (1 << passes) <= 2 * total:
+    state = _follow(links, f"{work}/walk")
+
+    # Walks that never end have gone round their cycle, and the row they stand on knows its smallest id.
+    # Without the link that leaves this id they end there.
+    endless = state.where(~F.col("done"))
+    if not endless.isEmpty():
+        on_cycle = endless.select(F.col("id").alias("anc"), F.col("mn").alias("root"))
+        roots = (endless.select("anc").distinct().join(on_cycle, "anc").select(F.col("root").alias("id")).distinct()
+                 .withColumn("_root", F.lit(True)))
+        cut = (links.join(endless.select("id"), "id", "left_semi").join(roots, "id", "left")
+               .select("id", F.when(F.col("_root").isNull(), F.col("parent")).alias("parent")))
+        ended = _follow(_materialize(cut, f"{work}/cut"), f"{work}/cycles")
+        state = state.where("done").unionByName(ended)
+    return state.select("id", F.col("anc").alias("root_id"), F.col("len").cast("int").alias("depth"))
+
+
+def _follow(links: DataFrame, work: str) -> DataFrame:
+    """Follow every row's links to their end.
+
+    Returns the row reached (``anc``), the links to it (``len``), the smallest id on the way, the row
+    reached left out (``mn``), and whether the walk ended (``done``).  A walk that has not ended
+    after more links than there are rows is on a cycle.
+    """
+    ended = F.col("parent").isNull()
+    state = _materialize(links.select(
+        "id", F.coalesce("parent", "id").alias("anc"), F.when(ended, 0).otherwise(1).cast("bigint").alias("len"),
+        F.col("id").alias("mn"), ended.alias("done")), f"{work}0")
+    total, passes = state.count(), 0
+    while (1 << passes) <= 2 * total and not state.where(~F.col("done")).isEmpty():
         passes += 1
-        nxt = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("len").alias("len2"),
-                           F.col("mn").alias("mn2"), F.col("done").alias("done2"))
-        stepped = state.join(nxt, "anc", "left").select(
-            "id",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("anc2")).alias("anc"),
-            F.when(F.col("done"), F.col("len")).otherwise(F.col("len") + F.col("len2")).alias("len"),
-            F.when(F.col("done"), F.col("mn")).otherwise(F.least("mn", "mn2")).alias("mn"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"))
-        state = _materialize(stepped, f"{work}/pass{passes}")
-        open_rows = state.where(~F.col("done")).count()
-
-    finished = state.where(F.col("done")).select("id", F.col("anc").alias("root_id"),
-                                                 F.col("len").cast("int").alias("depth"))
-    if not open_rows:
-        return finished
-    return finished.unionByName(_cycle_roots(spark, links, state.where(~F.col("done")), work))
-
-
-def _cycle_roots(spark: SparkSession, links: DataFrame, open_state: DataFrame, work: str) -> DataFrame:
-    """Rows whose walk never ends: after more links than there are datasets
-    each stands on its cycle, whose smallest id is the ``mn`` of that cycle
-    node; depth comes from walking the few such rows one link at a time."""
-    cycle_min = open_state.select(F.col("id").alias("anc"), F.col("mn").alias("root_id"))
-    targets = open_state.join(cycle_min, "anc").select("id", "root_id")
-    walk = targets.select("id", "root_id", F.col("id").alias("cur"), F.lit(0).alias("depth"))
-    walk = _materialize(walk, f"{work}/cycle0")
-    step = 0
-    while walk.where(F.col("cur") != F.col("root_id")).count() and step < 1 << 20:
-        step += 1
-        moved = (walk.join(links.select(F.col("id").alias("cur"), "parent"), "cur", "left")
-                 .select("id", "root_id",
-                         F.when(F.col("cur") == F.col("root_id"), F.col("cur")).otherwise(F.col("parent"))
-                         .alias("cur"),
-                         F.when(F.col("cur") == F.col("root_id"), F.col("depth"))
-                         .otherwise(F.col("depth") + 1).alias("depth")))
-        walk = _materialize(moved, f"{work}/cycle{step}")
-    return walk.select("id", "root_id", F.col("depth").cast("int").alias("depth"))
+        reached = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("len").alias("len2"),
+                               F.col("mn").alias("mn2"), F.col("done").alias("done2"))
+        # Walks that ended are not joined again, so a root of very many rows is no hot key.
+        further = state.where(~F.col("done")).join(reached, "anc").select(
+            "id", F.col("anc2").alias("anc"), (F.col("len") + F.col("len2")).alias("len"),
+            F.least("mn", "mn2").alias("mn"), F.col("done2").alias("done"))
+        state = _materialize(state.where("done").unionByName(further), f"{work}{passes}")
+    return state
 
 
 def version_family_sizes(roots: DataFrame, datasets: DataFrame) -> DataFrame:

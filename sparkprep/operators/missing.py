@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from sparkprep.functions.columns import (FLAG_SUFFIX, ORDER_COLUMN, append_columns, col, cols_of, is_boolean,
                                          is_datetime, is_numeric, is_text, is_timestamp)
 from sparkprep.operators import stats
+from sparkprep.session import shared_dir
 
 UNKNOWN = "Unknown"
 
@@ -113,14 +114,12 @@ def impute_mode(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | N
     return df.withColumns(fills) if fills else df
 
 
-def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
-                          rows_per_bucket: int = 1_000_000) -> DataFrame:
+def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None) -> DataFrame:
     """Timestamp gaps take the previous non-null value in ``order_by`` order;
     leading gaps take the first non-null value.
 
-    A single window over the whole table would run in one task, so rows are
-    cut into contiguous ranges of ``order_by`` (boundaries from a quantile
-    sketch, so ranges hold similar row counts).  Each range is filled by a
+    A single window over the whole table would run in one task, so the table
+    is range-partitioned on ``order_by`` and saved.  Each range is filled by a
     partitioned window; the value carried into a range from earlier ranges
     comes from a small per-range table (one row per range), which is joined
     back.  ``order_by`` must be unique.
@@ -129,18 +128,10 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
         cols = [f.name for f in df.schema.fields if f.name != order_by and is_timestamp(f.dataType)]
     if not cols:
         return df
+    shared_dir(df.sparkSession)
     order = col(order_by)
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = sorted(set(df.agg(F.percentile_approx(order, probs, 10_000)).first()[0]))
-        # bucket = number of edges strictly below the key: a contiguous range id.
-        edge_arr = F.array(*[F.lit(e) for e in edges])
-        bucket = F.size(F.filter(edge_arr, lambda e: e < order))
-    else:
-        bucket = F.lit(0)
-    work = df.withColumn("_bucket", bucket)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work = df.repartitionByRange(parts, order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
     within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     filled = work.withColumns({f"_ff_{i}": F.last(col(c), ignorenulls=True).over(within)
@@ -155,11 +146,10 @@ def fill_forward_backward(df: DataFrame, order_by: str = ORDER_COLUMN, cols: lis
         F.last(F.col(f"_last_{i}"), ignorenulls=True).over(carry_w).alias(f"_carry_{i}")
         for i in range(len(cols))])
     # Carried as text so no time zone of the Python process can shift them.
-    first_vals = stats.one_row(df, {c: F.min_by(col(c).cast("string"), F.when(col(c).isNotNull(), order))
+    first_vals = stats.one_row(work, {c: F.min_by(col(c).cast("string"), F.when(col(c).isNotNull(), order))
                                     for c in cols})
 
-    # carry has one row per range; it grows with the table, so the join is
-    # left to adaptive execution, which broadcasts it only while it is small.
+    # carry has one row per range; adaptive execution broadcasts it while it is small.
     joined = filled.join(carry, "_bucket", "left")
     out = joined.withColumns({
         c: F.coalesce(col(c), F.col(f"_ff_{i}"), F.col(f"_carry_{i}"),

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkprep.catalog.lineage import lineage_roots
 from sparkprep.functions.format import timestamp_text
 from sparkprep.functions.text import tidy_names
 from sparkprep.operators import (coerce, columns, duplicates, features, missing, outliers, profile, ranking,
@@ -42,12 +43,20 @@ def test_mode_ties_to_smallest(spark):
     assert by_id(missing.impute_mode(df), "s") == ["b", "a", "b", "a", "a"]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 2])
-def test_forward_backward_fill(spark, rows_per_bucket):
+@pytest.fixture(params=["1", "4"])
+def ranges(spark, request):
+    """How many ranges a table is cut into."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_forward_backward_fill(spark, ranges):
     d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     df = frame(spark, [(1, None), (2, d1), (3, None), (4, d2), (5, None), (6, None), (7, None)],
                "row_id long, t timestamp_ntz")
-    out = missing.fill_forward_backward(df, rows_per_bucket=rows_per_bucket)
+    out = missing.fill_forward_backward(df)
     assert by_id(out, "t") == [d1, d1, d1, d2, d2, d2, d2]
 
 
@@ -63,7 +72,7 @@ def test_forward_fill_matches_brute_force_across_ranges(spark):
         last = v if v is not None else last
         expected.append(last if last is not None else first)
     df = frame(spark, rows, "row_id long, t timestamp_ntz")
-    out = missing.fill_forward_backward(df, rows_per_bucket=37)
+    out = missing.fill_forward_backward(df)
     assert by_id(out, "t") == expected
 
 
@@ -297,3 +306,23 @@ def test_extended_cleaner_counts_days_to_any_date(spark):
                    "from range(3)")
     got = pipeline.clean_extended(df).table
     assert {r["days_between_pay_day_sent"] for r in got.collect()} == {3}
+
+
+def test_lineage_with_cycles_equals_walking_each_link(spark):
+    rng = random.Random(3)
+    # Chains, trees, unknown parents, a row that is its own parent, and cycles with tails.
+    parents = {i: rng.choice([None, 999, *range(1, i)]) for i in range(1, 60)}
+    parents |= {i: i - 1 for i in range(61, 95)} | {60: 94, 95: 70, 96: 95, 97: 97, 98: 99, 99: 98, 100: 98}
+    want = {}
+    for start in parents:
+        walk = [start]
+        while (following := parents[walk[-1]]) in parents and following not in walk:
+            walk.append(following)
+        if following in parents:
+            root = min(walk[walk.index(following):])
+            want[start] = (root, walk.index(root))
+        else:
+            want[start] = (walk[-1], len(walk) - 1)
+    df = spark.createDataFrame(list(parents.items()), "id long, parent_dataset_id long")
+    got = {r["id"]: (r["root_id"], r["depth"]) for r in lineage_roots(spark, df).collect()}
+    assert got == want
