@@ -28,9 +28,23 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that shares four fifths of its five-word shingles."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of rows that share four fifths of their five-word shingles: one with the least id.
+
+    Texts are told apart by a hash of their own, so rows with equal ids or none are compared like any others.
+    Rows without words are in no group, and all stay.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    worded = docs.where(has_words).withColumn("_text", F.xxhash64("text"))
+    keyed = worded.select(F.col("_text").alias("doc_id"), "text")
+    groups = jaccard_join.near_duplicates(keyed, texts=keyed.groupBy("doc_id").agg(F.first("text").alias("text")))
+
+    # Ids come first, in their order; rows without one after them.
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id")
+    ranks = worded.groupBy("_text").agg(F.min(rank).alias("rank"))
+    first = (groups.select(F.col("doc_id").alias("_text"), "component_id").distinct().join(ranks, "_text")
+             .groupBy("component_id").agg(F.min(F.struct("rank", "_text"))["_text"].alias("_text")))
+    rows = worded.groupBy("_text").agg(F.min_by(F.struct(*docs.columns), rank).alias("row"))
+    return rows.join(first, "_text", "left_semi").select("row.*").unionByName(docs.where(~has_words))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

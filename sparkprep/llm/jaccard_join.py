@@ -279,10 +279,12 @@ def search_blocks(members: DataFrame, shingle_words: int, percent: int) -> DataF
     return tasks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                    texts: DataFrame | None = None) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
-    component_id is the least doc_id reachable over links of at least ``percent`` similarity.
+    component_id is the least doc_id reachable over links of at least ``percent`` similarity.  Where many rows
+    have the same doc_id and text, ``texts`` (doc_id, text) has them once, so that they don't gather in one task.
     """
     spark = documents.sparkSession
     saved = new_work_dir(spark, "shingle-sets")
@@ -298,7 +300,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     parts = leaders.groupBy("root").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
     members = (leaders.join(parts, "root").select(
         "doc_id", "node", F.col("root").alias("block"), "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
-        .join(documents.select("doc_id", "text"), "doc_id"))
+        .join((documents if texts is None else texts).select("doc_id", "text"), "doc_id"))
     roots = connected_components(search_blocks(members, shingle_words, percent))
 
     # Documents without shingles are told apart by their own id.

@@ -165,6 +165,20 @@ def test_pipeline_stages(spark, tmp_path, texts):
     assert kept.where(F.col("text").contains(item)).count() == 0
 
 
+def test_one_row_of_each_group_of_similar_rows_stays(spark):
+    """Made-up rows: one given twice, copies and an edited copy without an id, an id with two texts, and no words."""
+    twice, copied, near, one, other = (prose(80) for _ in range(5))
+    rows = [(1, twice), (1, twice), (None, copied), (None, copied), (None, copied + " end"), (7, near + " end"), (3, near),
+            (None, near), (5, one), (5, other), (8, None), (8, None), (None, ""), (None, " \n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_similar(spark, docs, "").collect()]
+    worded = [(i, t.removesuffix(" end")) for i, t in kept if t and t.strip()]
+    assert sorted(worded, key=str) == sorted([(1, twice), (None, copied), (3, near), (5, one), (5, other)], key=str)
+    assert sorted((r for r in kept if not (r[1] and r[1].strip())), key=str) == sorted(rows[-4:], key=str)
+    whole = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(kept, docs.schema), "")
+    assert whole.where("doc_id = 1").first().text == twice
+
+
 @pytest.mark.parametrize("changed", [4, 9, 14])
 def test_links_within_a_block_connect_all_similar_sets(changed):
     import numpy as np
