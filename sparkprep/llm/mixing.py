@@ -26,12 +26,12 @@ TEMPERATURE = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 #: Raking ends when no category is off its target by more than this share of it, or after so many sweeps.
 TOLERANCE, SWEEPS = 0.01, 12
 
-#: Terms that speak for a topic, as written; a text without any is "general".
+#: Terms, in lower case, that speak for a topic, however they are written; a text without any is "general".
 TOPIC_TERMS = {
-    "legal": ("license", "License", "LICENSE", "copyright", "Copyright", "warranty"),
-    "contact": ("@", "phone", "street", "Street"),
-    "markup": ("http", "</", "{"),
-    "promotion": ("!!", "$$", "%%", "click here"),
+    "legal": ("license", "copyright", "warranty", "all rights reserved", "licence", "lizenz", "licencia"),
+    "contact": ("@", "phone", "tel.", "street", "+1", "+49"),
+    "markup": ("http", "</", "{", "();", "=="),
+    "promotion": ("!!", "$$", "%%", "click here", "free "),
 }
 #: Bytes of text to a token, as a rule of thumb.
 TOKEN_BYTES = 4
@@ -42,10 +42,12 @@ def topic_of(text: Column, terms: dict[str, tuple[str, ...]] = TOPIC_TERMS) -> C
     def candidate(covered: Column, rank: int, topic: str) -> Column:
         return F.struct(covered.alias("covered"), F.lit(rank).alias("rank"), F.lit(topic).alias("topic"))
 
-    text = F.coalesce(text, F.lit(""))
+    text = F.lower(F.coalesce(text, F.lit("")))
     found = [candidate(F.lit(0), 1, "general")]
     for rank, (topic, words) in enumerate(terms.items()):
-        gone = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(w))) for w in words]
+        # To look whether a term is there takes much less time than to replace it.
+        gone = [F.when(text.contains(w), F.octet_length(text) - F.octet_length(F.replace(text, F.lit(w)))).otherwise(0)
+                for w in words]
         found.append(candidate(sum(gone[1:], gone[0]), -rank, topic))
     return F.array_max(F.array(*found))["topic"]
 

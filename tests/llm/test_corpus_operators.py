@@ -130,6 +130,14 @@ def test_mixing_keeps_the_wanted_share(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_topics_are_found_however_their_terms_are_written(spark):
+    """Made-up texts."""
+    topics = {"All Rights Reserved.": "legal", "LIZENZ": "legal", "Call +1 (017) 555-7713": "contact", "Tel. 5": "contact",
+              "PHONE": "contact", "HTTP": "markup", "a == b": "markup", "Click Here": "promotion", "plain": "general", None: "general"}
+    texts = spark.createDataFrame([(t,) for t in topics], "text string")
+    assert {r.text: r.topic for r in texts.select("text", mixing.topic_of(F.col("text")).alias("topic")).collect()} == topics
+
+
 RULES = {"com/": "allow", "shop.com/en/": "block", "www.shop.com/en/": "allow", "net/es/": "block"}
 URLS = {"https://www.Shop.com/en/1": ("www.shop.com", "/en/1", "www.shop.com/en/", "allow"),
         "http://m.shop.com/en/?q=/x": ("m.shop.com", "/en/", "shop.com/en/", "block"),
