@@ -7,8 +7,8 @@ turns.  Rendering a turn with two other texts shows where its text lies within
 its span, so no knowledge of the template's markers is needed.
 
 Turns are ordered by turn number, nulls first, then role and text.  A null role
-or text is empty.  Repeated rows are turns of their own.  Rows without a
-conversation id form one conversation.
+or text is empty.  Repeated rows are turns of their own.  Nothing tells which
+rows without a conversation id belong together, so each is a conversation.
 """
 
 from __future__ import annotations
@@ -81,9 +81,8 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     Returns conv_id, formatted, loss_spans (array of start and end, for the turns whose role is ``learn_from``)
     and rewrites_history.
     """
-    turns = F.array_sort(F.collect_list(F.struct(
-        F.coalesce("turn", F.lit(-(1 << 62))).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"))))
+    turn = F.struct(F.coalesce("turn", F.lit(-(1 << 62))).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
+                    F.coalesce("text", F.lit("")).alias("text"))
 
     @F.pandas_udf("formatted string, loss_spans array<struct<start:int,end:int>>, rewrites_history boolean")
     def rendered(conversations: pd.Series) -> pd.DataFrame:
@@ -95,5 +94,7 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
             out.append((r.formatted, loss, r.rewrites_history))
         return pd.DataFrame(out, columns=["formatted", "loss_spans", "rewrites_history"])
 
-    return (rows.groupBy("conv_id").agg(turns.alias("turns"))
+    known = rows.where("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    single = rows.where("conv_id is null").select("conv_id", F.array(turn).alias("turns"))
+    return (known.unionByName(single)
             .select("conv_id", rendered("turns").alias("r")).select("conv_id", "r.*"))

@@ -109,6 +109,14 @@ def test_chat_orders_turns_and_takes_nulls(spark):
     assert len(chat.read_turns(got[2].formatted)) == 2
 
 
+def test_chat_rows_without_a_conversation_stay_apart(spark):
+    """Made-up turns."""
+    rows = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 1, "assistant", "b"), (1, 0, "user", "c")],
+                                 "conv_id long, turn long, role string, text string")
+    got = sorted((str(r.conv_id), chat.read_turns(r.formatted)) for r in chat.format_conversations(rows).collect())
+    assert got == [("1", [("user", "c")]), ("None", [("assistant", "b")]), ("None", [("assistant", "b")]), ("None", [("user", "a")])]
+
+
 def found_by_hand(items, text, window):
     words, hit, found = decontaminate.words_of(text), set(), set()
     for item, passage in items:
