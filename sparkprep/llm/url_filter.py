@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 #: Share of labelled URLs that a mined rule must cover, and share of those that must have its verdict.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.01, 0.9
-#: Tokens in a mined rule at most.
-MAX_RULE_TOKENS = 3
 
 _AUTHORITY_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -67,7 +65,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     consequent = F.col("consequent")[0]
     return (model.associationRules
-            .where(consequent.startswith("verdict:") & (F.size("antecedent") <= MAX_RULE_TOKENS))
+            .where(consequent.startswith("verdict:"))
             .select(F.array_sort("antecedent").alias("tokens"), F.substring(consequent, 9, 1 << 20).alias("verdict"),
                     "confidence", "support"))
 

@@ -159,6 +159,14 @@ def test_mined_rules_decide_other_urls(spark):
     assert [(r.tokens, r.mined) for r in url_filter.match_rules(new, rules).collect()] == [(["host:pills", "tld:org"], "block")]
 
 
+def test_mined_rules_can_need_many_tokens(spark):
+    tokens = ["host:a", "host:b", "path:c", "tld:d"]
+    known = [(tokens, "block")] * 20 + [([t for t in tokens if t != left], "allow") for left in tokens] * 5
+    rules = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"))
+    new = spark.createDataFrame([(tokens,)], "tokens array<string>")
+    assert [r.mined for r in url_filter.match_rules(new, rules).collect()] == ["block"]
+
+
 @pytest.mark.parametrize("texts", [corpus(), []], ids=["documents", "empty"])
 def test_pipeline_stages(spark, tmp_path, texts):
     docs = documents(spark, texts + texts[:2], ", spans string, items int")
