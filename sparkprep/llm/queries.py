@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.jobs import read_table
-from sparkprep.llm import decontaminate, html_text, jaccard_join, mixing, quality, suffix_dedup, token_counts, url_filter
+from sparkprep.llm import (decontaminate, html_text, jaccard_join, mixing, quality, suffix_dedup, token_alignment,
+                           token_counts, token_files, url_filter)
+from sparkprep.session import new_work_dir
 
 #: Scores from which on a document counts as good.
 GOOD_QUALITY = 0.3
+#: The token written after each document.
+END_OF_DOCUMENT = 0
 #: Tokens that fit into a context.
 TOKEN_LIMIT = 512
 #: Site rules: host and start of the path, with their verdict.
@@ -77,6 +81,23 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
 
 
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files that hold them."""
+    files = new_work_dir(spark, "token-files")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, files, END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of the groups they form."""
+    byte_bpe, pieces = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+                        for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.align_documents(
+        read_table(spark, data_dir, "documents"), byte_bpe, pieces, groups=digest).withColumnRenamed("groups", "groups_sha256")
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by site rules and by rules mined from the URLs those decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
