@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import col
-from sparkprep.llm.token_ids import TokenEncoder
+from sparkprep.llm.token_ids import worker_encoder
 
 #: Ids in a block, and how many of them must fit its width.
 BLOCK, FITTING = 128, 120
@@ -44,14 +44,15 @@ def pack(ids: np.ndarray) -> bytes:
     blocks = -(-ids.size // BLOCK)
     values = np.pad(ids.astype("<u4"), (0, blocks * BLOCK - ids.size), "edge" if ids.size else "constant").reshape(blocks, BLOCK)
     least = values.min(1, initial=np.iinfo("u4").max)
-    above = (values - least[:, None]).astype(np.uint64)
+    above = values - least[:, None]
     width = np.frexp(np.partition(above, FITTING - 1, axis=1)[:, FITTING - 1].astype(float))[1].astype(np.uint8)
-    over = (above >> width[:, None].astype(np.uint64)) != 0
+    fits = ((1 << width.astype(np.int64)) - 1).astype("<u4")
+    over = above > fits[:, None]
     starts = np.concatenate(([0], np.cumsum(2 * width.astype(int))))
     words = np.zeros(starts[-1], "<u8")
     for w in map(int, np.unique(width[width > 0])):
         rows = np.flatnonzero(width == w)
-        fields = np.ascontiguousarray(above[rows].T) & np.uint64((1 << w) - 1)
+        fields = np.ascontiguousarray((above[rows] & fits[rows[0]]).T).astype(np.uint64)
         packed = np.zeros((2 * w, rows.size), np.uint64)
         for place, field in enumerate(fields):
             word, bit = divmod(place * w, 64)
@@ -106,7 +107,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, out: str, end_i
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, start, part, held, size = TokenEncoder(tokenizer.value), 0, 0, [], 0
+        encoder, start, part, held, size = worker_encoder(tokenizer.value), 0, 0, [], 0
 
         def segment() -> pd.DataFrame:
             lengths = [len(ids) // 4 for _, ids in held]

@@ -6,13 +6,18 @@ pieces in a row.  Most pieces come again and again; only new ones are encoded.
 
 from __future__ import annotations
 
+import struct
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from sparkprep.llm.token_counts import BYTE_CHARACTERS, CACHE_LENGTH, PIECE, WORD
 
-#: Pieces that a worker remembers before it starts over.
+#: Pieces that a worker gathers before it forgets those it has not met since the last time.
 CACHE_PIECES = 500_000
+#: What stands for a blank in a byte-level vocabulary, where other printable ASCII characters stand for themselves.
+BLANK = chr(BYTE_CHARACTERS[ord(" ")])
 
 
 class PieceIds(dict[str, bytes]):
@@ -21,14 +26,28 @@ class PieceIds(dict[str, bytes]):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Keep what was met since the last call, for as long again."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, piece: str) -> bytes:
+        known = self.older.get(piece)
+        if known is not None:
+            self[piece] = known
+            return known
         if WORD.fullmatch(piece):  # a single word needs no splitting, only merging of its bytes
-            tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            if piece.isascii():
+                characters = piece.replace(" ", BLANK)
+            else:
+                characters = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            tokens = self.tokenizer.model.tokenize(characters)
             ids = [t.id for t in tokens]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= CACHE_LENGTH:
             self[piece] = found
         return found
@@ -55,5 +74,11 @@ class TokenEncoder:
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.pieces) > CACHE_PIECES:
-            self.pieces = PieceIds(self.tokenizer)
+            self.pieces.forget()
         return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(tokenizer_json: str, plain: bool = False) -> TokenEncoder:
+    """An encoder that the tasks of one worker share, so that its cache outlives each of them."""
+    return TokenEncoder(tokenizer_json, plain)
