@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 _WS = r"[\s\x{1C}-\x{1F}]"
 TRIM_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
-# Runs of cased letters (upper, lower, title case) and runs of anything else.
-TITLE_PIECES = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
-CASED_RUN = r"^[\p{Lu}\p{Ll}\p{Lt}]"
+# Letters that have a case, as Unicode defines it, and runs of these and of anything else.
+CASED = r"\p{IsUppercase}\p{IsLowercase}\p{Lt}"
+TITLE_PIECES = f"[{CASED}]+|[^{CASED}]+"
+CASED_RUN = f"^[{CASED}]"
 
 
 def unicode_trim(c: Column) -> Column:
@@ -31,12 +32,13 @@ def title_case(c: Column) -> Column:
 
     ``initcap`` only capitalizes after spaces, so ``1-URGENT`` would stay
     ``1-urgent``; here it becomes ``1-Urgent`` and ``o'neil`` ``O'Neil``.
+    Of a single letter ``initcap`` gives the title case: ``ß`` becomes ``Ss``.
     """
     pieces = F.regexp_extract_all(c, F.lit(f"({TITLE_PIECES})"), 1)
     cased = F.transform(
         pieces,
         lambda p: F.when(p.rlike(CASED_RUN),
-                         F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))))
+                         F.concat(F.initcap(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))))
         .otherwise(p))
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
 

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import col
 from sparkprep.llm.token_counts import BYTE_CHARACTERS
-from sparkprep.llm.token_ids import worker_encoder
+from sparkprep.llm.token_ids import TokenEncoder
 from sparkprep.session import new_work_dir, shared_dir, write_once
 
 #: Tokens of the first tokenizer in a strip, and in the batch of texts that is aligned at once.
-STRIP_TOKENS, BATCH_TOKENS = 64, 400_000
+STRIP_TOKENS, BATCH_TOKENS = 64, 100_000
 #: Id pairs whose counts are broadcast, at 17 bytes each; those of rarer pairs are joined.
 TABLE_PAIRS = 1_000_000
 
@@ -53,7 +53,7 @@ class Tokenizers:
     """The two tokenizers; the first encodes a text after a blank, which the second adds by itself."""
 
     def __init__(self, byte_bpe_json: str, piece_model: bytes):
-        self.first = worker_encoder(byte_bpe_json, plain=True)
+        self.first = TokenEncoder(byte_bpe_json, plain=True)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
 
     def vocabularies(self) -> tuple[Vocabulary, Vocabulary]:

@@ -61,13 +61,13 @@ def strip_currency(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str]
 def _numeric_scores(df: DataFrame, exprs: dict[str, Column]) -> dict[str, dict]:
     aggs = {"__rows": F.count(F.lit(1))}
     for c, e in exprs.items():
-        aggs[f"nn_{c}"] = F.count(e)
+        aggs["all", c] = F.count(e)
         aggs[f"ok_{c}"] = F.count_if(is_decimal(e))
         # Integers beyond bigint count as decimals, so that none is lost.
         aggs[f"int_{c}"] = F.count_if(is_integer_literal(e) & unicode_trim(e).try_cast("bigint").isNotNull())
     got = stats.one_row(df, aggs)
     rows = got["__rows"]
-    return {c: {"rows": rows, "non_null": got[f"nn_{c}"], "parsed": got[f"ok_{c}"],
+    return {c: {"rows": rows, "non_null": got["all", c], "parsed": got[f"ok_{c}"],
                 "integers": got[f"int_{c}"]} for c in exprs}
 
 
@@ -105,9 +105,9 @@ def _boolean_scores(df: DataFrame, cols: list[str]) -> dict[str, bool]:
     """True for columns whose non-null values are all yes/no tokens (lower-cased,
     not trimmed) and that have between 1 and 10 distinct raw values."""
     tokens = TRUE_TOKENS + FALSE_TOKENS
-    got = stats.one_row(df, {c: F.count_if(col(c).isNotNull() & ~F.lower(col(c)).isin(tokens))
-                             for c in cols} | {f"nn_{c}": F.count(col(c)) for c in cols})
-    candidates = [c for c in cols if got[c] == 0 and got[f"nn_{c}"] > 0]
+    got = stats.one_row(df, {("other", c): F.count_if(col(c).isNotNull() & ~F.lower(col(c)).isin(tokens)) for c in cols}
+                        | {("all", c): F.count(col(c)) for c in cols})
+    candidates = [c for c in cols if got["other", c] == 0 and got["all", c] > 0]
     distinct = stats.distinct_counts(df, {c: col(c) for c in candidates})
     return {c: c in candidates and 1 <= distinct[c] <= 10 for c in cols}
 
@@ -129,11 +129,11 @@ def date_layout_counts(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, d
     """Per column, its non-null values and how many of them are dates in each layout."""
     aggs = {}
     for c in cols:
-        aggs[f"nn_{c}"] = F.count(col(c))
-        for i, layout in enumerate(LAYOUT_NAMES):
-            aggs[f"{i}_{c}"] = F.count(parse_layout(col(c), layout))
+        aggs["all", c] = F.count(col(c))
+        for layout in LAYOUT_NAMES:
+            aggs[layout, c] = F.count(parse_layout(col(c), layout))
     got = stats.one_row(df, aggs)
-    return {c: (got[f"nn_{c}"], {layout: got[f"{i}_{c}"] for i, layout in enumerate(LAYOUT_NAMES)}) for c in cols}
+    return {c: (got["all", c], {layout: got[layout, c] for layout in LAYOUT_NAMES}) for c in cols}
 
 
 def date_layout_choice(df: DataFrame, cols: list[str], min_ratio: float) -> dict[str, tuple[str, float] | None]:

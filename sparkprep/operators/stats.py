@@ -175,19 +175,15 @@ def distinct_counts(df: DataFrame, exprs: dict[str, Column]) -> dict[str, int]:
     return {k: found.get(i, 0) for i, k in enumerate(names)}
 
 
-# Columns whose sketch says more than this many distinct values are not
-# counted exactly by ``capped_distinct_counts``.
-SKETCH_MARGIN = 20
+# Relative standard error of the sketch of distinct values; six of them leave no doubt.
+SKETCH_ERROR = 0.05
 
 
 def capped_distinct_counts(df: DataFrame, exprs: dict[str, Column], limit: int) -> dict[str, int]:
-    """Distinct non-null values per expression, exact up to ``limit``.
+    """Distinct non-null values per expression, to be compared with ``limit``.
 
-    Callers only compare the counts with ``limit``.  A HyperLogLog sketch per
-    column comes first; columns it puts far above the limit (more than
-    ``SKETCH_MARGIN`` times it) keep the sketch value, and only the others are
-    counted exactly, so a column with millions of distinct values is never
-    shuffled value by value just to learn that it has many.
+    A HyperLogLog sketch per column comes first.  Only columns for which it can't tell on which side of the limit
+    they lie are counted exactly, so no other column is shuffled value by value.
     """
     if not exprs:
         return {}
@@ -195,8 +191,8 @@ def capped_distinct_counts(df: DataFrame, exprs: dict[str, Column], limit: int)
     parts = [F.when(exprs[k].isNotNull(), F.struct(F.lit(i).alias("k"), exprs[k].cast("string").alias("v")))
              for i, k in enumerate(names)]
     sketched = {r["k"]: r["n"] for r in long_form(df, parts).groupBy("k")
-                .agg(F.approx_count_distinct("v", 0.05).alias("n")).collect()}
+                .agg(F.approx_count_distinct("v", SKETCH_ERROR).alias("n")).collect()}
     approx = {k: sketched.get(i, 0) for i, k in enumerate(names)}
-    small = {k: exprs[k] for k in names if approx[k] <= limit * SKETCH_MARGIN}
-    exact = distinct_counts(df, small)
+    doubtful = {k: exprs[k] for k in names if abs(approx[k] - limit) <= 6 * SKETCH_ERROR * limit + 1}
+    exact = distinct_counts(df, doubtful)
     return {k: exact.get(k, approx[k]) for k in names}

@@ -93,7 +93,7 @@ def pending_upload_shapes(stored: DataFrame, datasets: DataFrame, out: str) -> D
     # The cleaner groups by path; the name comes last, as its ending picks the reader.
     uploads = (stored.join(pending, "dataset_id", "left_semi")
                .select(F.concat(F.col("dataset_id").cast("string"), F.lit("/"), "path").alias("path"), "content"))
-    cells = write_once(file_cells(uploads), f"{out}/cells")
+    cells = write_once(file_cells(uploads, kinds=True), f"{out}/cells")
     cleaned = write_once(clean_uploads(cells), f"{out}/cleaned")
     shapes = [table.groupBy("path", "row_number").agg(F.max("column_index").alias("width"))
               .groupBy("path").agg(F.count("*").alias(f"{name}_rows"), F.max("width").alias(f"{name}_columns"))

@@ -73,3 +73,41 @@ def test_pending_datasets_are_cleaned_once_per_run(spark, data_root):
     data, run = os.path.join(data_root, "sf0.001"), os.path.basename(tempfile.mkdtemp())
     first, again = (pipelines.clean_all_pending_datasets(spark, data, run).collect() for _ in range(2))
     assert first and sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_one_odd_upload_changes_no_other(spark, tmp_path):
+    """Made-up uploads: a damaged workbook, large ids with and without gaps, 20-digit numbers, names that are taken."""
+    from test_sources import tiny_workbook
+    damaged = bytearray(tiny_workbook([["k"], ["v"]] * 50))
+    sheet = damaged.index(b"<sheetData>")
+    damaged[sheet:sheet + 100] = bytes(100)
+    big, huge = 2**53, 12345678901234567890
+    ids = "".join(f"{big + i},{i}\n" for i in range(2))
+    contents = {
+        "damaged.xlsx": bytes(damaged), "ids.csv": f"id,n\n{ids}".encode(),
+        "gaps.csv": f"id,n\n{ids},7\n".encode() + f"{big + 1},1\n".encode(), "huge.csv": f"id,n\n{huge},1\n{huge + 1},1\n".encode(),
+        "taken.csv": b"a,a_was_missing\n,x\n1,y\n", "plain.csv": b"a,b\n1,x\n1,x\n2,y\n"}
+    landing_table = spark.createDataFrame([(f"uploads/user_1/{name}", None, len(c), bytearray(c)) for name, c in contents.items()],
+                                          "path string, modification_time timestamp_ntz, length bigint, content binary")
+    catalog = spark.createDataFrame([], "id long, user_id long, file string, file_name string, uploaded_at timestamp_ntz, "
+                                        "is_processed boolean, parent_dataset_id long, status string")
+    landing_table.write.parquet(str(tmp_path / "landing_files.parquet"))
+    catalog.write.parquet(str(tmp_path / "datasets.parquet"))
+    spark.createDataFrame([], "id long, original_dataset_id long, file string, cleaned_by_id long, cleaned_at timestamp_ntz, "
+                              "cleaning_report string, rows int, columns int").write.parquet(str(tmp_path / "cleaned_datasets.parquet"))
+    run = f"odd-{os.path.basename(tmp_path)}-{os.getpid()}"
+    versions = pipelines.clean_all_pending_datasets(spark, str(tmp_path), run).collect()
+    verdicts = {r.path.split("/")[-1]: r.verdict for r in lf.validate_landing_files(landing_table).collect()}
+    assert {n for n, v in verdicts.items() if v != "accepted"} == {"damaged.xlsx"} and verdicts["damaged.xlsx"] == "unreadable"
+    assert len(versions) == len(contents) - 1
+
+    cells = lf.file_cells(landing_table, kinds=True)
+    cleaned = uploads.clean_uploads(cells).withColumn("text", uploads.cell_text())
+    columns = {}
+    for r in cleaned.orderBy("path", "column_index", "row_number").collect():
+        columns.setdefault(r.path.split("/")[-1], {}).setdefault(r.column_name, []).append(r.text)
+    assert columns["ids.csv"]["id"] == [str(big), str(big + 1)]
+    assert columns["gaps.csv"]["id"][:2] == [f"{big}.0", f"{big + 1}.0"] and len(columns["gaps.csv"]["id"]) == 3
+    assert columns["huge.csv"]["id"] == [str(huge), str(huge + 1)]
+    assert list(columns["taken.csv"]) == ["a", "a_was_missing", "a_was_missing_2"]
+    assert columns["plain.csv"] == {"a": ["1", "2"], "b": ["X", "Y"]}

@@ -326,3 +326,17 @@ def test_lineage_with_cycles_equals_walking_each_link(spark):
     df = spark.createDataFrame(list(parents.items()), "id long, parent_dataset_id long")
     got = {r["id"]: (r["root_id"], r["depth"]) for r in lineage_roots(spark, df).collect()}
     assert got == want
+
+
+def test_title_case_follows_unicode(spark):
+    from sparkprep.functions.text import title_case
+    cases = {"ßa": "Ssa", "ǆungla": "ǅungla", "ªb": "ªb", "ⓐⓑ": "Ⓐⓑ", "o'neil 1-URGENT": "O'Neil 1-Urgent", "東京tokyo": "東京Tokyo"}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    assert {r.s: r.t for r in df.select("s", title_case(F.col("s")).alias("t")).collect()} == cases
+
+
+def test_column_names_that_look_alike_are_kept_apart(spark):
+    from sparkprep.operators.coerce import coerce_boolean, correct_types
+    df = spark.createDataFrame([(1, "yes", "x"), (2, None, "y"), (3, "no", "x")], "row_id long, a string, nn_a string")
+    for change in (coerce_boolean, correct_types):
+        assert [t for _, t in change(df).dtypes] == ["bigint", "boolean", "string"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.sources import export
 from sparkprep.sources import landing as lf
-from sparkprep.sources.uploads import ACCEPTED, UNREADABLE, check_upload, decode_csv, decode_xlsx
+from sparkprep.sources.uploads import ACCEPTED, UNREADABLE, check_upload, date_text, decode_csv, decode_xlsx, shows_date
 from sparkprep.streaming import jobs as sj
 from sparkprep.operators import duplicates
 
@@ -61,6 +61,36 @@ def test_workbook_first_sheet():
     assert decode_xlsx(tiny_workbook([["id"]])).verdict == "empty"
 
 
+def test_row_labels_are_no_cells():
+    up = decode_csv(b"a,b\nx,1,2\ny,3\n")
+    assert (up.verdict, up.header, up.rows) == ("accepted", ["a", "b"], [["1", "2"], ["3", None]])
+    assert decode_csv(b"a,b\nx,1,2\ny,3,4,5\n").verdict == "unreadable"
+    assert decode_csv(b"a,b\n1,2\n1,2,3\n").verdict == "unreadable"
+
+
+def test_damaged_workbooks_are_unreadable():
+    """Every stretch of a packed workbook overwritten in turn, and a text that is missing."""
+    plain = zipfile.ZipFile(io.BytesIO(tiny_workbook([["k"], *[[f"v{i}"] for i in range(50)]])))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        for name in plain.namelist():
+            z.writestr(name, plain.read(name))
+    book = packed.getvalue()
+    verdicts = {decode_xlsx(book[:i] + b"\xff" * 30 + book[i + 30:]).verdict for i in range(0, len(book), 15)}
+    assert "unreadable" in verdicts and verdicts <= {"unreadable", "accepted", "empty"}
+    missing_text = tiny_workbook([["k"], ["v"]]).replace(b't="inlineStr"><is><t>v</t></is>', b't="s"><v>7</v>' + b" " * 20)
+    assert decode_xlsx(missing_text).verdict == "unreadable"
+
+
+def test_number_formats_that_show_dates():
+    dates = ["yyyy-mm-dd", "d/m/yy", "[h]:mm", "[$-409]d mmm yyyy;@", 'yyyy" year"', "mm:ss.0"]
+    others = ["General", "0.00", "[Red]#,##0.00", '0" days"', r"0\h", "#,##0_d", "[Magenta]0%", "0.00E+00"]
+    assert [shows_date(f) for f in dates + others] == [True] * len(dates) + [False] * len(others)
+    assert date_text(45296, False) == "2024-01-05 00:00:00" == date_text(45296 - 1462, True)
+    assert date_text(1, False) == "1900-01-01 00:00:00" and date_text(61, False) == "1900-03-01 00:00:00"
+    assert date_text(45296.5000000116, False) == "2024-01-05 12:00:00.001" and date_text(1e9, False) is None
+
+
 def test_landing_jobs(spark):
     files = [("uploads/user_7/a.csv", b"x,y\n1,2\n1,2\n"), ("uploads/user_7/b.csv", b"x,y\n1,2\n1,2\n"),
              ("uploads/user_8/c.txt", b"x\n1\n"), ("uploads/user_8/d.xlsx", tiny_workbook([["k"], ["v"]]))]
@@ -282,3 +312,15 @@ def test_closing_accounts_a_second_time_affects_nothing(spark):
     assert effects == {1: "deleted", 10: "deleted", 11: "unlinked", 20: "deleted", 30: "deleted", 31: "unlinked"}
     left = [t.where("effect is null or effect = 'unlinked'").drop("effect") for t in closed.values()]
     assert all(t.where("effect is not null").isEmpty() for t in close_accounts(*left, "campus.test").values())
+
+
+def test_large_csv_row_labels_and_surplus_fields(spark, tmp_path):
+    import pytest
+    from sparkprep.sources.large_csv import read_csv
+    path = tmp_path / "labels.csv"
+    path.write_text('a,b\n"x\ny",1,two\nz,3\n')
+    assert [tuple(r) for r in read_csv(spark, str(path)).orderBy("a").collect()] == [(1, "two"), (3, None)]
+    path = tmp_path / "surplus.csv"
+    path.write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="more fields"):
+        read_csv(spark, str(path)).collect()
