@@ -4,27 +4,35 @@ Documents are summed to cells (source, language, topic).  Iterative
 proportional fitting scales the cells' token weights to one set of target
 shares after the other until all hold.  Each document is then kept with a
 probability in proportion to its cell's target over its present tokens, by a
-hash of its id, so a repeated or recovered task keeps the same documents.
+hash of its id and text, so a repeated or recovered task keeps the same
+documents.  A cell whose target needs more tokens than it has is kept whole and
+stays below its target.
 
 Null categories are a category of their own.  Documents without tokens have no
-weight in any share and are kept.  Equal ids are kept or left together.  An
-empty table gives an empty result.  Columns of the table stay as they are; the
+weight in any share and are kept.  Rows equal in id and text are kept or left
+together.  An empty table gives an empty result.  Columns of the table stay as they are; the
 added ones replace columns of the same names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.session import shared_dir
+from sparkprep.session import new_work_dir, shared_dir
 
 #: Tokens to keep, as a share of all tokens.
 KEEP_SHARE = 0.5
 #: Exponent on a category's present share: 1 keeps the mix, 0 makes all categories equal.
 TEMPERATURE = {"source": 0.7, "lang": 0.8, "topic": 0.9}
-#: Raking ends when no category is off its target by more than this share of it, or after so many sweeps.
-TOLERANCE, SWEEPS = 0.01, 12
+#: Raking ends when no category is off its target by more than this share of it.
+TOLERANCE = 0.01
+#: Targets can't be met together if this many sweeps bring them nearer by less than this share of what was missing.
+PATIENCE, PROGRESS = 6, 0.05
+#: Up to so many cells their rates are broadcast; more are joined by a shuffle.
+BROADCAST_CELLS = 100_000
 
 #: Terms, in lower case, that speak for a topic, however they are written; a text without any is "general".
 TOPIC_TERMS = {
@@ -64,26 +72,38 @@ def tempered_targets(cells: DataFrame, axis: str, exponent: float) -> DataFrame:
     return sums.select(axis, (F.col("raised") / whole).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, sweeps: int = SWEEPS) -> DataFrame:
-    """Add ``weight`` to ``cells`` (axes, tokens) so that its sums by each axis meet the axis's targets.
+def given_targets(spark: SparkSession, axis: str, shares: dict[str | None, float]) -> DataFrame:
+    """Target shares (axis, target) from a dictionary; None stands for missing categories."""
+    whole = sum(shares.values())
+    rows = [("missing" if c is None else f"={c}", share / whole) for c, share in shares.items() if share > 0]
+    return spark.createDataFrame(rows, f"{axis} string, target double")
+
 
-    ``targets`` maps an axis to a table (axis, target).  The cells are checkpointed after each sweep.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> tuple[DataFrame, float]:
+    """``cells`` (axes, tokens) with ``weight``, whose sums by each axis meet the axis's targets, and how far off they are.
+
+    ``targets`` maps an axis to a table (axis, target); cells without a target are left out.  If the targets can't be
+    met together, the result is the nearest fit, and the second value is above ``tolerance``.  The cells are
+    saved after each sweep; read back, they are planned by their real size and not by one multiplied in every join.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(sweeps):
+    fitted, gaps = cells.withColumn("weight", F.col("tokens").cast("double")), []
+    folder = new_work_dir(cells.sparkSession, "raking")
+    while True:
         for axis, target in targets.items():
             factor = (fitted.groupBy(axis).agg(F.sum("weight").alias("sum")).join(target, axis)
                       .select(axis, (F.col("target") / F.col("sum")).alias("factor")))
             fitted = fitted.join(factor, axis).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        fitted = fitted.checkpoint()
-        # After a sweep the last axis is met; the others show how far the fit is from settling.
-        off = 0.0
-        for axis, target in list(targets.items())[:-1]:
-            gap = fitted.groupBy(axis).agg(F.sum("weight").alias("sum")).join(target, axis)
-            off = max(off, gap.agg(F.max(F.abs(F.col("sum") / F.col("target") - 1))).first()[0] or 0.0)
-        if off <= tolerance:
-            break
-    return fitted
+        fitted.write.parquet(f"{folder}/{len(gaps)}")
+        fitted = cells.sparkSession.read.parquet(f"{folder}/{len(gaps)}")
+        # After a sweep the last axis is met as far as it can be; the others show how far the fit is from settling.
+        off = []
+        for axis, target in targets.items():
+            gap = target.join(fitted.groupBy(axis).agg(F.sum("weight").alias("sum")), axis, "left")
+            off.append(gap.agg(F.max(F.abs(F.coalesce("sum", F.lit(0.0)) / F.col("target") - 1))).first()[0] or 0.0)
+        gaps.append(max(off))
+        stuck = len(gaps) > PATIENCE and gaps[-1] > (1 - PROGRESS) * gaps[-1 - PATIENCE]
+        if gaps[-1] <= tolerance or stuck:
+            return fitted, gaps[-1]
 
 
 def keep_multiplier(cells: DataFrame, total: float, keep_share: float) -> float:
@@ -100,10 +120,13 @@ def keep_multiplier(cells: DataFrame, total: float, keep_share: float) -> float:
 
 
 def mix_documents(documents: DataFrame, keep_share: float = KEEP_SHARE, temperature: dict[str, float] = TEMPERATURE,
-                  topic: Column | None = None, seed: int = 0) -> DataFrame:
+                  topic: Column | None = None, seed: int = 0,
+                  targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
     """Add topic, tokens, keep_probability and kept to ``documents`` (doc_id, text, source, lang).
 
-    ``temperature`` sets the targets; ``topic`` replaces the topic found from TOPIC_TERMS.
+    ``targets`` gives the wanted shares of an axis's categories (None for missing ones); categories without a share
+    are left out.  Axes without targets get them from their present shares by ``temperature``.  ``topic`` replaces the
+    topic found from TOPIC_TERMS.  Targets that can't be met together give a warning and the nearest mix.
     """
     shared_dir(documents.sparkSession)
     base = documents.drop("topic", "tokens", "keep_probability", "kept")
@@ -113,11 +136,16 @@ def mix_documents(documents: DataFrame, keep_share: float = KEEP_SHARE, temperat
     keyed = described.withColumns(axes)
     cells = (keyed.where(F.col("tokens") > 0).groupBy(*axes).agg(F.sum("tokens").alias("tokens"))).checkpoint()
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = {f"_{axis}": tempered_targets(cells, f"_{axis}", exponent) for axis, exponent in temperature.items()}
-    fitted = rake(cells, targets)
+    wanted = {f"_{axis}": given_targets(documents.sparkSession, f"_{axis}", targets[axis]) if axis in (targets or {})
+              else tempered_targets(cells, f"_{axis}", exponent) for axis, exponent in temperature.items()}
+    fitted, off = rake(cells, wanted)
+    if off > TOLERANCE:
+        warnings.warn(f"the target shares can't be met together: one is missed by {off:.0%} of it", stacklevel=2)
     multiplier = keep_multiplier(fitted, total, keep_share)
     rates = fitted.select(*axes, F.least(F.lit(1.0), F.col("weight") * (multiplier * total) / F.col("tokens")).alias("_rate"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("_rate"))
+    if fitted.count() <= BROADCAST_CELLS:
+        rates = F.broadcast(rates)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed), "text"), F.lit(1 << 40)) / float(1 << 40)
+    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("_rate", F.lit(0.0)))
     return (keyed.join(rates, list(axes), "left").withColumn("keep_probability", probability)
             .withColumn("kept", chance < F.col("keep_probability")).drop(*axes, "_rate"))

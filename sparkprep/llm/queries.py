@@ -55,7 +55,7 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return documents.join(suffix_dedup.repeated_spans(documents), "doc_id", "left").select("doc_id", digest("text", "spans").alias("r")).select("doc_id", "r.*")
+    return suffix_dedup.with_spans(documents).select("doc_id", digest("text", "_spans").alias("r")).select("doc_id", "r.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

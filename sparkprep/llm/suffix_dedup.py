@@ -16,8 +16,9 @@ starts anywhere else, in the same text or another, is repeated.
 What repeats within a batch of documents is settled there, and one copy stands
 for it from then on, so a passage that a large part of the corpus shares doesn't
 gather in one task.  Null and empty texts and texts shorter than LENGTH have no
-repeated bytes.  Rows with equal doc_id count as different texts but get the
-spans of all of them; rows without a doc_id get none.
+repeated bytes.  Rows are told apart by a hash of their id and text, so those
+with equal ids or none are texts like any others, and a row given twice repeats
+itself.
 """
 
 from __future__ import annotations
@@ -217,10 +218,13 @@ def search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, spans) of ``documents`` (doc_id, text) with repeated windows; spans are runs [first, last) of their starts."""
+    """(doc_id, spans) of ``documents`` (doc_id, text) with repeated windows; spans are runs [first, last) of their starts.
+
+    Different texts must have different ids; see :func:`with_spans` for rows of any kind.
+    """
     texts = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    span = F.collect_list(F.struct("first", "last"))
+    span = F.collect_set(F.struct("first", "last"))
     runs = (texts.where("doc_id is not null").mapInPandas(
                 list_anchors, f"anchor long, doc_id {id_type}, first long, last long, repeated boolean")
             .repartition("anchor").mapInPandas(repeated_anchors, f"doc_id {id_type}, first long, last long")
@@ -232,6 +236,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(span.alias("spans")))
 
 
+def with_spans(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with ``_spans``, the spans of repeated windows in each row's text, or null."""
+    keyed = documents.withColumn("_row", F.xxhash64(F.col("doc_id").cast("string"), text))
+    spans = repeated_spans(keyed.select(F.col("_row").alias("doc_id"), F.col(text).alias("text")))
+    return keyed.join(spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "_row", "left").drop("_row")
+
+
 def removed_runs(spans: list[dict[str, int]] | None) -> list[tuple[int, int]]:
     """Maximal runs of bytes [start, end) that repeated windows cover."""
     runs: list[list[int]] = []
@@ -273,6 +284,5 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    spans = repeated_spans(documents.select("doc_id", F.col(text).alias("text")))
-    kept = unrepeated(documents[text], spans["spans"]).alias(text)
-    return documents.join(spans, "doc_id", "left").select(*[kept if c == text else documents[c] for c in documents.columns])
+    found = with_spans(documents, text)
+    return found.withColumn(text, unrepeated(text, "_spans")).select(*documents.columns)

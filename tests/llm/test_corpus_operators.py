@@ -1,7 +1,8 @@
 """Operators that compare documents, and the pipeline made of them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,15 +114,48 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
     assert by_window(whole) == by_window(parts)
 
 
+def test_repeats_are_cut_from_rows_with_equal_ids_or_none(spark):
+    """Made-up rows: an id with two texts of which one shares a passage, and a passage shared with a row without an id."""
+    shared, own, plain = prose(60), prose(60), prose(90)
+    rows = [(1, f"{own} {shared}"), (1, plain), (None, f"{shared} end"), (None, "short"), (2, None)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.columns == ["doc_id", "text"]
+    texts = [r.text for r in got.collect()]
+    assert plain in texts and "short" in texts and None in texts and len(texts) == 5
+    assert sorted(len(t) for t in texts if t and t not in (plain, "short")) == pytest.approx([3, len(own)], abs=3)
+
+
 def test_mixing_meets_its_targets(spark):
     cells = spark.createDataFrame([("a", "x", 70), ("a", "y", 10), ("b", "x", 15), ("b", "y", 5)], "s string, l string, tokens long")
     targets = {"s": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "s string, target double"),
                "l": spark.createDataFrame([("x", 0.6), ("y", 0.4)], "l string, target double")}
-    fitted = mixing.rake(cells, targets, tolerance=1e-6, sweeps=50).toPandas()
+    fitted, off = mixing.rake(cells, targets, tolerance=1e-6)
+    fitted = fitted.toPandas()
+    assert off <= 1e-6
     assert fitted.groupby("s").weight.sum().to_dict() == pytest.approx({"a": 0.5, "b": 0.5}, abs=1e-5)
     assert fitted.groupby("l").weight.sum().to_dict() == pytest.approx({"x": 0.6, "y": 0.4}, abs=1e-5)
 
 
+def test_mixing_tells_when_targets_cannot_be_met_together(spark):
+    cells = spark.createDataFrame([("a", "x", 50), ("b", "y", 50)], "s string, l string, tokens long")
+    targets = {"s": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "s string, target double"),
+               "l": spark.createDataFrame([("x", 0.2), ("y", 0.8)], "l string, target double")}
+    assert mixing.rake(cells, targets)[1] > 0.1
+
+
+def test_mixing_to_given_targets(spark):
+    docs = documents(spark, [prose(50) for _ in range(3000)])
+    got = mixing.mix_documents(docs, keep_share=0.3, targets={"source": {"s0": 0.6, "s1": 0.3, None: 0.1}}).toPandas()
+    kept = got[got.kept]
+    shares = (kept.groupby(kept.source.fillna("none")).tokens.sum() / kept.tokens.sum()).to_dict()
+    assert shares == pytest.approx({"s0": 0.6, "s1": 0.3, "none": 0.1}, abs=0.05)
+
+
+def test_rows_without_an_id_are_sampled_one_by_one(spark):
+    docs = spark.createDataFrame([(None, prose(40), "en", "a") for _ in range(300)], "doc_id long, text string, lang string, source string")
+    assert 90 < mixing.mix_documents(docs, keep_share=0.5).where("kept").count() < 210
+
+
 def test_mixing_keeps_the_wanted_share(spark):
     docs = documents(spark, [prose(50) for _ in range(3000)] + [None, ""], ", topic string, rate int")
     got = mixing.mix_documents(docs, keep_share=0.4).toPandas()
@@ -154,17 +188,50 @@ def test_site_rules(spark):
 
 def test_mined_rules_decide_other_urls(spark):
     known = [(["host:pills", "tld:com"], "block")] * 5 + [(["host:news", "tld:com"], "allow")] * 20
-    rules = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"))
+    rules, items = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"))
     new = spark.createDataFrame([(["host:pills", "tld:org"],), (["host:else"],)], "tokens array<string>")
-    assert [(r.tokens, r.mined) for r in url_filter.match_rules(new, rules).collect()] == [(["host:pills", "tld:org"], "block")]
+    assert [(r.tokens, r.mined) for r in url_filter.match_rules(new, rules, items).collect()] == [(["host:pills", "tld:org"], "block")]
 
 
 def test_mined_rules_can_need_many_tokens(spark):
     tokens = ["host:a", "host:b", "path:c", "tld:d"]
     known = [(tokens, "block")] * 20 + [([t for t in tokens if t != left], "allow") for left in tokens] * 5
-    rules = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"))
+    rules, items = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"))
     new = spark.createDataFrame([(tokens,)], "tokens array<string>")
-    assert [r.mined for r in url_filter.match_rules(new, rules).collect()] == ["block"]
+    assert [r.mined for r in url_filter.match_rules(new, rules, items).collect()] == ["block"]
+
+
+def test_mined_rules_equal_a_search_of_all_combinations(spark):
+    """Made-up token sets; a URL of which the best rules disagree may get either verdict."""
+    rng = random.Random(11)
+    known = []
+    for _ in range(60):
+        tokens = {t for t in "abcdef" if rng.random() < 0.4}
+        tokens |= {"g"} if "a" in tokens else set()  # always together
+        known += [(sorted(tokens), "block" if {"a", "c"} <= tokens or "f" in tokens else rng.choice(["allow", "allow", "block"]))] * rng.randint(1, 3)
+    known = [k for k in known if k[0]]
+    everything = [frozenset(c) for n in range(1, 8) for c in combinations("abcdefg", n)]
+    best = {}
+    for rule in everything:
+        verdicts = Counter(v for tokens, v in known if rule <= set(tokens))
+        for verdict, n in verdicts.items():
+            if n >= 0.05 * len(known) and n >= 0.8 * verdicts.total():
+                best[rule, verdict] = (n / verdicts.total(), n)
+    rules, items = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"), 0.05, 0.8)
+    sets = spark.createDataFrame([(sorted(c),) for c in everything], "tokens array<string>")
+    mined = {frozenset(r.tokens): r.mined for r in url_filter.match_rules(sets, rules, items).collect()}
+    for url in everything:
+        fitting = {(rule, v): strength for (rule, v), strength in best.items() if rule <= url}
+        top = max(fitting.values(), default=None)
+        assert mined.get(url) in ({v for (_, v), strength in fitting.items() if strength == top} or {None})
+
+
+def test_a_long_path_that_many_urls_share_is_mined_quickly(spark):
+    words = "/".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    urls = [(f"https://shop.com/{'en' if i % 2 else 'de'}/{words}/{i}",) for i in range(200)] + [(f"https://other.org/{words}",)]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), RULES)
+    assert {(r.rule, r.verdict) for r in got.collect()} >= {("shop.com/en/", "block"), ("com/", "allow")}
+    assert got.count() == len(urls)
 
 
 @pytest.mark.parametrize("texts", [corpus(), []], ids=["documents", "empty"])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,35 @@ def test_main_text_keeps_the_article_only():
         "Title & more", "First bold line. Next.", "Second <block>, unclosed.", "An item", "Another"]
 
 
+LONG = "<p>A sentence, with a comma, that goes on and on, for long.</p>"
+SAID = "A sentence, with a comma, that goes on and on, for long."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<div class="layout has-sidebar"><article><h1>T</h1>{LONG}</article><div class="sidebar">S</div></div>', f"T\n{SAID}"),
+    (f'<div class="social page"><article><h1>T</h1>{LONG}</article></div><div class="ad">x</div>', f"T\n{SAID}"),
+    (f"<article><h2>One</h2>{LONG}</article><article><h2>Two</h2>{LONG}</article><div>Imprint</div>", f"One\n{SAID}\nTwo\n{SAID}"),
+    (f"<div><a>Home</a></div><div><h1>Head</h1><div>{LONG}<p>Short.</p></div></div><div>Imprint</div>", f"Head\n{SAID}\nShort."),
+    (f'<div id="header"><h1>Site</h1></div><div>{LONG}{LONG}</div>', f"{SAID}\n{SAID}"),
+    ('<div class="comments"><p>Only readers, here.</p></div>', "")])
+def test_main_text_of_pages_with_wrappers_several_articles_or_none(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_ratios_decide_what_is_text(monkeypatch):
+    page = f"<div><a>Home</a></div><div><h2>Head</h2>{LONG}</div><div>Imprint</div>"
+    assert html_text.main_text(page) == f"Head\n{SAID}"
+    monkeypatch.setattr(html_text, "content_paths", lambda blocks, elements: {part.path for part in elements})
+    assert html_text.main_text(page) == f"Home\nHead\n{SAID}\nImprint"
+
+
+def test_main_text_of_deeply_nested_tags_takes_no_longer_than_its_length():
+    start = time.perf_counter()
+    html_text.main_text("<div>" * 40_000 + "x")
+    html_text.main_text("<div><i><div>" + "<b>" * 40_000 + "</i>" * 40_000)
+    assert time.perf_counter() - start < 20
+
+
 def test_main_text_without_article_and_odd_pages():
     page = "<div><a>Home</a></div><div><h2>Head</h2><p>A sentence, with a comma, that goes on.</p><p>Short.</p></div>"
     assert html_text.main_text(page) == "Head\nA sentence, with a comma, that goes on.\nShort."
