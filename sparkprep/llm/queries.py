@@ -23,6 +23,11 @@ GOOD_QUALITY = 0.3
 END_OF_DOCUMENT = 0
 #: Tokens that fit into a context.
 TOKEN_LIMIT = 512
+#: Shares that a mix of the source texts aims at.
+MIX_TARGETS = {"source": {"web": 0.4, "books": 0.3, "forum": 0.1, "manuals": 0.2}, "language": {"en": 0.5, "de": 0.3, "fr": 0.2},
+               "topic": {"science": 0.3, "law": 0.2, "health": 0.3, "sport": 0.2}}
+#: How near the report's shares come to their targets, as a part of these.
+MIX_TOLERANCE = 1e-7
 #: Site rules: host and start of the path, with their verdict.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}
@@ -43,6 +48,20 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", "lang", "topic", "tokens", "keep_probability", "kept")
 
 
+def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of tokens by source, language and topic, before and after mixing to the target shares."""
+    tokens = F.coalesce(F.regexp_count("text", F.lit(r"(?U)\S+")), F.lit(0)).cast("long")
+    axes = list(MIX_TARGETS)
+    cells = (read_table(spark, data_dir, "source_texts").groupBy(*axes).agg(F.sum(tokens).alias("tokens"))
+             .withColumns({f"_{axis}": F.coalesce(F.concat(F.lit("="), axis), F.lit("missing")) for axis in axes}).checkpoint())
+    targets = {f"_{axis}": mixing.given_targets(spark, f"_{axis}", shares) for axis, shares in MIX_TARGETS.items()}
+    fitted, off = mixing.rake(cells.where("tokens > 0").select(*targets, "tokens"), targets, MIX_TOLERANCE)
+    after = F.coalesce("weight", F.lit(0.0)) if off <= MIX_TOLERANCE else F.lit(None).cast("double")
+    whole = cells.agg(F.sum("tokens")).first()[0] or 1
+    return cells.join(fitted.select(*targets, "weight"), list(targets), "left").select(
+        *axes, "tokens", (F.col("tokens") / whole).alias("share_before"), after.alias("share_after"))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document consists of byte strings that occur elsewhere too, and a digest of the rest."""
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
