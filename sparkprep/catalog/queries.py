@@ -81,16 +81,16 @@ def search_datasets(datasets: DataFrame, accounts: DataFrame, **search) -> DataF
     return with_position(matching_datasets(datasets, accounts, **search), [], [("uploaded_at", True), ("id", True)])
 
 
-def search_reports(reports: DataFrame, accounts: DataFrame, term: str, since: str | None,
+def search_reports(reports: DataFrame, accounts: DataFrame, terms: list[str], since: str | None,
                    until: str | None) -> DataFrame:
-    """Reports whose owner's e-mail contains the term, within the window, newest first."""
+    """Reports whose owner's e-mail contains every term, within the window, newest first."""
     rp = reports
     if since is not None:
         rp = rp.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
     if until is not None:
         rp = rp.where(F.col("created_at") < F.lit(until).cast("timestamp_ntz"))
     owners = accounts.select(F.col("id").alias("user_id"), "email")
-    hits = (rp.join(owners, "user_id").where(_all_terms([term], [F.col("email")]))
+    hits = (rp.join(owners, "user_id").where(_all_terms(terms, [F.col("email")]))
             .select("id", "user_id", "email", "created_at"))
     return with_position(hits, [], [("created_at", True), ("id", True)])
 

@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.catalog import lineage, queries
+from sparkprep.catalog import lineage, merging, queries
 from sparkprep.jobs import read_table
-from sparkprep.session import new_work_dir
+from sparkprep.session import new_work_dir, write_once
 
 # Parameters of the admin searches run as jobs.
 DATASET_SEARCH = {"terms": ["court", "cases"], "processed": True,
                   "since": "2025-01-01 00:00:00", "until": "2026-01-01 00:00:00"}
-REPORT_SEARCH = {"term": "example.net", "since": "2025-06-01 00:00:00", "until": "2025-07-01 00:00:00"}
+REPORT_SEARCH = {"terms": ["example.net"], "since": "2025-06-01 00:00:00", "until": "2025-07-01 00:00:00"}
 USER_SEARCH = {"terms": ["ka", "example.org"]}
 CATALOG_SEARCHES = ["EXAMPLE ka", "court csv example.org", "résumé", "campus.test 1"]
 #: Mail domain whose accounts are closed.
@@ -68,6 +68,23 @@ def close_accounts_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in affected.items()])
 
 
+def merge_double_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accounts whose addresses differ only by case; writes new snapshots of the five
+    catalog tables and returns the records that changed hands."""
+    out, accounts = new_work_dir(spark, "catalog-merge"), read_table(spark, data_dir, "accounts")
+    doubles = write_once(merging.double_accounts(accounts), f"{out}/doubles")
+    merged = accounts.join(doubles.withColumnRenamed("old_account", "id"), "id", "left")
+    write_once(merged.where("new_account is null").select(*accounts.columns), f"{out}/accounts")
+    owners = {"datasets": ("dataset", "id", "user_id"), "reports": ("report", "id", "user_id"),
+              "cleaned_datasets": ("cleaned_dataset", "id", "cleaned_by_id"), "dataset_requests": ("request", "request_id", "user_id")}
+    tables = {"account": (doubles.withColumn("id", F.col("old_account")), "id", "new_account")}
+    for name, (record, key, owner) in owners.items():
+        changed = write_once(merging.hand_over(read_table(spark, data_dir, name), owner, doubles), f"{out}/changed/{name}")
+        write_once(changed.drop("old_account"), f"{out}/{name}")
+        tables[record] = (changed, key, owner)
+    return merging.affected_records(tables)
+
+
 def request_latency_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long owners take to first act on a dataset after its upload."""
     return queries.request_latency(read_table(spark, data_dir, "dataset_requests"), read_table(spark, data_dir, "datasets"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkprep.functions.columns import is_numeric
 from sparkprep.jobs import read_table
 from sparkprep.functions.parse import parse_layout
-from sparkprep.operators import (coerce, columns, duplicates, features, missing, outliers, profile, text,
-                                 validate)
+from sparkprep.operators import (coerce, columns, drilldown, duplicates, features, missing, outliers, profile, spellings,
+                                 text, validate)
 
 
 def tidy_impute_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +200,13 @@ def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "invoice_ledger")
     df = df.withColumn("start_date", parse_layout(df["start_date"], "d/M/yyyy"))
     return validate.date_order_audit(spark, df)
+
+
+def suggest_value_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the score sheets that are one value spelled differently."""
+    return spellings.suggest_value_merges(read_table(spark, data_dir, "score_sheets"))
+
+
+def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the invoice ledger to follow trends and drill down."""
+    return drilldown.revenue_drilldown(read_table(spark, data_dir, "invoice_ledger"))
