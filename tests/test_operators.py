@@ -243,7 +243,7 @@ def test_capped_distinct_counts(spark):
     df = spark.createDataFrame([(i, f"v{i}", f"w{i % 51}") for i in range(5000)], "row_id long, a string, b string")
     got = stats.capped_distinct_counts(df, {"a": F.col("a"), "b": F.col("b")}, limit=50)
     assert got["b"] == 51
-    assert got["a"] > 50 * stats.SKETCH_MARGIN
+    assert got["a"] > 1000
 
 
 def test_duplicate_report_finds_late_copies(spark):
