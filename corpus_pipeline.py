@@ -22,7 +22,7 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects; a null text is judged as an empty one."""
     trees = quality.train(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality.quality_score(trees, F.col("text")) >= GOOD_QUALITY)
 
@@ -53,13 +53,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove benchmark passages."""
+    """Remove benchmark passages; null texts stay null."""
     hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "benchmark"), F.col("text"), clean=True)
     return with_length(docs.withColumn("text", hits["clean_text"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics come near their target shares."""
+    """Sample documents so that sources, languages and topics come near their target shares; those without text stay."""
     return mixing.mix_documents(docs).where("kept").drop("kept")
 
 
