@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ from pyspark.sql import functions as F
 WINDOW = 10
 #: Every so many text positions have their suffix position stored.
 SAMPLE_EVERY = 16
-#: Characters of benchmark text that workers hold at most; a larger benchmark is to be searched in parts.
-BENCHMARK_LIMIT = 200_000_000
+#: Characters of benchmark text that workers hold at a time; a larger benchmark is searched in parts.
+PART_SIZE = 200_000_000
+#: What is found in a text; spans holds the first word of each run of hit words and the word after it, in turn.
+HITS = "n_words long, n_hit long, items array<string>, spans array<int>"
 
 #: Bytes as they count in words: A-Z in lower case, and a blank for what separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -170,8 +173,19 @@ def cut_words(text: str, hit: np.ndarray) -> str:
     return b"\n".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
-def search_texts(windows: Windows, texts: pd.Series, clean: bool) -> pd.DataFrame:
-    """n_words, n_hit, items and, if ``clean``, the text without hit words, for each text."""
+def runs_by_text(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Where runs of hit words begin and end in each text, counted from the text's first word."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
+    text = np.searchsorted(ends, edges[::2], "right")
+    bounds = 2 * np.cumsum(np.bincount(text, minlength=len(ends)))
+    return np.split((edges - np.repeat(starts[text], 2)).astype(np.int32), bounds)[:len(ends)]
+
+
+def search_texts(windows: Windows, texts: pd.Series, spans: pd.Series, found_before: pd.Series, clean: bool) -> pd.DataFrame:
+    """The hits of each text and, if ``clean``, the text without hit words.
+
+    ``spans`` and ``found_before`` are the runs and items that other parts of the benchmark gave, or null.
+    """
     get = windows.vocabulary.get
     parts, sizes = [], []
     for text in texts:
@@ -186,33 +200,54 @@ def search_texts(windows: Windows, texts: pd.Series, clean: bool) -> pd.DataFram
     cover = np.zeros(len(ids) + 1, np.int64)
     np.add.at(cover, positions, 1)
     np.add.at(cover, positions + windows.lengths[found], -1)
+    items: dict[int, set[str]] = defaultdict(set)
+    for document, (runs, known) in enumerate(zip(spans, found_before)):
+        if runs is not None and len(runs):
+            cover[starts[document] + runs[::2]] += 1
+            cover[starts[document] + runs[1::2]] -= 1
+            items[document].update(known)
     hit = np.cumsum(cover[:-1]) > 0
     total = np.concatenate(([0], np.cumsum(hit)))
-    items: dict[int, set[str]] = defaultdict(set)
     for document, window in np.unique(np.stack([np.searchsorted(ends, positions, "right"), found]), axis=1).T.tolist():
         items[document].update(windows.owners[window])
     out = pd.DataFrame({"n_words": sizes, "n_hit": total[ends - 1] - total[starts] if sizes else [],
-                        "items": [sorted(items.get(i, ())) for i in range(len(sizes))]})
+                        "items": [sorted(items.get(i, ())) for i in range(len(sizes))],
+                        "spans": runs_by_text(hit, starts, ends)})
     if clean:
         out["clean_text"] = [cut_words(text, hit[a:a + n]) if h else text
                              for text, a, n, h in zip(texts, starts, sizes, out["n_hit"])]
     return out
 
 
-def benchmark_hits(benchmark: DataFrame, text: Column, clean: bool = False, window: int = WINDOW) -> Column:
-    """A struct per text: n_words, n_hit (words inside windows of ``benchmark``), items (sorted ids), clean_text.
+def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, clean: bool = False, window: int = WINDOW,
+                        name: str = "hits", part_size: int = PART_SIZE) -> DataFrame:
+    """Add a struct column ``name``: n_words, n_hit (words inside windows of ``benchmark``), items (sorted ids), spans
+    and, if ``clean``, clean_text.
 
-    ``benchmark`` (item_id, text) is sent to all workers; ValueError if it exceeds BENCHMARK_LIMIT.
+    ``benchmark`` (item_id, text) is sent to all workers.  If it has over ``part_size`` characters, it is sent in parts,
+    one after the other; what a part hits is kept in a checkpoint and joined with what the next one hits.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > BENCHMARK_LIMIT:
-        raise ValueError(f"the benchmark has over {BENCHMARK_LIMIT} characters; search it in parts")
-    shared = benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
-
-    @F.pandas_udf("n_words long, n_hit long, items array<string>" + ", clean_text string" * clean)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        windows = Windows(shared.value, window)
-        for texts in batches:
-            yield search_texts(windows, texts, clean)
-
-    return search(text)
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Parts of half the size on average, since items are spread by hash.
+    parts = 1 if size <= part_size else -(-2 * size // part_size)
+    spans, found = F.lit(None).cast("array<int>"), F.lit(None).cast("array<string>")
+    for part in range(parts):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        last = part == parts - 1
+        search = _search(documents.sparkSession.sparkContext.broadcast([tuple(r) for r in chosen.collect()]), clean and last, window)
+        documents = documents.withColumn(name, search("text", spans, found))
+        if not last:
+            documents = documents.checkpoint()
+            spans, found = documents[name]["spans"], documents[name]["items"]
+    return documents
+
+
+def _search(items: Broadcast, clean: bool, window: int) -> Callable[..., Column]:
+    @F.pandas_udf(HITS + ", clean_text string" * clean)
+    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        windows = Windows(items.value, window)
+        for texts, spans, found in batches:
+            yield search_texts(windows, texts, spans, found, clean)
+
+    return search

@@ -79,8 +79,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie in benchmark passages, and the items these come from."""
-    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "benchmark"), F.col("text"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", hits.alias("r"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.with_benchmark_hits(documents, read_table(spark, data_dir, "benchmark"), name="r")
     return found.select("doc_id", "r.n_words", "r.n_hit", F.size("r.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("r.items", ","), 256).alias("items_sha256"),
                         (F.col("r.n_hit") > 0).alias("contaminated"))

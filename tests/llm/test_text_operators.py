@@ -159,23 +159,23 @@ def found_by_hand(items, text, window):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_benchmark_hits_equal_a_plain_search(spark, seed):
+@pytest.mark.parametrize("seed, part_size", [(0, 1000), (1, 1000), (2, 1000), (3, 20), (4, 60)])
+def test_benchmark_hits_equal_a_plain_search(spark, seed, part_size):
     rng = random.Random(seed)
     def text(n):
         return " ".join(rng.choice(["a", "b", "C", "dé", "e1"]) for _ in range(n))
     items = [(str(i), text(rng.choice((3, 4, 6)))) for i in range(4)] + [("none", None), ("empty", "!")]
     texts = [text(rng.randint(0, 80)) for _ in range(20)] + [None, "", "- -"]
     docs = documents(spark, texts)
-    hits = decontaminate.benchmark_hits(spark.createDataFrame(items, "item_id string, text string"), F.col("text"), True, 4)
-    for r in docs.select("text", hits.alias("h")).collect():
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for r in decontaminate.with_benchmark_hits(docs, benchmark, True, 4, "h", part_size).collect():
         assert (r.h.n_words, r.h.n_hit, r.h["items"]) == found_by_hand(items, r.text, 4)
         assert len(decontaminate.words_of(r.h.clean_text)) == r.h.n_words - r.h.n_hit
 
 
 def test_benchmark_without_items_hits_nothing(spark):
-    hits = decontaminate.benchmark_hits(spark.createDataFrame([], "item_id long, text string"), F.col("text"))
-    assert [r[0] for r in documents(spark, ODD_TEXTS).select(hits["n_hit"]).collect()] == [0] * len(ODD_TEXTS)
+    hits = decontaminate.with_benchmark_hits(documents(spark, ODD_TEXTS), spark.createDataFrame([], "item_id long, text string"))
+    assert [r[0] for r in hits.select("hits.n_hit").collect()] == [0] * len(ODD_TEXTS)
 
 
 def test_wavelet_ranks():
