@@ -54,8 +54,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove benchmark passages; null texts stay null."""
-    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "benchmark"), F.col("text"), clean=True)
-    return with_length(docs.withColumn("text", hits["clean_text"]))
+    found = decontaminate.with_benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), clean=True, name="_hits")
+    return with_length(found.withColumn("text", F.col("_hits.clean_text")).drop("_hits"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
