@@ -10,7 +10,8 @@ the same data instead of appending it twice.
 from __future__ import annotations
 
 import os
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from sparkprep.operators.missing import is_missing
 # Request copies and catalog rows arrive at most three days late; state for
 # de-duplication is kept a day longer than that.
 LATENESS = "4 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,6 +54,17 @@ def _run(query_df: DataFrame, work: str, name: str, handler, mode: str = "update
     q.awaitTermination()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on the executors' disks, for state that outgrows memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _overwrite(path: str):
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -111,25 +124,22 @@ def drop_duplicate_rows_stream(spark: SparkSession, path: str, work: str, order_
                                files_per_batch: int | None = None) -> DataFrame:
     """Emit each row unless an equal row (all columns but ``order_by``) came before.
 
-    Within a batch the first of each set of equal rows is kept; it is then
-    dropped if any earlier batch already emitted an equal row.  Emitted rows
-    are the state: batch N compares only with batches before N, so a replayed
-    batch rewrites the same rows.
+    The distinct rows are the stream's keyed state, each with the times of the first and the latest batch that
+    held it.  A row is new if these are the same; the first of its batch is emitted.  So a batch looks up only its own
+    rows, copies are combined before the shuffle, and a replayed batch, whose time is logged, emits the same rows.
     """
     out = os.path.join(work, "emitted")
     stream = file_stream(spark, path, files_per_batch)
     cols = [c for c in stream.columns if c != order_by]
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*cols_of(cols)).agg(
+        F.min(col(order_by)).alias(order_by), F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_latest_batch"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*cols_of(cols)).agg(F.min(col(order_by)).alias(order_by))
-        seen = _read_batches(spark, out, before=batch_id)
-        if seen is not None:
-            right = seen.select(*[col(c).alias(f"_s{i}") for i, c in enumerate(cols)])
-            cond = reduce(lambda a, b: a & b, [col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(cols)])
-            firsts = firsts.join(right, cond, "left_anti")
-        firsts.select(*cols_of([order_by, *cols])).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-
-    _run(stream, work, "dedup", handler, mode="append")
+        (batch.where("_first_batch = _latest_batch").select(*cols_of([order_by, *cols]))
+         .write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}")))
+
+    with _state_on_disk(spark):
+        _run(seen, work, "dedup", handler)
     return spark.read.parquet(out).select(*cols_of(stream.columns))
 
 
