@@ -16,6 +16,8 @@ from sparkprep.operators.ranking import with_position
 
 DATASET_COLUMNS = ["id", "user_id", "file", "file_name", "uploaded_at", "is_processed",
                    "parent_dataset_id", "status"]
+#: Letters in a run by which searches find records.
+PIECE = 3
 ACTIONS = ["view", "clean", "result", "download", "delete"]
 
 MISSING_SECTION_SCHEMA = ("struct<missing_values: map<string, struct<missing_count: bigint, "
@@ -101,24 +103,54 @@ def search_users(accounts: DataFrame, terms: list[str]) -> DataFrame:
     return with_position(hits, [], [("id", False)])
 
 
+def _pieces(text: Column, size: int) -> Column:
+    """All runs of ``size`` characters of a text; for size 0 the empty text."""
+    if size == 0:
+        return F.array(F.lit(""))
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - (size - 1)))
+    return F.coalesce(F.transform(starts, lambda i: F.substr(text, i, F.lit(size))), F.array().cast("array<string>"))
+
+
+def _pieces_of_word(word: str) -> set[str]:
+    return {word[i:i + PIECE] for i in range(max(len(word) - PIECE, 0) + 1)}
+
+
 def search_catalogs(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, searches: list[str]) -> DataFrame:
-    """Answer several searches over accounts, datasets and reports in one pass over each table.
+    """Answer any number of searches over accounts, datasets and reports at once.
 
     A record matches a search if each of its words occurs, ignoring case, in one of the record's fields: name and
     e-mail of an account, file name and owner's e-mail of a dataset, owner's e-mail of a report.  Accounts are placed
     by id, the others newest first, ties to the larger id.
-    """
-    owners = accounts.select(F.col("id").alias("user_id"), "email")
 
-    def matches(df: DataFrame, record: str, fields: list[str], at: Column, place: Column) -> DataFrame:
-        found = [F.when(_all_terms(search.split(), [F.col(f) for f in fields]), F.lit(search)) for search in searches]
-        return df.select(F.explode(F.array_compact(F.array(*found))).alias("search"), F.lit(record).alias("record"),
-                         "id", at.alias("at"), place.alias("place"))
-
-    hits = (matches(accounts, "account", ["name", "email"], F.lit(None).cast("timestamp_ntz"), -F.col("id"))
-            .unionByName(matches(datasets.join(owners, "user_id", "left"), "dataset", ["file_name", "email"],
-                                 F.col("uploaded_at"), F.col("id")))
-            .unionByName(matches(reports.join(owners, "user_id"), "report", ["email"], F.col("created_at"), F.col("id"))))
+    Records are looked up by the runs of three letters in their fields, so the plan is the same for one search and
+    for thousands: each search meets only the records that hold its rarest run, and those are then read in full.
+    """
+    spark, owners = accounts.sparkSession, accounts.select(F.col("id").alias("user_id"), "email")
+
+    def records(df: DataFrame, record: str, fields: list[str], at: Column, place: Column) -> DataFrame:
+        return df.select(F.lit(record).alias("record"), "id", at.alias("at"), place.alias("place"),
+                         F.array_compact(F.array(*[F.lower(f) for f in fields])).alias("fields"))
+
+    catalog = (records(accounts, "account", ["name", "email"], F.lit(None).cast("timestamp_ntz"), -F.col("id"))
+               .unionByName(records(datasets.join(owners, "user_id", "left"), "dataset", ["file_name", "email"],
+                                    F.col("uploaded_at"), F.col("id")))
+               .unionByName(records(reports.join(owners, "user_id"), "report", ["email"], F.col("created_at"), F.col("id"))))
+
+    asked = []
+    for search in dict.fromkeys(searches):
+        words = search.lower().split()
+        asked.append((search, words, sorted(set().union(*map(_pieces_of_word, words)) or {""})))
+    sizes = sorted({len(piece) for *_, pieces in asked for piece in pieces})
+    wanted = (spark.createDataFrame(asked, "search string, words array<string>, pieces array<string>")
+              .select("search", "words", F.explode("pieces").alias("piece")))
+
+    held = [_pieces(F.array_join("fields", "\n"), size) for size in sizes] or [F.array().cast("array<string>")]
+    index = catalog.withColumn("piece", F.explode(F.array_distinct(F.flatten(F.array(*held)))))
+    counts = index.join(wanted.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.count("*").alias("n"))
+    rarest = (wanted.join(counts, "piece", "left").groupBy("search", "words")
+              .agg(F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)), "piece")).alias("piece")))
+    matches = F.forall("words", lambda word: F.exists("fields", lambda field: F.contains(field, word)))
+    hits = index.join(rarest, "piece").where(matches).select("search", "record", "id", "at", "place")
     return (with_position(hits, ["search", "record"], [("at", True), ("place", True)])
             .select("search", "record", "id", "position"))
 

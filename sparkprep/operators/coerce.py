@@ -153,13 +153,24 @@ def coerce_dates(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] |
     return df.withColumns(out) if out else df
 
 
+def convert(decision: dict) -> Column:
+    """The conversion that a decision of :func:`plan_types` stands for."""
+    c = col(decision["column"])
+    if decision["to"] == "boolean":
+        return to_boolean(c)
+    if decision["to"] == "timestamp":
+        return parse_layout(c, decision["layout"])
+    return _to_number(strip_marks(c) if decision["marks"] else c, decision["to"])
+
+
 def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | None = None,
                sample: int | None = 100, min_ratio: float = 0.5) -> list[dict]:
     """Decide each text column's new type: number (with money marks removed
     when the early values show them), else boolean, else date, else none.
 
     Returns one decision per converted column: ``{"column", "to", "expr", "rate"}``, ``rate``
-    being the share of values that could be converted, and for dates their ``layout``.
+    being the share of values that could be converted, for numbers whether money ``marks`` are removed,
+    and for dates their ``layout``.
     """
     cols = _text_cols(df, order_by, cols)
     if not cols:
@@ -173,7 +184,7 @@ def plan_types(df: DataFrame, order_by: str = ORDER_COLUMN, cols: list[str] | No
         target = _numeric_target(num[c], min_ratio)
         if target:
             decisions[c] = {"column": c, "to": target, "expr": _to_number(candidates[c], target),
-                            "rate": num[c]["parsed"] / num[c]["non_null"]}
+                            "rate": num[c]["parsed"] / num[c]["non_null"], "marks": c in marked}
         else:
             rest.append(c)
     boolean = _boolean_scores(df, rest) if rest else {}

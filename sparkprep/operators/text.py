@@ -107,6 +107,11 @@ def standardize_expressions(df: DataFrame, order_by: str = ORDER_COLUMN, cols: l
     """The cleaner's text step as one expression per column: trim, then title
     case where allowed, then synonyms in low-cardinality columns."""
     plan = plan_text(df, order_by, cols, protected=protected)
+    return planned_expressions(plan, mapping), plan
+
+
+def planned_expressions(plan: dict[str, dict], mapping: dict[str, str] | None = None) -> dict[str, Column]:
+    """The text step for columns that :func:`plan_text` has judged."""
     exprs = {}
     for c, p in plan.items():
         e = unicode_trim(col(c))
@@ -115,7 +120,7 @@ def standardize_expressions(df: DataFrame, order_by: str = ORDER_COLUMN, cols: l
         if p["small"]:
             e = synonym(e, mapping)
         exprs[c] = e
-    return exprs, plan
+    return exprs
 
 
 def standardize_values(df: DataFrame, order_by: str = ORDER_COLUMN) -> DataFrame:

@@ -52,6 +52,8 @@ class CleaningResult:
     figures: dict[tuple[str, str], dict] = field(default_factory=dict)
     #: The table before text was standardized, and the expressions that do it.
     text_step: tuple[DataFrame, dict] | None = None
+    #: What the steps decided, as plain values (see ``plans.learned``).
+    rules: dict[str, dict] = field(default_factory=dict)
 
     def log_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(i, step, col, action, json.dumps(details, default=str))
@@ -165,6 +167,10 @@ def clean(df: DataFrame, order_by: str = ORDER_COLUMN) -> CleaningResult:
         res.log.append(("feature_engineering", c, "created_categories", {"new_column": label_column, "bins": ranges}))
         figures["feature_engineering", c] = {f"edge_{i}": edge for i, edge in enumerate(e)}
 
+    res.rules = {"medians": medians, "flags": dict(zip(with_gaps, flagged.columns[len(types):])),
+                 "types": {d["column"]: {k: v for k, v in d.items() if k != "expr"} for d in plan},
+                 "text": text_plan, "fences": capped, "edges": edges}
+
     mixed = validate.mixed_type_audit(spark, t, order_by).collect()
     for r in mixed:
         res.log.append(("validation", r["column"], "mixed_types_detected", {"kinds": list(r["kinds"])}))

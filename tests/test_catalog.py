@@ -1,6 +1,7 @@
 """Catalog queries on small tables, with answers worked out by hand.  All accounts and files are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,25 @@ def test_revenue_adds_up_at_every_depth(spark):
     assert got[3, "2025-01", "USA", "IT"] == (2, 4.0, 4.0, 10.0) and got[3, "2024-12", "USA", "IT"] == (1, 10.0, 10.0, None)
     assert got[2, "Unknown", "Unknown", "all"] == (1, 1.0, 1.0, None)
     assert len(got) == 1 + 3 * 3 and revenue_drilldown(ledger.where(F.lit(False))).isEmpty()
+
+
+def test_many_searches_find_what_reading_every_record_finds(spark):
+    rng = random.Random(5)
+    def text(n):
+        return "".join(rng.choice("aBc é.") for _ in range(n))
+    accounts = [(i, rng.choice([None, text(6)]), text(8)) for i in range(40)]
+    emails = {i: email for i, _, email in accounts}
+    datasets = [(i, rng.randrange(50), text(7)) for i in range(60)]
+    reports = [(i, rng.randrange(50)) for i in range(30)]
+    searches = [text(rng.randrange(6)) for _ in range(200)] + ["", "  ", "zz", "a"]
+    records = [("account", i, (name, email)) for i, name, email in accounts]
+    records += [("dataset", i, (name, emails.get(owner))) for i, owner, name in datasets]
+    records += [("report", i, (emails[owner],)) for i, owner in reports if owner in emails]
+    want = {(search, record, i) for search in searches for record, i, fields in records
+            if all(any(word in (field or "").lower() for field in fields) for word in search.lower().split())}
+    now = F.lit("2024-01-01").cast("timestamp_ntz")
+    got = queries.search_catalogs(
+        spark.createDataFrame(accounts, "id long, name string, email string"),
+        spark.createDataFrame(datasets, "id long, user_id long, file_name string").withColumn("uploaded_at", now),
+        spark.createDataFrame(reports, "id long, user_id long").withColumn("created_at", now), searches).collect()
+    assert len(got) == len(want) and {(r.search, r.record, r.id) for r in got} == want
