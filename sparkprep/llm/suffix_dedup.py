@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkprep.llm.jaccard_join import mixed
@@ -236,10 +236,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(span.alias("spans")))
 
 
-def with_spans(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with ``_spans``, the spans of repeated windows in each row's text, or null."""
-    keyed = documents.withColumn("_row", F.xxhash64(F.col("doc_id").cast("string"), text))
-    spans = repeated_spans(keyed.select(F.col("_row").alias("doc_id"), F.col(text).alias("text")))
+def row_key(text: str = "text") -> Column:
+    """What tells rows apart: equal for rows with the same id and text."""
+    return F.xxhash64(F.col("doc_id").cast("string"), text)
+
+
+def with_spans(documents: DataFrame, text: str = "text", spans: DataFrame | None = None) -> DataFrame:
+    """``documents`` with ``_spans``, the spans of repeated windows in each row's text, or null.
+
+    ``spans`` by row key are searched for here unless they are given (see ``repeat_index``).
+    """
+    keyed = documents.withColumn("_row", row_key(text))
+    if spans is None:
+        spans = repeated_spans(keyed.select(F.col("_row").alias("doc_id"), F.col(text).alias("text")))
     return keyed.join(spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "_row", "left").drop("_row")
 
 
@@ -272,7 +281,7 @@ def whole_characters(data: bytes, runs: list[tuple[int, int]]) -> list[tuple[int
     return out
 
 
-def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", spans: DataFrame | None = None) -> DataFrame:
     """``documents`` whose texts have lost every character that lies wholly in repeated bytes."""
     @F.pandas_udf("string")
     def unrepeated(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -284,5 +293,5 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    found = with_spans(documents, text)
+    found = with_spans(documents, text, spans)
     return found.withColumn(text, unrepeated(text, "_spans")).select(*documents.columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sparkprep.llm import jaccard_join, mixing, suffix_dedup, url_filter
+from sparkprep.llm import jaccard_join, mixing, repeat_index, suffix_dedup, url_filter
 from sparkprep.llm.components import connected_components
 
 RNG = random.Random(7)
@@ -104,6 +104,25 @@ def test_repeated_runs_equal_a_count_of_all_windows(spark, monkeypatch):
     assert [suffix_dedup.removed_runs(r.spans) for r in spans] == runs_by_hand(texts)
 
 
+def test_documents_added_in_batches_give_what_one_search_gives(spark, tmp_path):
+    rows = documents(spark, corpus()).select("doc_id", "text").collect()
+    rows += rows[:2]                                                     # two rows given again, in the last batch
+    whole = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes, at = [len(rows) // 2, 3, 0, 2], 0
+    for batch, size in enumerate([*sizes, len(rows)]):
+        part = spark.createDataFrame(rows[at:at + size], whole.schema)
+        repeat_index.add_documents(part, str(tmp_path), batch)
+        at += size
+    repeat_index.add_documents(whole, str(tmp_path), 1)                  # batch 1 was added before
+    got = suffix_dedup.remove_repeats(whole, spans=repeat_index.repeated_spans(spark, str(tmp_path), 4))
+    want = suffix_dedup.remove_repeats(whole)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.exceptAll(whole).count() > 5
+    assert sum(n for _, n in repeat_index._levels(spark, str(tmp_path), 4)) == len(rows)
+    with pytest.raises(ValueError):
+        repeat_index.add_documents(whole, str(tmp_path), 6)
+
+
 def test_long_texts_are_read_in_pieces(monkeypatch):
     data = prose(400).encode()
     whole = suffix_dedup.anchored_runs(data)
