@@ -15,17 +15,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
+#: Conversations that a task holds in rendered form at once.
+AT_ONCE = 100
+FORMATTED = [("formatted", pa.string()), ("loss_spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+             ("rewrites_history", pa.bool_())]
+
 _CONTROL = re.compile(r"[\\#<:]")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"### ([^\\:]*(?:\\.[^\\:]*)*): ([^\\<]*(?:\\.[^\\<]*)*)</turn>\n", re.DOTALL)
@@ -84,17 +89,21 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
     turn = F.struct(F.coalesce("turn", F.lit(-(1 << 62))).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
 
-    @F.pandas_udf("formatted string, loss_spans array<struct<start:int,end:int>>, rewrites_history boolean")
-    def rendered(conversations: pd.Series) -> pd.DataFrame:
-        out = []
-        for conversation in conversations:
-            pairs = [(t["role"], t["text"]) for t in conversation]
-            r = render(pairs, template)
-            loss = [{"start": a, "end": b} for (role, _), (a, b) in zip(pairs, r.spans) if role == learn_from]
-            out.append((r.formatted, loss, r.rewrites_history))
-        return pd.DataFrame(out, columns=["formatted", "loss_spans", "rewrites_history"])
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, AT_ONCE):
+                out = batch.slice(start, AT_ONCE).to_pylist()
+                for conversation in out:
+                    pairs = [(t["role"], t["text"]) for t in conversation.pop("turns")]
+                    r = render(pairs, template)
+                    loss = [{"start": a, "end": b} for (role, _), (a, b) in zip(pairs, r.spans) if role == learn_from]
+                    conversation.update(formatted=r.formatted, loss_spans=loss, rewrites_history=r.rewrites_history)
+                yield pa.RecordBatch.from_pylist(out, pa.schema([batch.schema.field("conv_id"), *FORMATTED]))
 
     known = rows.where("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     single = rows.where("conv_id is null").select("conv_id", F.array(turn).alias("turns"))
-    return (known.unionByName(single)
-            .select("conv_id", rendered("turns").alias("r")).select("conv_id", "r.*"))
+    # A map over batches renders each conversation once, whichever of its columns are read later; a column function
+    # would be repeated for each of them.
+    return known.unionByName(single).mapInArrow(
+        rendered, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, formatted string, "
+                  "loss_spans array<struct<start:int,end:int>>, rewrites_history boolean")

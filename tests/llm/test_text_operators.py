@@ -147,6 +147,21 @@ def test_chat_rows_without_a_conversation_stay_apart(spark):
     assert got == [("1", [("user", "c")]), ("None", [("assistant", "b")]), ("None", [("assistant", "b")]), ("None", [("user", "a")])]
 
 
+def test_chat_renders_each_conversation_once_whichever_columns_are_read(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(turns):
+        calls.add(1)
+        return chat.marked_turns(turns)
+
+    # Made up for the test.
+    rows = spark.createDataFrame([(1, 0, "user", "a"), (2, 0, "user", "b")], "conv_id long, turn long, role string, text string")
+    got = chat.format_conversations(rows, counted).select("formatted", "loss_spans", "rewrites_history").collect()
+    assert len(got) == 2
+    # The text itself and two probes for each turn.
+    assert calls.value == 6
+
+
 def found_by_hand(items, text, window):
     words, hit, found = decontaminate.words_of(text), set(), set()
     for item, passage in items:
