@@ -7,7 +7,8 @@ import pytest
 
 from sparkprep.jobs import streams
 
-JOBS = {"stream_drop_duplicate_rows": ["case_filings"]}
+JOBS = {"stream_drop_duplicate_rows": ["case_filings"],
+        "stream_landing_ingest": ["landing_files", "datasets"]}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
