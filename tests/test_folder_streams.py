@@ -8,7 +8,8 @@ import pytest
 from sparkprep.jobs import streams
 
 JOBS = {"stream_drop_duplicate_rows": ["case_filings"],
-        "stream_landing_ingest": ["landing_files", "datasets"]}
+        "stream_landing_ingest": ["landing_files", "datasets"],
+        "stream_missing_counts": ["case_filings"]}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
