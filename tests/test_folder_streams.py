@@ -9,7 +9,8 @@ from sparkprep.jobs import streams
 
 JOBS = {"stream_drop_duplicate_rows": ["case_filings"],
         "stream_landing_ingest": ["landing_files", "datasets"],
-        "stream_missing_counts": ["case_filings"]}
+        "stream_missing_counts": ["case_filings"],
+        "stream_owner_activity": ["accounts", "datasets", "reports"]}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
