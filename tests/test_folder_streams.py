@@ -10,7 +10,8 @@ from sparkprep.jobs import streams
 JOBS = {"stream_drop_duplicate_rows": ["case_filings"],
         "stream_landing_ingest": ["landing_files", "datasets"],
         "stream_missing_counts": ["case_filings"],
-        "stream_owner_activity": ["accounts", "datasets", "reports"]}
+        "stream_owner_activity": ["accounts", "datasets", "reports"],
+        "stream_request_outcomes": ["dataset_requests", "datasets"]}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
