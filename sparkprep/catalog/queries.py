@@ -115,12 +115,11 @@ def _pieces_of_word(word: str) -> set[str]:
     return {word[i:i + PIECE] for i in range(max(len(word) - PIECE, 0) + 1)}
 
 
-def search_catalogs(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, searches: list[str]) -> DataFrame:
-    """Answer any number of searches over accounts, datasets and reports at once.
+def matching_records(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, searches: list[str]) -> DataFrame:
+    """The accounts, datasets and reports that match any number of searches, with what they are ordered by.
 
     A record matches a search if each of its words occurs, ignoring case, in one of the record's fields: name and
-    e-mail of an account, file name and owner's e-mail of a dataset, owner's e-mail of a report.  Accounts are placed
-    by id, the others newest first, ties to the larger id.
+    e-mail of an account, file name and owner's e-mail of a dataset, owner's e-mail of a report.
 
     Records are looked up by the runs of three letters in their fields, so the plan is the same for one search and
     for thousands: each search meets only the records that hold its rarest run, and those are then read in full.
@@ -146,11 +145,18 @@ def search_catalogs(accounts: DataFrame, datasets: DataFrame, reports: DataFrame
 
     held = [_pieces(F.array_join("fields", "\n"), size) for size in sizes] or [F.array().cast("array<string>")]
     index = catalog.withColumn("piece", F.explode(F.array_distinct(F.flatten(F.array(*held)))))
-    counts = index.join(wanted.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.count("*").alias("n"))
+    # The searches go to the records: the index holds every record once per run, so it is never shuffled.
+    counts = (index.join(F.broadcast(wanted.select("piece").distinct()), "piece", "left_semi")
+              .groupBy("piece").agg(F.count("*").alias("n")))
     rarest = (wanted.join(counts, "piece", "left").groupBy("search", "words")
               .agg(F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)), "piece")).alias("piece")))
     matches = F.forall("words", lambda word: F.exists("fields", lambda field: F.contains(field, word)))
-    hits = index.join(rarest, "piece").where(matches).select("search", "record", "id", "at", "place")
+    return index.join(F.broadcast(rarest), "piece").where(matches).select("search", "record", "id", "at", "place")
+
+
+def search_catalogs(accounts: DataFrame, datasets: DataFrame, reports: DataFrame, searches: list[str]) -> DataFrame:
+    """The records that :func:`matching_records` finds: accounts by id, the others newest first, ties to the larger id."""
+    hits = matching_records(accounts, datasets, reports, searches)
     return (with_position(hits, ["search", "record"], [("at", True), ("place", True)])
             .select("search", "record", "id", "position"))
 

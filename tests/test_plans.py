@@ -32,3 +32,16 @@ def test_search_pushes_filters_and_prunes_columns(spark, sf001):
 def test_owner_counts_aggregate_before_joining(spark, sf001):
     text = plan_text(catalog.owner_activity(spark, sf001))
     assert text.count("HashAggregate") >= 2
+
+
+def test_searches_over_all_catalogs_shuffle_no_records_by_letters(spark, sf001):
+    # Joins of any size have to be planned without the help of small tables.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(queries.matching_records(*(read_table(spark, sf001, name) for name in ("accounts", "datasets", "reports")),
+                                                  catalog.CATALOG_SEARCHES))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The one such join that is left takes the searches' own runs of letters and their counts.
+    assert "SortMergeJoin [user_id" in text and text.count("SortMergeJoin [piece") == 1
