@@ -122,14 +122,21 @@ def test_json_records_are_json_safe(spark):
     assert obj == {"row_id": 1, "x": None, "s": None}
 
 
+def write_next(table, path):
+    """Write a file that arrives a second after those already in its folder; streams take files by that time."""
+    second = len(os.listdir(os.path.dirname(path))) + 1
+    pq.write_table(table, path)
+    os.utime(path, (second, second))
+
+
 def test_stream_dedup_equals_batch(spark):
     folder = tempfile.mkdtemp(prefix="stream-in-")
     rows = [(i, f"v{i % 7}", None if i % 5 == 0 else i % 3) for i in range(1, 200)]
     for k in range(4):
         part = rows[k * 50:(k + 1) * 50]
-        pq.write_table(pa.table({"row_id": [r[0] for r in part], "s": [r[1] for r in part],
-                                 "n": pa.array([r[2] for r in part], pa.int64())}),
-                       os.path.join(folder, f"part-{k}.parquet"))
+        write_next(pa.table({"row_id": [r[0] for r in part], "s": [r[1] for r in part],
+                             "n": pa.array([r[2] for r in part], pa.int64())}),
+                   os.path.join(folder, f"part-{k}.parquet"))
     work = tempfile.mkdtemp(prefix="stream-work-")
     got = sj.drop_duplicate_rows_stream(spark, folder, work, files_per_batch=1)
     want = duplicates.drop_duplicate_rows(spark.read.parquet(folder))
@@ -221,10 +228,10 @@ def test_request_stream_counts_each_request_once_across_batches(spark, sf001):
     step = max(1, table.num_rows // 5)
     for k, start in enumerate(range(0, table.num_rows, step)):
         part = table.slice(start, step)
-        pq.write_table(part, os.path.join(folder, f"part-{k}.parquet"))
+        write_next(part, os.path.join(folder, f"part-{k}.parquet"))
         if k == 1:
             # A second delivery of an earlier batch, as a late repeated upload of the log.
-            pq.write_table(table.slice(0, step), os.path.join(folder, f"part-{k}-again.parquet"))
+            write_next(table.slice(0, step), os.path.join(folder, f"part-{k}-again.parquet"))
     datasets = spark.read.parquet(os.path.join(sf001, "datasets.parquet"))
     got = sj.request_outcomes(spark, folder, datasets, tempfile.mkdtemp(prefix="requests-work-"),
                               files_per_batch=1)
