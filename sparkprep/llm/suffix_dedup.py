@@ -94,6 +94,15 @@ def with_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts[group] > 1, leads
 
 
+def joined(runs: pd.DataFrame) -> pd.DataFrame:
+    """Runs of which one begins where that before it ends, in the same document, as one; the other columns are the first's."""
+    ids, first, last = (runs[c].to_numpy() for c in ("doc_id", "first", "last"))
+    if not len(runs):
+        return runs
+    starts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (first[1:] != last[:-1]))))
+    return runs.iloc[starts].assign(last=last[np.append(starts[1:], len(runs)) - 1])
+
+
 def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows (anchor, place, first, last, repeated): runs to look up, and settled ones under keys of their own."""
     for batch in batches:
@@ -107,7 +116,7 @@ def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             told = settled[repeated & leads].assign(last=-1)  # tells other batches of the anchor
             scattered = mixed(anchor + np.arange(len(anchor), dtype=np.uint64) * _BASE).view(np.int64)
             settled["anchor"] = np.where(repeated, scattered, settled["anchor"])
-            yield pd.concat([settled, told])
+            yield pd.concat([settled[~repeated], joined(settled[repeated]), told])
 
 
 def repeated_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,18 +143,20 @@ def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             data = encode(text)
             around, first, last = anchored_runs(data)
-            wanted = np.isin(first, [r["first"] for r in runs])
+            # Runs may have been joined: one is wanted if more of them begin up to its start than end there.
+            begun, ended = (np.searchsorted(np.sort([r[c] for r in runs]), first, "right") for c in ("first", "last"))
+            wanted = begun > ended
             out += [(a, doc_id, f, data[f:e + LENGTH - 1]) for a, f, e in zip(
                 around[wanted].view(np.int64).tolist(), first[wanted].tolist(), last[wanted].tolist())]
         if out:
             table = pd.DataFrame(out, columns=["anchor", "doc_id", "first", "windows"])
             table["repeated"] = table.duplicated("windows", keep=False)
-            table["n"] = table["windows"].map(len) - LENGTH + 1
+            table["last"] = table["first"] + table["windows"].map(len) - LENGTH + 1
             # Further copies need no search, so their bytes stay here and they go where there is room.
-            copies = table.duplicated("windows")
-            table.loc[copies, "anchor"] = pd.util.hash_array(table["doc_id"][copies].to_numpy()).view(np.int64)
-            table.loc[copies, "windows"] = b""
-            yield table
+            again = table.duplicated("windows")
+            copies = joined(table[again])
+            yield pd.concat([table[~again], copies.assign(
+                anchor=pd.util.hash_array(copies["doc_id"].to_numpy()).view(np.int64), windows=b"")])
 
 
 class SuffixArrays:
@@ -210,7 +221,7 @@ def search_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         known = batch[batch["repeated"]]
         if len(known):
-            yield pd.DataFrame({"doc_id": known["doc_id"], "first": known["first"], "last": known["first"] + known["n"]})
+            yield known[["doc_id", "first", "last"]]
         rows = batch[batch["windows"].map(len) > 0]
         part = (rows["windows"].map(len).cumsum() // BATCH).to_numpy()
         for k in np.unique(part):
@@ -231,7 +242,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(span.alias("runs")))
     # In order of doc_id, so that a repeated task finds the same copies in the same batches.
     windows = texts.join(runs, "doc_id", "left").sortWithinPartitions("doc_id").mapInPandas(
-        cut_windows, f"anchor long, doc_id {id_type}, first long, windows binary, repeated boolean, n long")
+        cut_windows, f"anchor long, doc_id {id_type}, first long, windows binary, repeated boolean, last long")
     return (windows.repartition("anchor").mapInPandas(search_shard, f"doc_id {id_type}, first long, last long")
             .groupBy("doc_id").agg(span.alias("spans")))
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,16 @@ def test_repeated_runs_equal_a_count_of_all_windows(spark, monkeypatch):
     assert [suffix_dedup.removed_runs(r.spans) for r in spans] == runs_by_hand(texts)
 
 
+def test_what_copies_share_is_passed_on_as_one_run():
+    text = " ".join(map(str, range(2_000)))
+    docs = pd.DataFrame({"doc_id": [1, 2], "text": [text, text]})
+    listed = pd.concat(suffix_dedup.list_anchors([docs]))
+    whole = {"first": 0, "last": len(text) - suffix_dedup.LENGTH + 1}
+    assert listed[listed["repeated"] & (listed["last"] >= 0)][["first", "last"]].to_dict("records") == [whole] * 2
+    cut = pd.concat(suffix_dedup.cut_windows([docs.assign(runs=[[whole]] * 2)]))
+    assert cut[cut["windows"] == b""][["doc_id", "first", "last"]].to_dict("records") == [{"doc_id": 2, **whole}]
+
+
 def test_documents_added_in_batches_give_what_one_search_gives(spark, tmp_path):
     rows = documents(spark, corpus()).select("doc_id", "text").collect()
     rows += rows[:2]                                                     # two rows given again, in the last batch
