@@ -111,3 +111,20 @@ def test_one_odd_upload_changes_no_other(spark, tmp_path):
     assert columns["huge.csv"]["id"] == [str(huge), str(huge + 1)]
     assert list(columns["taken.csv"]) == ["a", "a_was_missing", "a_was_missing_2"]
     assert columns["plain.csv"] == {"a": ["1", "2"], "b": ["X", "Y"]}
+
+
+def made_up_uploads(spark, n):
+    """Made-up uploads with gaps, repeated rows, money, dates and few-valued text."""
+    rows = "".join(f"{i % 30},${i % 30}.50,2024-01-{i % 30 + 1:02d},{'red' if i % 2 else ''}\n" for i in range(60))
+    return spark.createDataFrame([(i, f"user_1/f{i}.csv", bytearray(f"n,price,day,colour\n{rows}".encode())) for i in range(n)],
+                                 "dataset_id long, path string, content binary")
+
+
+def test_versions_take_no_file_per_dataset(spark, tmp_path):
+    files = made_up_uploads(spark, 40)
+    catalog = files.selectExpr("dataset_id AS id", "1L AS user_id", "path AS file", "false AS is_processed")
+    none = spark.createDataFrame([], "id long")
+    versions = batch.clean_pending(spark, catalog, lf.file_cells(files), none, str(tmp_path)).collect()
+    assert {(r["rows"], r["columns"]) for r in versions} == {(30, 12)} and len(versions) == 40
+    assert len(glob.glob(f"{tmp_path}/versions/**/*.parquet", recursive=True)) < 40
+    assert len({r["file"] for r in versions}) == len(glob.glob(f"{tmp_path}/runs/*/files/*/*.txt")) == 40
