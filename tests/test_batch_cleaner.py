@@ -113,6 +113,16 @@ def test_one_odd_upload_changes_no_other(spark, tmp_path):
     assert columns["plain.csv"] == {"a": ["1", "2"], "b": ["X", "Y"]}
 
 
+def jobs_of(spark, group, run):
+    """How many Spark jobs ``run()`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        run()
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def made_up_uploads(spark, n):
     """Made-up uploads with gaps, repeated rows, money, dates and few-valued text."""
     rows = "".join(f"{i % 30},${i % 30}.50,2024-01-{i % 30 + 1:02d},{'red' if i % 2 else ''}\n" for i in range(60))
@@ -128,3 +138,13 @@ def test_versions_take_no_file_per_dataset(spark, tmp_path):
     assert {(r["rows"], r["columns"]) for r in versions} == {(30, 12)} and len(versions) == 40
     assert len(glob.glob(f"{tmp_path}/versions/**/*.parquet", recursive=True)) < 40
     assert len({r["file"] for r in versions}) == len(glob.glob(f"{tmp_path}/runs/*/files/*/*.txt")) == 40
+
+
+def test_upload_shapes_take_few_jobs(spark, tmp_path):
+    stored = made_up_uploads(spark, 3)
+    catalog = stored.selectExpr("dataset_id AS id", "false AS is_processed")
+    found = []
+    jobs = jobs_of(spark, f"shapes-{tmp_path.name}", lambda: found.extend(
+        batch.pending_upload_shapes(stored, catalog, str(tmp_path)).collect()))
+    assert sorted(map(tuple, found)) == [(i, 60, 4, 30, 12, 30) for i in range(3)]
+    assert jobs <= 25
